@@ -36,13 +36,13 @@ def apply_filters(df: DataFrame, countries: DataFrame, date_col: str, continent=
         out = out.filter(in_period(date_col, date_range[0], date_range[1]))
     selected = matching_countries(countries, continent, country, income_group)
     if selected is not None:
-        out = out.join(selected, "country", "left_semi")
+        out = out.join(selected, "country", "left_semi").select(*df.columns)
     return out
 
 
 def cross_filter(df: DataFrame, selection: DataFrame, key: str = "country") -> DataFrame:
     """Rows of ``df`` whose key is among the selected entities."""
-    return df.join(selection.select(key).distinct(), key, "left_semi")
+    return df.join(selection.select(key).distinct(), key, "left_semi").select(*df.columns)
 
 
 def coverage_benchmark(coverage: DataFrame, target: int = 70) -> DataFrame:

@@ -51,6 +51,7 @@ def reference_sql(name: str) -> str:
         return _body(name)
     ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
     main = _body(name)
-    if re.match(r"(?is)^\s*with\s", main):
-        return f"WITH {ctes},\n{re.sub(r'(?is)^\\s*with\\s', '', main, count=1)}"
+    leading_with = re.compile(r"^\s*with\s", re.IGNORECASE)
+    if leading_with.match(main):
+        return f"WITH {ctes},\n{leading_with.sub('', main, count=1)}"
     return f"WITH {ctes}\n{main}"
