@@ -330,3 +330,80 @@ def publish_dashboard_extracts(spark: SparkSession, d: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, d: str) -> DataFrame:
     return refresh.refresh_all(spark, d, fresh_folder(spark, "refresh"))
+
+
+# -- incremental batches and streams -----------------------------------------
+
+def _catch_up(n_days: int, merges: int = 8) -> int:
+    return max(1, -(-n_days // merges))
+
+
+def upsert_case_batches(spark: SparkSession, d: str) -> DataFrame:
+    from .functions import utc_day
+    from .streaming import cases as sc
+    raw = _raw(spark, d)["case_reports"]
+    store = fresh_folder(spark, "case-store")
+    n_days = raw.select(utc_day("ingested_at")).distinct().count()
+    sc.upsert_case_batches(spark, raw, store, max_days_per_merge=_catch_up(n_days))
+    return sc.stored_clean_cases(spark, store)
+
+
+def upsert_vaccination_batches(spark: SparkSession, d: str) -> DataFrame:
+    from .functions import utc_day
+    from .streaming import vaccinations as sv
+    raw = _raw(spark, d)["vaccination_reports"]
+    store = fresh_folder(spark, "vax-store")
+    n_days = raw.select(utc_day("ingested_at")).distinct().count()
+    sv.upsert_vaccination_batches(spark, raw, store, max_days_per_merge=_catch_up(n_days))
+    return sv.stored_clean_vaccinations(spark, store)
+
+
+def _case_stream(spark, d):
+    from .sources import stream_source
+    from .streaming import stream_case_feed
+    store = fresh_folder(spark, "case-stream")
+    stream_case_feed(spark, stream_source(d, "case_reports"), store)
+    return store
+
+
+def _vax_stream(spark, d, keep_latest=True):
+    from .sources import stream_source
+    from .streaming import stream_vaccination_feed
+    store = fresh_folder(spark, "vax-stream")
+    stream_vaccination_feed(spark, stream_source(d, "vaccination_reports"), store, keep_latest)
+    return store
+
+
+def stream_clean_cases(spark: SparkSession, d: str) -> DataFrame:
+    from .streaming import cases as sc
+    return sc.stored_clean_cases(spark, _case_stream(spark, d))
+
+
+def stream_global_timeseries(spark: SparkSession, d: str) -> DataFrame:
+    from .streaming import cases as sc
+    return sc.stored_global_timeseries(spark, _case_stream(spark, d))
+
+
+def stream_global_running_totals(spark: SparkSession, d: str) -> DataFrame:
+    from .streaming import cases as sc
+    return sc.stored_global_running_totals(spark, _case_stream(spark, d))
+
+
+def stream_latest_country_state(spark: SparkSession, d: str) -> DataFrame:
+    from .streaming import cases as sc
+    return sc.stored_latest_country_state(spark, _case_stream(spark, d))
+
+
+def stream_clean_vaccinations(spark: SparkSession, d: str) -> DataFrame:
+    from .streaming import vaccinations as sv
+    return sv.stored_clean_vaccinations(spark, _vax_stream(spark, d, keep_latest=False))
+
+
+def stream_vaccination_coverage(spark: SparkSession, d: str) -> DataFrame:
+    from .streaming import vaccinations as sv
+    return sv.stored_vaccination_coverage(spark, _vax_stream(spark, d), _dim(spark, d))
+
+
+def stream_country_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    from .streaming import stored_country_snapshot
+    return stored_country_snapshot(spark, _case_stream(spark, d), _vax_stream(spark, d), _dim(spark, d))

@@ -17,6 +17,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(tables_dir: str, name: str) -> str:
+    """Path pattern a file stream source can watch for a named table.
+
+    A stream source must name a folder or a pattern; the one-character class
+    makes the pattern match exactly the table, stored as a file or a folder.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_case_reports(spark: SparkSession, path: str) -> DataFrame:
     """The raw case feed with its fixed all-text schema."""
     return spark.read.schema(schemas.CASE_REPORTS).parquet(path)
