@@ -55,11 +55,22 @@ def coverage_benchmark(coverage: DataFrame, target: int = 70) -> DataFrame:
         .orderBy(pct.desc_nulls_last(), F.col("country").asc_nulls_last()))
 
 
+def outcome_correlation(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Pearson correlation across per-country rows of two outcome columns.
+
+    Only countries where both are known count; one row ``n, correlation``,
+    with correlation NULL when fewer than two pairs remain or a side is
+    constant. The input is one row per country, so this is a single global
+    aggregate with partial sums per task.
+    """
+    return correlation(df, x, y)
+
+
 def coverage_fatality_correlation(coverage_vs_fatality: DataFrame) -> DataFrame:
     """Pearson correlation of latest full coverage and peak fatality rate."""
-    return correlation(coverage_vs_fatality, "fully_vax_pct", "cfr_pct")
+    return outcome_correlation(coverage_vs_fatality, "fully_vax_pct", "cfr_pct")
 
 
 def healthcare_mortality_correlation(outcomes: DataFrame) -> DataFrame:
     """Pearson correlation of healthcare index and peak deaths per million."""
-    return correlation(outcomes, "healthcare_index", "deaths_per_million")
+    return outcome_correlation(outcomes, "healthcare_index", "deaths_per_million")

@@ -1,9 +1,9 @@
 """Per-country case forecasts from the reported series.
 
 For each country, a least-squares line is fitted to its cumulative confirmed
-cases over the trailing window before its last report (``regr_slope`` and
-``regr_intercept`` are ordinary grouped aggregates), and projected to the
-requested horizons. Daily series are built with the current-figure rules:
+cases over the trailing window before its last report (``regr_slope`` is an
+ordinary grouped aggregate, combined per task before the shuffle), and
+projected from the last reported value to the requested horizons. Daily series are built with the current-figure rules:
 national rows when present, otherwise the sum of provinces.
 """
 
