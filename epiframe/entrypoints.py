@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, current, dashboard, forecast, quality, refresh, reports
+from .plans import analytics, current, dashboard, forecast, quality, refresh, reports, surveillance
 from .plans.cleaning import clean_cases as _clean_cases
 from .plans.cleaning import clean_vaccinations as _clean_vaccinations
 from .plans.cleaning import rejected_case_rows as _rejected_case_rows
@@ -189,6 +189,14 @@ def healthcare_outcomes(spark: SparkSession, d: str) -> DataFrame:
     return analytics.healthcare_outcomes(_cases(spark, d), _dim(spark, d))
 
 
+def weekly_trend(spark: SparkSession, d: str) -> DataFrame:
+    return surveillance.weekly_trend(_cases(spark, d))
+
+
+def reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
+    return surveillance.reporting_gaps(_cases(spark, d))
+
+
 def global_running_totals(spark: SparkSession, d: str) -> DataFrame:
     return analytics.global_running_totals(_cases(spark, d))
 
