@@ -123,9 +123,9 @@ def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batc
         kept = _staged(spark, store, batch_id, "kept")
         st.stage(by_period(regroup_cases(typed_case_rows(kept))), store, batch_id, "clean", [PART])
         clean = _staged(spark, store, batch_id, "clean")
-        st.stage(by_period(reports.global_timeseries(clean)), store, batch_id, "global_daily", [PART])
-        st.stage(by_period(country_days(clean)), store, batch_id, "country_day", [PART])
-        st.stage(by_period(_peaks_day(clean)), store, batch_id, "peaks_day", [PART])
+        st.stage(by_period(reports.global_timeseries(clean)), store, batch_id, "global_daily", [PART], rebalance=True)
+        st.stage(by_period(country_days(clean)), store, batch_id, "country_day", [PART], rebalance=True)
+        st.stage(by_period(_peaks_day(clean)), store, batch_id, "peaks_day", [PART], rebalance=True)
 
     return st.apply_batch(spark, store, batch_id, compute, TABLES, also_log=covers)
 

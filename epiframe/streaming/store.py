@@ -66,8 +66,18 @@ def log_phase(spark: SparkSession, store: str, batch_ids: Sequence[str], phase:
     df.coalesce(1).write.mode("append").parquet(table_path(store, "_batches"))
 
 
-def stage(df: DataFrame, store: str, batch_id: str, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a batch's new contents of ``table`` to its staging folder."""
+def stage(df: DataFrame, store: str, batch_id: str, table: str, partition_by: Sequence[str] = (),
+          rebalance: bool = False) -> None:
+    """Write a batch's new contents of ``table`` to its staging folder.
+
+    ``rebalance=True`` (for small summary tables) first rebalances the rows
+    on the partition columns, so each task writes few partition values:
+    adaptive execution packs small partitions together and splits a large one
+    into advisory-size pieces. Large tables skip it; their files are already
+    big, and an extra shuffle of the whole batch would cost more than it saves.
+    """
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
