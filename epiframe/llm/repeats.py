@@ -21,7 +21,7 @@ from .common import cut, read_table, text_or_empty
 
 LENGTH = 400
 GRAM = 32  # bytes hashed at each position
-CROWD = 500  # kinds of pieces of one anchor that a suffix array takes
+CROWD = 20_000  # kinds of pieces of one anchor that one task takes, some 10 MB of text
 CHUNK = 1 << 20
 
 
@@ -31,14 +31,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(27))
 
 
-def pieces_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+def pieces_of(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Cuts the ``length``-byte strings of a text into runs that share an anchor.
 
     A string's anchor is its first gram of least hash, so equal strings have equal
     anchors at equal distances. Returns each run's anchor hash, first start,
-    number of starts, and the hash of all its bytes.
+    number of starts, distance from first start to anchor, and the hash of all its bytes.
     """
-    keys, starts, counts = [], [], []
+    keys, starts, counts, leads = [], [], [], []
     for base in range(0, len(text) - length + 1, CHUNK):
         part = np.frombuffer(text, np.uint8, min(CHUNK + length - 1, len(text) - base), base).astype(np.uint64)
         grams, width = part + np.uint64(1), 1
@@ -55,14 +55,15 @@ def pieces_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
             grams = np.minimum(grams[:width - need], grams[need - width:])
         first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
         keys.append((grams[first] >> np.uint64(21)).astype(np.int64))
+        leads.append((grams[first] & np.uint64(2 * CHUNK - 1)).astype(np.int64) - first)
         starts.append(first + base)
         counts.append(np.diff(np.r_[first, len(grams)]))
     if not keys:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), []
-    keys, starts, counts = map(np.concatenate, (keys, starts, counts))
+        return (np.zeros(0, np.int64),) * 5
+    keys, starts, counts, leads = map(np.concatenate, (keys, starts, counts, leads))
     digest = xxhash.xxh3_64_intdigest
     marks = [digest(text[a:a + n + length - 1]) for a, n in zip(starts.tolist(), counts.tolist())]
-    return keys, starts, counts, marks
+    return keys, starts, counts, leads, np.array(marks, np.uint64).view(np.int64)
 
 
 def _common(a: bytes, b: bytes, length: int) -> int:
@@ -79,25 +80,32 @@ def _common(a: bytes, b: bytes, length: int) -> int:
     return low
 
 
-def maximal_repeats(pieces: list[tuple[bytes, int]], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+def maximal_repeats(pieces: list[tuple[bytes, int, int]],
+                    length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Length and occurrences ``(piece, start)`` of each maximal repeat of at least ``length`` bytes.
 
-    ``pieces`` are strings with the number of starts to look at. Occurrences at a
-    piece's first byte count as different before it, since that byte isn't known.
+    ``pieces`` are strings with their number of starts and the distance from the first
+    one to the anchor. Only starts at equal distances can repeat each other, so
+    each distance has a suffix array of its own. Occurrences at a piece's first
+    byte count as different before it, since that byte isn't known.
     """
-    suffixes = sorted((text[i:], k, i) for k, (text, starts) in enumerate(pieces) for i in range(starts))
-    open_: list[tuple[int, int]] = []  # prefix length and first suffix of the intervals around the present suffix
-    for at in range(1, len(suffixes) + 1):
-        shared = _common(suffixes[at - 1][0], suffixes[at][0], length) if at < len(suffixes) else 0
-        first = at - 1
-        while open_ and open_[-1][0] > shared:
-            depth, first = open_.pop()
-            found = [(k, i) for _, k, i in suffixes[first:at]]
-            before = {pieces[k][0][i - 1] if i else (k,) for k, i in found}
-            if len(before) > 1:
-                yield depth, found
-        if shared and (not open_ or open_[-1][0] < shared):
-            open_.append((shared, first))
+    farthest = max(lead for _, _, lead in pieces)
+    nearest = min(lead - starts for _, starts, lead in pieces) + 1
+    for distance in range(nearest, farthest + 1):
+        suffixes = sorted((text[lead - distance:], k, lead - distance) for k, (text, starts, lead) in enumerate(pieces)
+                          if 0 <= lead - distance < starts)
+        open_: list[tuple[int, int]] = []  # prefix length and first suffix of the intervals around the present one
+        for at in range(1, len(suffixes) + 1):
+            shared = _common(suffixes[at - 1][0], suffixes[at][0], length) if at < len(suffixes) else 0
+            first = at - 1
+            while open_ and open_[-1][0] > shared:
+                depth, first = open_.pop()
+                found = [(k, i) for _, k, i in suffixes[first:at]]
+                before = {pieces[k][0][i - 1] if i else (k,) for k, i in found}
+                if len(before) > 1:
+                    yield depth, found
+            if shared and (not open_ or open_[-1][0] < shared):
+                open_.append((shared, first))
 
 
 def text_key(text_col: str = "text") -> Column:
@@ -105,30 +113,30 @@ def text_key(text_col: str = "text") -> Column:
 
 
 def _cut_texts(texts: DataFrame, length: int) -> DataFrame:
-    """``(key, row, anchor, start, starts, mark, copies)`` for each piece of each distinct text."""
+    """``(key, row, copies, anchor, start, starts, lead, mark)`` for each piece of each distinct text."""
+    lists = {"anchors": "long", "starts": "int", "counts": "int", "leads": "int", "marks": "long"}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [pieces_of(t.as_py(), length) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([
                 batch.column("key"), batch.column("row"),
-                pa.array([f[0] for f in found], pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.list_(pa.int64())),
-                pa.array([f[2] for f in found], pa.list_(pa.int64())),
-                pa.array([np.array(f[3], np.uint64).view(np.int64) for f in found], pa.list_(pa.int64()))],
-                ["key", "row", "anchors", "starts", "counts", "marks"])
+                *[pa.array([f[k].astype(t) for f in found], pa.list_(pa.from_numpy_dtype(t)))
+                  for k, t in enumerate((np.int64, np.int32, np.int32, np.int32, np.int64))]], ["key", "row", *lists])
 
-    lists = "anchors array<long>, starts array<long>, counts array<long>, marks array<long>"
-    rows = texts.where(F.octet_length("text") >= length).mapInArrow(run, f"key string, row long, {lists}")
+    rows = texts.where(F.octet_length("text") >= length).mapInArrow(
+        run, ", ".join(["key string, row long", *[f"{c} array<{t}>" for c, t in lists.items()]]))
     # Copies of a text are cut alike, so one set of pieces stands for all of them.
     once = cut(rows.groupBy("key").agg(F.count("*").alias("copies"), F.min("row").alias("row"), *[
-        F.first(c).alias(c) for c in ("anchors", "starts", "counts", "marks")]))
-    return once.select("key", "row", "copies", F.inline(F.arrays_zip("anchors", "starts", "counts", "marks"))).toDF(
-        "key", "row", "copies", "anchor", "start", "starts", "mark")
+        F.first(c).alias(c) for c in lists]))
+    return once.select("key", "row", "copies", F.inline(F.arrays_zip(*lists))).toDF(
+        "key", "row", "copies", "anchor", "start", "starts", "lead", "mark")
 
 
 def _read_pieces(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the ``wanted`` pieces, read from the text that each names."""
     asked = wanted.groupBy("key", "row").agg(F.collect_list(F.struct(
-        "anchor", "kinds", "same", "start", "starts")).alias("asked"))
+        "anchor", "kinds", "same", "start", "starts", "lead")).alias("asked"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,9 +147,9 @@ def _read_pieces(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                     for p in pieces], schema)
 
     schema = pa.schema([("key", pa.string()), ("anchor", pa.int64()), ("kinds", pa.int64()), ("same", pa.int64()),
-                        ("start", pa.int64()), ("starts", pa.int64()), ("piece", pa.binary())])
+                        ("start", pa.int32()), ("starts", pa.int32()), ("lead", pa.int32()), ("piece", pa.binary())])
     return texts.join(asked, ["key", "row"]).select("key", "text", "asked").mapInArrow(
-        run, "key string, anchor long, kinds long, same long, start long, starts long, piece binary")
+        run, "key string, anchor long, kinds long, same long, start int, starts int, lead int, piece binary")
 
 
 def _repeats_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
@@ -154,7 +162,7 @@ def _repeats_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
         out: list[dict] = []
         for _, group in groupby(rows(batches), key=lambda r: r["anchor"]):
             group = list(group)
-            for size, found in maximal_repeats([(r["piece"], r["starts"]) for r in group], length):
+            for size, found in maximal_repeats([(r["piece"], r["starts"], r["lead"]) for r in group], length):
                 out.append({"length": size, "places": [
                     {"key": group[k]["key"], "start": group[k]["start"] + i} for k, i in found]})
             if len(out) > 1000:
@@ -189,7 +197,8 @@ def _repeats_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
     return strings.where("same = 1").join(often, ["anchor", "mark"]).select("key", "start")
 
 
-def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH,
+                   crowd: int = CROWD) -> DataFrame:
     """``(key, starts, ends)``: the byte ranges of each distinct text that repeated strings cover.
 
     ``key`` is ``text_key``. A string of ``length`` bytes is repeated if it also starts
@@ -199,20 +208,23 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
                         text_or_empty(text_col).cast("binary").alias("text"))
     pieces = _cut_texts(texts, length)
     kinds = cut(pieces.groupBy("anchor", "mark").agg(
-        F.sum("copies").alias("same"), F.min(F.struct("key", "row", "start", "starts")).alias("at")))
+        F.sum("copies").alias("same"), F.min(F.struct("key", "row", "start", "starts", "lead")).alias("at")))
     size = F.lit(length - 1)
     whole = pieces.join(kinds.where("same > 1").select("anchor", "mark"), ["anchor", "mark"]).select(
         "key", F.col("start").alias("a"), (F.col("start") + F.col("starts") + size).alias("b"))
     # Pieces that occur once may still share strings with other pieces of their anchor.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("same").alias("least")).where(
         "kinds > 1 and least = 1").drop("least")
-    found = cut(_read_pieces(texts, kinds.join(mixed, "anchor").select("anchor", "kinds", "same", "at.*"), length))
-    groups = _repeats_by_anchor(found.where(F.col("kinds") <= CROWD), length)
+    found = _read_pieces(texts, kinds.join(mixed, "anchor").select("anchor", "kinds", "same", "at.*"), length)
+    crowded = bool(mixed.where(F.col("kinds") > crowd).head(1))
+    found = cut(found) if crowded else found
+    groups = _repeats_by_anchor(found.where(F.col("kinds") <= crowd), length)
     parts = groups.select("length", F.inline("places")).select(
         "key", F.col("start").alias("a"), (F.col("start") + F.col("length")).alias("b"))
-    crowds = _repeats_in_crowds(found.where(F.col("kinds") > CROWD), length).select(
-        "key", F.col("start").alias("a"), (F.col("start") + length).alias("b"))
-    return whole.unionByName(parts).unionByName(crowds).groupBy("key").agg(
+    if crowded:
+        parts = parts.unionByName(_repeats_in_crowds(found.where(F.col("kinds") > crowd), length).select(
+            "key", F.col("start").alias("a"), (F.col("start") + length).alias("b")))
+    return whole.unionByName(parts).groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct("a", "b"))).alias("spans")).mapInArrow(
         _merge_spans, "key string, starts array<long>, ends array<long>")
 
@@ -232,13 +244,14 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "starts", "ends"])
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH,
+                   crowd: int = CROWD) -> DataFrame:
     """``(id, n_bytes, starts, ends, kept)`` for each row of ``docs``.
 
     ``kept`` has the UTF-8 bytes outside all repeated strings of ``length`` bytes, and
     ``starts`` and ``ends`` bound what is removed. Null texts count as empty.
     """
-    spans = cut(repeated_spans(docs, text_col, id_col, length))
+    spans = cut(repeated_spans(docs, text_col, id_col, length, crowd))
     rows = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("key"),
                        text_or_empty(text_col).cast("binary").alias("text"))
 
