@@ -30,6 +30,7 @@ MATCH = 4  # characters in a counted subsequence
 DECAY = 0.4  # per character of a match's span
 WIDTH = 24  # characters of a word scored at once; longer ones in overlapping pieces
 CACHED_WORDS = 300_000
+TEXTS_AT_ONCE = 256
 THRESHOLD = 0.3
 CHANCE = 1e-6
 
@@ -112,7 +113,7 @@ class ToxicityModel:
         """Distance of each word from the border between clean (negative) and toxic ones."""
         pieces = [_pieces(w) for w in words]
         flat = kernel([p for group in pieces for p in group], self.landmarks) @ self.weights + self.offset
-        if len(flat) == len(words):
+        if len(flat) == len(words):  # no word has several pieces
             return flat.tolist()
         ends = np.cumsum([len(g) for g in pieces])
         return np.maximum.reduceat(flat, ends - [len(g) for g in pieces]).tolist()
@@ -205,13 +206,13 @@ class _Scorer:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         scores = []
-        for text in texts:
-            words = words_of(text.as_py() or "")
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            found = [words_of(t.as_py() or "") for t in texts[at:at + TEXTS_AT_ONCE]]
             if len(self.known) > CACHED_WORDS:
                 self.known = {}
-            if new := [w for w in words if w not in self.known]:
-                self.known.update(zip(new, self.model.word_scores(new)))
-            scores.append(probability(max(map(self.known.__getitem__, words), default=-8.0)))
+            new = list({w for words in found for w in words if w not in self.known})
+            self.known.update(zip(new, self.model.word_scores(new)))
+            scores += [probability(max(map(self.known.__getitem__, words), default=-8.0)) for words in found]
         return pa.array(scores, pa.float64())
 
 
