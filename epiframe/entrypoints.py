@@ -17,7 +17,8 @@ from .plans.cleaning import clean_vaccinations as _clean_vaccinations
 from .plans.cleaning import rejected_case_rows as _rejected_case_rows
 from .plans.cleaning import rejected_vaccination_rows as _rejected_vaccination_rows
 from .session import fresh_folder
-from .sources import read_inputs
+from .sources import materialize, read_inputs
+from .streaming import daily
 
 FILTER_EXAMPLE = {"continent": "Asia", "date_range": ("2021-01-01", "2021-12-31")}
 
@@ -327,43 +328,47 @@ def healthcare_mortality_correlation(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.healthcare_mortality_correlation(healthcare_outcomes(spark, d))
 
 
+def drill_down_summary(spark: SparkSession, d: str) -> DataFrame:
+    return dashboard.drill_down_summary(_cases(spark, d), _dim(spark, d))
+
+
+def series_breaks(spark: SparkSession, d: str) -> DataFrame:
+    return surveillance.series_breaks(_cases(spark, d))
+
+
+def unmatched_countries(spark: SparkSession, d: str) -> DataFrame:
+    return surveillance.unmatched_countries(_cases(spark, d), _vax(spark, d), _dim(spark, d))
+
+
 def case_forecast(spark: SparkSession, d: str) -> DataFrame:
     return forecast.case_forecast(_cases(spark, d))
 
 
-def publish_dashboard_extracts(spark: SparkSession, d: str) -> DataFrame:
-    return refresh.publish_dashboard_extracts(spark, _cases(spark, d), _vax(spark, d), _dim(spark, d),
-                                              fresh_folder(spark, "extracts"))
+def publish_dashboard_extracts(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the views from one stored clean table, over what ``out_dir`` held before if it is named."""
+    out_dir = out_dir or fresh_folder(spark, "extracts")
+    cases = materialize(_cases(spark, d), f"{out_dir}/clean_cases")
+    return refresh.publish_dashboard_extracts(spark, cases, _vax(spark, d), _dim(spark, d), out_dir)
 
 
-def refresh_all(spark: SparkSession, d: str) -> DataFrame:
-    return refresh.refresh_all(spark, d, fresh_folder(spark, "refresh"))
+def refresh_all(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    return refresh.refresh_all(spark, d, out_dir or fresh_folder(spark, "refresh"))
 
 
 # -- incremental batches and streams -----------------------------------------
 
-def _catch_up(n_days: int, merges: int = 8) -> int:
-    return max(1, -(-n_days // merges))
+def upsert_case_batches(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    """The clean case table of ``store`` after an upsert; a new store unless one is named."""
+    store = store or fresh_folder(spark, "case-store")
+    daily.upsert_case_batches(spark, _raw(spark, d)["case_reports"], store)
+    return daily.stored_clean_cases(spark, store)
 
 
-def upsert_case_batches(spark: SparkSession, d: str) -> DataFrame:
-    from .functions import utc_day
-    from .streaming import cases as sc
-    raw = _raw(spark, d)["case_reports"]
-    store = fresh_folder(spark, "case-store")
-    n_days = raw.select(utc_day("ingested_at")).distinct().count()
-    sc.upsert_case_batches(spark, raw, store, max_days_per_merge=_catch_up(n_days))
-    return sc.stored_clean_cases(spark, store)
-
-
-def upsert_vaccination_batches(spark: SparkSession, d: str) -> DataFrame:
-    from .functions import utc_day
-    from .streaming import vaccinations as sv
-    raw = _raw(spark, d)["vaccination_reports"]
-    store = fresh_folder(spark, "vax-store")
-    n_days = raw.select(utc_day("ingested_at")).distinct().count()
-    sv.upsert_vaccination_batches(spark, raw, store, max_days_per_merge=_catch_up(n_days))
-    return sv.stored_clean_vaccinations(spark, store)
+def upsert_vaccination_batches(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    """The clean vaccination table of ``store`` after an upsert; a new store unless one is named."""
+    store = store or fresh_folder(spark, "vax-store")
+    daily.upsert_vaccination_batches(spark, _raw(spark, d)["vaccination_reports"], store)
+    return daily.stored_clean_vaccinations(spark, store)
 
 
 def _case_stream(spark, d):

@@ -25,6 +25,12 @@ def parse_integer(c, trim: bool = True) -> Column:
     return F.when(t.rlike(SIGNED_INTEGER), t.try_cast("long"))
 
 
+def integer_value(c) -> Column:
+    """An optionally signed integer of up to 38 digits as a decimal, for comparisons; anything else is NULL."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(SIGNED_INTEGER), t.try_cast(_WIDE))
+
+
 def to_count(c, trim: bool = True, on_error: str = "null") -> Column:
     """NULL or '' becomes 0, an integer its value, and junk NULL (or an error).
 
@@ -38,9 +44,9 @@ def to_count(c, trim: bool = True, on_error: str = "null") -> Column:
 
 
 def is_junk_count(c) -> Column:
-    """True when the trimmed text is neither NULL, '' nor an integer that fits."""
+    """True when the trimmed text is neither NULL, '' nor an integer, however long."""
     t = F.trim(_col(c))
-    return t.isNotNull() & (t != "") & parse_integer(t, trim=False).isNull()
+    return F.coalesce((t != "") & ~t.rlike(SIGNED_INTEGER), F.lit(False))
 
 
 def _scale_literal(digits: int) -> Column:
@@ -80,19 +86,6 @@ def scaled_ratio(num, den, scale: int, digits: int, on_zero=None) -> Column:
     return F.when(d == 0, zero).otherwise(rate)
 
 
-def decimal_ratio(num, den, digits: int, num_digits: int = 0, den_digits: int = 0) -> Column:
-    """Ratio of two fixed-point decimals, exactly rounded to ``digits`` places.
-
-    ``num_digits`` and ``den_digits`` are the operands' own scales; the values are
-    shifted to integers before dividing.
-    """
-    n = (_col(num) * F.lit(10 ** num_digits)).cast(_WIDE)
-    d = (_col(den) * F.lit(10 ** den_digits)).cast(_WIDE)
-    if den_digits >= num_digits:
-        return round_ratio(n, d, digits, 10 ** (den_digits - num_digits))
-    return round_ratio(n, d * F.lit(10 ** (num_digits - den_digits)).cast(_WIDE), digits, 1)
-
-
 def exact_mean(c, digits: int, value_digits: int) -> Column:
     """Aggregate: mean of a decimal column, exactly rounded half away from zero.
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits, nothing else.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 # A date written yyyy-MM-dd with ASCII digits only.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -48,5 +48,5 @@ def looks_numeric(c, strict: bool = False) -> Column:
     NULL stays NULL, so a filter on the negation never flags a NULL by itself.
     """
     c = _col(c)
-    pattern = r"^[0-9]+$" if strict else r"^[0-9]"
+    pattern = r"^[0-9]+\z" if strict else r"^[0-9]"
     return c.rlike(pattern)

@@ -1,10 +1,5 @@
-"""Relational operators: filters, joins, aggregations, windows, sorts, sets."""
+"""Relational operators: filters, joins, aggregations, windows and unions that several jobs share."""
 
-from . import relational
-from .relational import (conditional_sums, correlation, count_distinct_by, dedupe_keep_best, distinct_rows,
-                         drop_missing, filter_compare, filter_in, first_date_over, first_date_where,
-                         global_rank, groups_having, join_dimension, join_summaries, latest_per_key,
-                         left_join_default, left_join_where, max_then_sum, mean_by, national_rows, peak_by,
-                         project, running_total, sort_rows, sum_by, sum_distinct_by, summarize, top_k,
-                         top_ranks_per_group, union_labelled)
-from .relational import NATIONAL
+from .relational import (NATIONAL, correlation, dedupe_keep_best, groups_having, join_dimension, latest_per_key,
+                         left_join_default, max_then_sum, national_rows, running_total, top_ranks_per_group,
+                         union_labelled)

@@ -28,12 +28,6 @@ def _names(cols) -> list[str]:
 
 # -- projections and filters -------------------------------------------------
 
-def project(df: DataFrame, *cols, **derived: Column) -> DataFrame:
-    """Select columns (``'*'`` expands) and append named computed columns."""
-    out = df.select(*cols) if cols else df
-    return out.withColumns(derived) if derived else out
-
-
 def national_rows(df: DataFrame, col: str = "province_state", include_null: bool = False) -> DataFrame:
     """Rows of a national series: province ``'All'`` (or NULL when asked)."""
     c = F.col(col)
@@ -43,32 +37,9 @@ def national_rows(df: DataFrame, col: str = "province_state", include_null: bool
     return df.filter(cond)
 
 
-def filter_in(df: DataFrame, col: str, values: Iterable, keep_null: bool = False) -> DataFrame:
-    """Allow-list filter on exact values; NULLs kept only when asked."""
-    c = F.col(col)
-    cond = c.isin(list(values))
-    if keep_null:
-        cond = cond | c.isNull()
-    return df.filter(cond)
-
-
 _OPS = {"<": "__lt__", "<=": "__le__", ">": "__gt__", ">=": "__ge__", "==": "__eq__", "!=": "__ne__"}
 
 
-def filter_compare(df: DataFrame, col: str, op: str, other) -> DataFrame:
-    """Compare with a literal or another column; an unknown result drops the row."""
-    rhs = other if isinstance(other, Column) else F.lit(other)
-    return df.filter(getattr(F.col(col), _OPS[op])(rhs))
-
-
-def drop_missing(df: DataFrame, cols) -> DataFrame:
-    """Drop rows with a NULL in any required column."""
-    cond = F.lit(True)
-    for c in _names(cols):
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
 # -- joins -------------------------------------------------------------------
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str | Sequence[str] = "country",
@@ -96,78 +67,23 @@ def latest_per_key(df: DataFrame, keys, date: str) -> DataFrame:
     return df.join(latest, on=keys + [date], how="inner")
 
 
-def join_summaries(left: DataFrame, right: DataFrame, key="country") -> DataFrame:
-    """Inner join of two per-entity summaries."""
-    return left.join(right, on=_names(key), how="inner")
-
-
 def left_join_default(left: DataFrame, right: DataFrame, key, defaults: Mapping[str, object]) -> DataFrame:
-    """Left join; the listed right-side columns take a default when unmatched."""
-    joined = left.join(right, on=_names(key), how="left")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(joined.schema[c].dataType))
-                               for c, v in defaults.items()})
+    """Left join; the listed right-side columns take a default on unmatched rows.
 
-
-def left_join_where(left: DataFrame, right: DataFrame, keys, right_filter: Column | None = None) -> DataFrame:
-    """Left join with a right-side predicate applied before matching.
-
-    Unmatched left rows stay once, with NULL right columns.
+    A NULL that a matched row brings along stays NULL.
     """
-    if right_filter is not None:
-        right = right.filter(right_filter)
-    return left.join(right, on=_names(keys), how="left")
+    joined = left.join(right.withColumn("_matched", F.lit(True)), on=_names(key), how="left")
+    return joined.withColumns({c: F.when(F.col("_matched"), F.col(c)).otherwise(F.lit(v).cast(joined.schema[c].dataType))
+                               for c, v in defaults.items()}).drop("_matched")
 
 
 # -- aggregations ------------------------------------------------------------
 
-def summarize(df: DataFrame, **aggs: Column) -> DataFrame:
-    """Ungrouped aggregates; always one row, even for empty input."""
-    return df.agg(*[a.alias(n) for n, a in aggs.items()])
-
-
-def sum_by(df: DataFrame, keys, cols) -> DataFrame:
-    """Grouped sums; keys may be expressions."""
-    return df.groupBy(*_cols(keys)).agg(*[F.sum(c).alias(c) for c in _names(cols)])
-
-
-def peak_by(df: DataFrame, keys, cols) -> DataFrame:
-    """Independent maximum of each column, possibly from different rows."""
-    return df.groupBy(*_cols(keys)).agg(*[F.max(c).alias(c) for c in _names(cols)])
-
-
-def mean_by(df: DataFrame, keys, cols, digits: int) -> DataFrame:
-    """Rounded, unweighted row mean of each column."""
-    return df.groupBy(*_cols(keys)).agg(*[F.round(F.avg(c), digits).alias(c) for c in _names(cols)])
-
-
-def count_distinct_by(df: DataFrame, keys, col: str, alias: str | None = None) -> DataFrame:
-    """Exact distinct count of non-NULL values per group."""
-    return df.groupBy(*_cols(keys)).agg(F.count_distinct(col).alias(alias or col))
-
-
-def sum_distinct_by(df: DataFrame, keys, col: str, alias: str | None = None) -> DataFrame:
-    """Sum of the distinct non-NULL values per group."""
-    return df.groupBy(*_cols(keys)).agg(F.sum_distinct(col).alias(alias or col))
-
-
-def conditional_sums(df: DataFrame, keys, col: str, conditions: Mapping[str, Column]) -> DataFrame:
-    """One sum per condition in a single pass; 0 when nothing matches."""
-    zero = F.lit(0).cast(df.schema[col].dataType)
-    aggs = [F.coalesce(F.sum(F.when(cond, F.col(col))), zero).alias(name)
-            for name, cond in conditions.items()]
-    return df.groupBy(*_cols(keys)).agg(*aggs)
-
-
 def groups_having(df: DataFrame, keys, min_count: int = 2, alias: str = "n") -> DataFrame:
     """Groups with at least ``min_count`` rows, with their size."""
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(alias)).filter(F.col(alias) >= min_count)
 
 
-def distinct_rows(df: DataFrame, cols) -> DataFrame:
-    """``SELECT DISTINCT`` over the given columns."""
-    return df.select(*_cols(cols)).distinct()
-
-
 def max_then_sum(df: DataFrame, inner_keys, outer_keys, cols, flows=()) -> DataFrame:
     """Maximum of each stock per inner key, then sums across the inner keys.
 
@@ -212,26 +128,6 @@ def top_ranks_per_group(df: DataFrame, keys, metric: str, n: int = 3, rank_col:
     return df.withColumn(rank_col, F.rank().over(w).cast("long")).filter(F.col(rank_col) <= n)
 
 
-def global_rank(df: DataFrame, metric: str, rank_col: str = "rank") -> DataFrame:
-    """Rank of every row by ``metric`` descending, with gaps.
-
-    Unpartitioned: apply only to a bounded result (after top-k or per-entity
-    aggregation).
-    """
-    w = Window.orderBy(F.col(metric).desc_nulls_last())
-    return df.withColumn(rank_col, F.rank().over(w).cast("long"))
-
-
-def first_date_over(df: DataFrame, keys, date: str, alias: str = "first_date") -> DataFrame:
-    """Attach the partition's earliest date to each row."""
-    return df.withColumn(alias, F.min(date).over(Window.partitionBy(*_cols(keys))))
-
-
-def first_date_where(df: DataFrame, keys, date: str, condition: Column, alias: str = "first_date_where") -> DataFrame:
-    """Attach the earliest date meeting a condition, else NULL."""
-    return df.withColumn(alias, F.min(F.when(condition, F.col(date))).over(Window.partitionBy(*_cols(keys))))
-
-
 def running_total(df: DataFrame, order: str, cols: Mapping[str, str]) -> DataFrame:
     """Cumulative sums over an already reduced series (one row per ``order``).
 
@@ -244,16 +140,6 @@ def running_total(df: DataFrame, order: str, cols: Mapping[str, str]) -> DataFra
 
 # -- sorts, limits and set operations ----------------------------------------
 
-def sort_rows(df: DataFrame, order_by: Sequence) -> DataFrame:
-    """Multi-key sort. Plain names sort ascending with NULLs last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by])
-
-
-def top_k(df: DataFrame, order_by: Sequence, k: int) -> DataFrame:
-    """First ``k`` rows of a sort (planned as a single take-ordered step)."""
-    return sort_rows(df, order_by).limit(k)
-
-
 def union_labelled(frames: Mapping[str, DataFrame], label_col: str) -> DataFrame:
     """``UNION ALL`` of the frames, each tagged with its label."""
     out = None

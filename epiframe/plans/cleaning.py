@@ -21,11 +21,13 @@ below the dedupe window and rejected dates are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import (clamped_remainder, is_iso_date, is_junk_count, normalize_text, parse_integer,
+from ..functions import (clamped_remainder, integer_value, is_iso_date, is_junk_count, normalize_text,
                          scaled_ratio, to_count, to_iso_date)
 from ..operators import NATIONAL, dedupe_keep_best
 
@@ -38,7 +40,7 @@ def dedupe_order(numeric_order: bool = False) -> list[Column]:
     """Preference among rows sharing a raw key, best first."""
     first = [F.col("confirmed").desc_nulls_last()]
     if numeric_order:
-        first = [parse_integer("confirmed").desc_nulls_last()] + first
+        first = [integer_value("confirmed").desc_nulls_last()] + first
     return first + [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS]
 
 
@@ -91,6 +93,14 @@ def clean_cases(cases_raw: DataFrame, numeric_order: bool = False, on_error: str
     return regroup_cases(typed_case_rows(kept_raw_rows(cases_raw, numeric_order), on_error))
 
 
+def rejection_reason():
+    """``bad_date`` or ``bad_count`` for a raw case row that cleaning can't fully use, else NULL."""
+    junk = F.lit(False)
+    for c in schemas.COUNT_COLUMNS:
+        junk = junk | is_junk_count(c)
+    return F.when(~is_iso_date("date"), F.lit("bad_date")).when(junk, F.lit("bad_count"))
+
+
 def rejected_case_rows(cases_raw: DataFrame, numeric_order: bool = False) -> DataFrame:
     """Quarantine: kept raw rows that cleaning cannot use, with the reason.
 
@@ -98,25 +108,22 @@ def rejected_case_rows(cases_raw: DataFrame, numeric_order: bool = False) -> Dat
     cleaned, with NULL for the junk count.
     """
     kept = kept_raw_rows(cases_raw, numeric_order)
-    junk = F.lit(False)
-    for c in schemas.COUNT_COLUMNS:
-        junk = junk | is_junk_count(c)
-    reason = F.when(~is_iso_date("date"), F.lit("bad_date")).when(junk, F.lit("bad_count"))
-    return kept.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return kept.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
 
 
-def clean_vaccinations(vax_raw: DataFrame, on_error: str = "null") -> DataFrame:
+def clean_vaccinations(vax_raw: DataFrame, on_error: str = "null", keep: Sequence[str] = ()) -> DataFrame:
     """The clean vaccination table: one row per raw row with a valid date.
 
     No deduplication; country is trimmed (case kept); counts become bigint with
     NULL or '' as 0 and junk as NULL; ``vaccines_used`` passes through. A
-    single projection and filter, so it needs no shuffle.
+    single projection and filter, so it needs no shuffle. ``keep`` names further
+    columns to pass through.
     """
     return vax_raw.filter(is_iso_date("date")).select(
         to_iso_date("date").alias("vax_date"),
         normalize_text("country").alias("country"),
         *[to_count(c, on_error=on_error).alias(c) for c in schemas.VAX_COUNT_COLUMNS],
-        F.col("vaccines_used"),
+        F.col("vaccines_used"), *keep,
     )
 
 

@@ -45,6 +45,18 @@ def country_days(cases: DataFrame) -> DataFrame:
         "country", "report_date", "s.continent", *[f"s.{c}" for c in _SUMS], "s.population")
 
 
+def one_level(cases: DataFrame) -> DataFrame:
+    """Each country's national rows if it has any on any date, else all its rows.
+
+    A national figure covers everything since the last one, so mixing both levels
+    would count cases twice. Rows without a country are left out.
+    """
+    national = F.col("province_state").isin(NATIONAL, "")
+    named = cases.filter(F.col("country").isNotNull())
+    levels = named.groupBy("country").agg(F.max(national).alias("_has_national"))
+    return named.join(levels, "country").filter(~F.coalesce("_has_national", F.lit(False)) | national).drop("_has_national")
+
+
 def latest_country_state(cases: DataFrame) -> DataFrame:
     """One current row per country with recomputed rates."""
     days = country_days(cases)

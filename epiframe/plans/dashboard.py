@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import in_period
 from ..operators import correlation
+from .current import one_level
 
 
 def matching_countries(countries: DataFrame, continent=None, country=None, income_group=None) -> DataFrame | None:
@@ -74,3 +75,35 @@ def coverage_fatality_correlation(coverage_vs_fatality: DataFrame) -> DataFrame:
 def healthcare_mortality_correlation(outcomes: DataFrame) -> DataFrame:
     """Pearson correlation of healthcare index and peak deaths per million."""
     return outcome_correlation(outcomes, "healthcare_index", "deaths_per_million")
+
+
+def drill_down_summary(cases: DataFrame, countries: DataFrame) -> DataFrame:
+    """New cases and deaths of every place from world to province, for all time and each year and month.
+
+    Above province level a country counts once, by ``one_level``. Rows are first
+    reduced to one per place and month, which the higher levels then add up.
+    """
+    places = countries.select("country", "continent", "region")
+    month = F.trunc("report_date", "month").alias("month")
+    sums = [F.sum(c).alias(c) for c in ("new_cases", "new_deaths")]
+    plain = cases.select("country", "province_state", "report_date", "new_cases", "new_deaths")
+
+    def monthly(rows: DataFrame, *keys: str) -> DataFrame:
+        known = rows.groupBy("country", *keys, month).agg(*sums).join(places, "country", "left")
+        return known.withColumns({c: F.coalesce(c, F.lit("Unknown")) for c in ("continent", "region")})
+
+    none = F.lit(None).cast("string")
+    levels = {"world": [], "continent": ["continent"], "region": ["continent", "region"],
+              "country": ["continent", "region", "country"]}
+    up = F.inline(F.array(*[F.struct(F.lit(level).alias("place_level"), *[
+        (F.col(c) if c in kept else none).alias(f"at_{c}") for c in levels["country"]]) for level, kept in levels.items()]))
+    national = monthly(one_level(plain)).select("month", "new_cases", "new_deaths", up).select(
+        "place_level", *[F.col(f"at_{c}").alias(c) for c in levels["country"]], none.alias("province_state"),
+        "month", "new_cases", "new_deaths")
+    provinces = monthly(plain.filter("country is not null and province_state not in ('All', '')"), "province_state").select(
+        F.lit("province").alias("place_level"), *national.columns[1:])
+    periods = F.inline(F.array(*[
+        F.struct(F.lit(level).alias("period_level"), start.alias("period_start"))
+        for level, start in (("all", F.lit(None).cast("date")), ("year", F.trunc("month", "year")), ("month", F.col("month")))]))
+    keys = ["place_level", "continent", "region", "country", "province_state", "period_level", "period_start"]
+    return national.unionByName(provinces).select("*", periods).groupBy(*keys).agg(*sums)

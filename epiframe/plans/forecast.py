@@ -3,23 +3,41 @@
 For each country, a least-squares line is fitted to its cumulative confirmed
 cases over the trailing window before its last report (``regr_slope`` is an
 ordinary grouped aggregate, combined per task before the shuffle), and
-projected from the last reported value to the requested horizons. Daily series are built with the current-figure rules:
-national rows when present, otherwise the sum of provinces.
+projected from the last reported value to the requested horizons. A country's
+series is its national one if it has any national row; otherwise each province
+keeps its last value until its next report, and the provinces are summed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .current import country_days
+from ..operators import NATIONAL
+from .current import one_level
 
 FORECAST_COLUMNS = ["country", "last_report_date", "last_confirmed", "fit_points", "daily_trend",
                     "horizon_days", "forecast_date", "forecast_confirmed"]
 
 
+def confirmed_series(cases: DataFrame) -> DataFrame:
+    """``(country, report_date, confirmed)``: one cumulative series per country, without jumps between levels.
+
+    Changes since each place's last report are summed per date and accumulated,
+    which equals the sum of all places' last values. Windows hold one row per date.
+    """
+    places = (one_level(cases).filter(F.col("confirmed").isNotNull())
+              .withColumn("place", F.when(F.col("province_state") == "", NATIONAL).otherwise(F.col("province_state")))
+              .groupBy("country", "place", "report_date").agg(F.max("confirmed").alias("confirmed")))
+    before = F.lag("confirmed", 1, 0).over(Window.partitionBy("country", "place").orderBy("report_date"))
+    changes = places.withColumn("change", F.col("confirmed") - before).groupBy("country", "report_date").agg(
+        F.sum("change").alias("change"))
+    so_far = F.sum("change").over(Window.partitionBy("country").orderBy("report_date"))
+    return changes.select("country", "report_date", so_far.alias("confirmed"))
+
+
 def case_forecast(cases: DataFrame, window_days: int = 28, horizons: Sequence[int] = (7, 14, 28)) -> DataFrame:
     """Projected cumulative confirmed cases per country and horizon.
 
@@ -27,7 +45,7 @@ def case_forecast(cases: DataFrame, window_days: int = 28, horizons: Sequence[in
     last reported value. Countries with fewer than two points in the window
     are projected flat.
     """
-    days = country_days(cases).filter(F.col("confirmed").isNotNull()).select("country", "report_date", "confirmed")
+    days = confirmed_series(cases)
     last = days.groupBy("country").agg(
         F.max_by("confirmed", "report_date").alias("last_confirmed"),
         F.max("report_date").alias("last_report_date"))

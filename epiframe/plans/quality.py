@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import is_blank, looks_numeric, parse_integer, text_shape
+from ..functions import is_blank, looks_numeric, integer_value, text_shape
 from ..operators import groups_having, union_labelled
 from ..sources import materialize
 
@@ -54,8 +54,8 @@ def date_format_profile(cases_raw: DataFrame) -> DataFrame:
 
 
 def _impossible():
-    c = parse_integer("confirmed")
-    d = parse_integer("deaths")
+    c = integer_value("confirmed")
+    d = integer_value("deaths")
     return (c < 0) | (d < 0) | (d > c)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..operators import union_labelled
 from ..sources import check_unique_key, export_csv, materialize, read_inputs, register_views
 from . import analytics, quality, reports
-from .cleaning import clean_cases, clean_vaccinations, rejected_case_rows, rejected_vaccination_rows
+from .cleaning import (clean_vaccinations, kept_raw_rows, regroup_cases, rejected_vaccination_rows, rejection_reason,
+                       typed_case_rows)
 
 
 def _path(out_dir: str, name: str) -> str:
@@ -26,8 +27,10 @@ def store_clean_cases(cases_raw: DataFrame, out_dir: str, numeric_order: bool =
     Quarantined rows carry their reason: ``bad_date`` rows are left out of
     the clean table, ``bad_count`` rows are kept with a NULL count.
     """
-    materialize(rejected_case_rows(cases_raw, numeric_order), _path(out_dir, "rejected_case_rows"))
-    return materialize(clean_cases(cases_raw, numeric_order), _path(out_dir, "clean_cases"))
+    kept = materialize(kept_raw_rows(cases_raw, numeric_order), _path(out_dir, "kept_case_rows"))
+    materialize(kept.withColumn("reason", rejection_reason()).filter("reason is not null"),
+                _path(out_dir, "rejected_case_rows"))
+    return materialize(regroup_cases(typed_case_rows(kept)), _path(out_dir, "clean_cases"))
 
 
 def store_clean_vaccinations(vax_raw: DataFrame, out_dir: str) -> DataFrame:

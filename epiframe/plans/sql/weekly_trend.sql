@@ -1,12 +1,12 @@
--- Weekly new cases and deaths per continent over one row per country and date
--- (national rows when the country has them that day, else all its provinces).
+-- Weekly new cases and deaths per continent from each country's national rows,
+-- or from its provinces if it never reports nationally.
 WITH lv AS (
-    SELECT country, report_date, province_state = 'All' AS nat, continent, new_cases, new_deaths
+    SELECT country, report_date, province_state IN ('All', '') AS nat, continent, new_cases, new_deaths
     FROM clean_cases WHERE country IS NOT NULL
 ), hn AS (
-    SELECT country, report_date, bool_or(nat) AS has_nat FROM lv GROUP BY country, report_date
+    SELECT country, bool_or(nat) AS has_nat FROM lv GROUP BY country
 ), used AS (
-    SELECT l.* FROM lv l JOIN hn h ON l.country = h.country AND l.report_date = h.report_date
+    SELECT l.* FROM lv l JOIN hn h ON l.country = h.country
     WHERE NOT coalesce(h.has_nat, false) OR l.nat
 ), days AS (
     SELECT country, report_date, MIN(continent) AS continent,

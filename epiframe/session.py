@@ -58,12 +58,3 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path for ``path``, or None if it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

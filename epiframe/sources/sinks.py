@@ -15,7 +15,8 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     stored columns instead of recomputing. A rerun on the same input replaces
     the table with the same rows.
     """
-    writer = df.write.mode("overwrite")
+    # A session may replace only the partitions that a write touches; here the whole table goes.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -37,8 +38,8 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence, single_file: bool =
     produced only on request, since that routes every row through one task.
     """
     cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
-    out = df.select(*[_plain(df, c) for c in df.columns])
-    out = out.coalesce(1).sortWithinPartitions(*cols) if single_file else out.orderBy(*cols)
+    out = df.coalesce(1).sortWithinPartitions(*cols) if single_file else df.orderBy(*cols)
+    out = out.select(*[_plain(df, c) for c in df.columns])  # after the sort, which is by value and not by text
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd").csv(path))

@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions import is_iso_date, is_junk_count, utc_day
+from ..functions import is_iso_date
 from ..operators import running_total
 from ..plans import reports
-from ..plans.cleaning import derive_case_metrics, kept_raw_rows, regroup_cases, typed_case_rows
+from ..plans.cleaning import derive_case_metrics, kept_raw_rows, regroup_cases, rejection_reason, typed_case_rows
 from ..plans.current import STATE_COLUMNS, country_days
 from . import store as st
 
@@ -81,11 +81,7 @@ def _staged(spark, store, batch_id, table):
 
 
 def _quarantine(batch_raw: DataFrame, batch_id: str) -> DataFrame:
-    junk = F.lit(False)
-    for c in schemas.COUNT_COLUMNS:
-        junk = junk | is_junk_count(c)
-    reason = F.when(~is_iso_date("date"), F.lit("bad_date")).when(junk, F.lit("bad_count"))
-    return (batch_raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return (batch_raw.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
             .withColumn("batch", F.lit(batch_id)))
 
 
@@ -102,7 +98,7 @@ def _period(date_text, grain: str):
 
 
 def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batch_id: str,
-                     covers: tuple[str, ...] = (), grain: str = "month") -> bool:
+                     grain: str = "month") -> bool:
     """Merge one batch of raw case rows into the store, exactly once.
 
     ``grain`` is the store's partition period and must stay the same for the
@@ -127,31 +123,7 @@ def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batc
         st.stage(by_period(country_days(clean)), store, batch_id, "country_day", [PART], rebalance=True)
         st.stage(by_period(_peaks_day(clean)), store, batch_id, "peaks_day", [PART], rebalance=True)
 
-    return st.apply_batch(spark, store, batch_id, compute, TABLES, also_log=covers)
-
-
-def upsert_case_batches(spark: SparkSession, cases_raw: DataFrame, store: str,
-                        max_days_per_merge: int = 1, grain: str = "month") -> list[str]:
-    """Merge the feed into the store by calendar day (UTC) of ``ingested_at``.
-
-    Days already merged are skipped, so a rerun or a restart resumes where it
-    stopped. Pending days are merged in day order; when catching up on a
-    backlog, up to ``max_days_per_merge`` whole consecutive days go into one
-    merge, and each of them is logged. Returns the days merged by this call.
-    """
-    with_day = cases_raw.withColumn("_day", utc_day("ingested_at").cast("string"))
-    days = sorted(r._day for r in with_day.select("_day").distinct().collect())
-    done = st.published_batches(spark, store)
-    pending = [d for d in days if f"day={d}" not in done]
-    merged = []
-    for i in range(0, len(pending), max_days_per_merge):
-        chunk = pending[i:i + max_days_per_merge]
-        batch = with_day.filter(F.col("_day").isin(chunk)).drop("_day")
-        ids = tuple(f"day={d}" for d in chunk)
-        batch_id = ids[0] if len(ids) == 1 else f"days={chunk[0]}..{chunk[-1]}"
-        merge_case_batch(spark, batch, store, batch_id, covers=ids if len(ids) > 1 else (), grain=grain)
-        merged.extend(chunk)
-    return merged
+    return st.apply_batch(spark, store, batch_id, compute, TABLES)
 
 
 def stream_cases(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None,

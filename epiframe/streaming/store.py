@@ -53,12 +53,6 @@ def phases(spark: SparkSession, store: str, batch_id: str) -> set[str]:
     return {r.phase for r in rows}
 
 
-def published_batches(spark: SparkSession, store: str) -> set[str]:
-    """Ids of every published batch; one small row per batch."""
-    rows = batch_log(spark, store).filter(F.col("phase") == PUBLISHED).select("batch_id").distinct().collect()
-    return {r.batch_id for r in rows}
-
-
 def log_phase(spark: SparkSession, store: str, batch_ids: Sequence[str], phase: str) -> None:
     """Append log rows; a duplicate row on replay is harmless."""
     df = (spark.createDataFrame([(b, phase) for b in batch_ids], "batch_id string, phase string")
@@ -102,13 +96,11 @@ def publish(spark: SparkSession, store: str, batch_id: str, table: str, schema:
     writer.parquet(table_path(store, table))
 
 
-def apply_batch(spark: SparkSession, store: str, batch_id: str, compute, tables: dict,
-                also_log: Sequence[str] = ()) -> bool:
+def apply_batch(spark: SparkSession, store: str, batch_id: str, compute, tables: dict) -> bool:
     """Run one batch through the two phases; return False if it was already applied.
 
     ``compute()`` writes the staging copies of ``tables`` (name -> (schema,
-    partition columns)). ``also_log`` lists extra ids (such as the days a
-    merge covered) to log as published with the batch.
+    partition columns)).
     """
     done = phases(spark, store, batch_id)
     if PUBLISHED in done:
@@ -118,5 +110,5 @@ def apply_batch(spark: SparkSession, store: str, batch_id: str, compute, tables:
         log_phase(spark, store, [batch_id], STAGED)
     for name, (schema, partition_by) in tables.items():
         publish(spark, store, batch_id, name, schema, partition_by)
-    log_phase(spark, store, [batch_id, *also_log], PUBLISHED)
+    log_phase(spark, store, [batch_id], PUBLISHED)
     return True

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions import is_iso_date, utc_day
+from ..functions import is_iso_date
 from ..operators import latest_per_key
 from ..plans import analytics
 from ..plans.cleaning import clean_vaccinations
@@ -34,7 +34,7 @@ def _read(spark, store, table):
 
 
 def merge_vaccination_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batch_id: str,
-                            keep_latest: bool = True, covers: tuple[str, ...] = ()) -> bool:
+                            keep_latest: bool = True) -> bool:
     """Append one batch of clean rows (and its quarantine), exactly once.
 
     With ``keep_latest`` the latest-coverage state is merged as well.
@@ -53,27 +53,7 @@ def merge_vaccination_batch(spark: SparkSession, batch_raw: DataFrame, store: st
             st.stage(latest_per_key(state.filter(F.col("country").isNotNull()), ["country"], "vax_date")
                      .select(*schemas.CLEAN_VAX_COLUMNS), store, batch_id, "latest")
 
-    return st.apply_batch(spark, store, batch_id, compute, tables, also_log=covers)
-
-
-def upsert_vaccination_batches(spark: SparkSession, vax_raw: DataFrame, store: str,
-                               max_days_per_merge: int = 1) -> list[str]:
-    """Append the feed by calendar day (UTC) of ``ingested_at``, idempotently.
-
-    Days already applied are skipped; a backlog is applied in day order, up
-    to ``max_days_per_merge`` whole days per write.
-    """
-    with_day = vax_raw.withColumn("_day", utc_day("ingested_at").cast("string"))
-    days = sorted(r._day for r in with_day.select("_day").distinct().collect())
-    done = st.published_batches(spark, store)
-    pending = [d for d in days if f"day={d}" not in done]
-    for i in range(0, len(pending), max_days_per_merge):
-        chunk = pending[i:i + max_days_per_merge]
-        ids = tuple(f"day={d}" for d in chunk)
-        batch_id = ids[0] if len(ids) == 1 else f"days={chunk[0]}..{chunk[-1]}"
-        merge_vaccination_batch(spark, with_day.filter(F.col("_day").isin(chunk)).drop("_day"), store, batch_id,
-                                keep_latest=False, covers=ids if len(ids) > 1 else ())
-    return pending
+    return st.apply_batch(spark, store, batch_id, compute, tables)
 
 
 def stream_vaccinations(spark: SparkSession, source: str, store: str, keep_latest: bool = True,

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
-from epiframe.plans.cleaning import clean_cases
+import pytest
+from pyspark.sql import functions as F
+
+from epiframe.plans.cleaning import clean_cases, clean_vaccinations
 from epiframe.streaming import cases as sc
-from epiframe.streaming import stream_case_feed
+from epiframe.streaming import daily, stream_case_feed
 from epiframe.streaming import store as st
 
 
@@ -33,22 +36,32 @@ def _sorted(df):
 def test_daily_upserts_equal_full_cleaning_and_rerun_is_a_no_op(spark, make_cases, tmp_path):
     raw = _feed(make_cases)
     store = str(tmp_path / "store")
-    merged = sc.upsert_case_batches(spark, raw, store)
-    assert merged == ["2021-02-01", "2021-02-02", "2021-02-03"]
-    assert _sorted(sc.stored_clean_cases(spark, store)) == _sorted(clean_cases(raw))
-    assert sc.upsert_case_batches(spark, raw, store) == []
-    assert _sorted(sc.stored_clean_cases(spark, store)) == _sorted(clean_cases(raw))
-    reasons = sorted(r.reason for r in sc.stored_rejected_rows(spark, store).collect())
+    assert daily.upsert_case_batches(spark, raw, store) == ["2021-02-01", "2021-02-02", "2021-02-03"]
+    assert _sorted(daily.stored_clean_cases(spark, store)) == _sorted(clean_cases(raw))
+    assert daily.upsert_case_batches(spark, raw, store) == []
+    reasons = sorted(r.reason for r in daily.stored_rejected_cases(spark, store).collect())
     assert reasons == ["bad_count", "bad_date"]
 
 
-def test_catch_up_merges_days_together(spark, make_cases, tmp_path):
-    raw = _feed(make_cases)
+@pytest.mark.parametrize("feed", ["cases", "vaccinations"])
+def test_parts_of_a_day_and_stops_before_logging(spark, make_cases, make_vax, tmp_path, monkeypatch, feed):
+    """A day that arrives in two parts, and a run that stops before its log entry, lose and repeat nothing."""
+    if feed == "cases":
+        raw, upsert, stored, clean = (_feed(make_cases), daily.upsert_case_batches, daily.stored_clean_cases, clean_cases)
+    else:
+        day = dt.datetime(2021, 3, 1)
+        raw = make_vax([{"country": c, "date": f"2021-02-0{i + 1}", "ingested_at": day + dt.timedelta(hours=11 * i)}
+                        for i, c in enumerate(["A", "A", "B", "B", "C"])] + [{"date": "bad", "ingested_at": day}])
+        upsert, stored, clean = (daily.upsert_vaccination_batches, daily.stored_clean_vaccinations, clean_vaccinations)
     store = str(tmp_path / "store")
-    assert sc.upsert_case_batches(spark, raw, store, max_days_per_merge=2) == ["2021-02-01", "2021-02-02",
-                                                                               "2021-02-03"]
-    assert _sorted(sc.stored_clean_cases(spark, store)) == _sorted(clean_cases(raw))
-    assert sc.upsert_case_batches(spark, raw, store, max_days_per_merge=1) == []
+    cut = raw.agg(F.percentile_approx("ingested_at", 0.3)).first()[0]
+    upsert(spark, raw.filter(F.col("ingested_at") <= cut).limit(1), store)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(daily, "_log_days", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            upsert(spark, raw.filter(F.col("ingested_at") <= cut), store)
+    upsert(spark, raw, store)
+    assert _sorted(stored(spark, store)) == _sorted(clean(raw))
 
 
 def test_staged_batch_is_republished_after_a_stop(spark, make_cases, tmp_path):

@@ -14,8 +14,11 @@ def test_weekly_trend_counts_national_rows_once(make_cases):
         {"country": "B", "date": "2021-01-10", "province_state": "P", "new_cases": "2"},
         {"country": "B", "date": "2021-01-10", "province_state": "Q", "new_cases": "4"},
         {"country": "B", "date": "2021-01-11", "new_cases": "7", "new_deaths": "1"},
+        {"country": "D", "date": "2021-01-10", "province_state": "P", "new_cases": "2"},
+        {"country": "D", "date": "2021-01-10", "province_state": "Q", "new_cases": "4"},
         {"country": "C", "date": "2021-01-05", "continent": "Europe", "new_cases": ""},
     ])
+    # B's national figure covers what its provinces sent before; D only has provinces.
     rows = [tuple(r) for r in weekly_trend(clean_cases(raw)).collect()]
     assert rows == [
         ("Asia", dt.date(2021, 1, 4), 2, 11, 0),
