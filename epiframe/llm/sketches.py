@@ -31,9 +31,10 @@ def add_sketch(df: DataFrame, text_col: str, name: str, shingle_words: int = SHI
     df = df.withColumn(hashes, F.when(F.col(words).isNotNull(), F.transform(
         F.sequence(F.lit(0), last),
         lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(F.col(words), i + k) for k in range(shingle_words)]), 1))))
-    low = F.filter(hashes, lambda h: h < int(_RANGE * fraction))
+    limit = min(int(_RANGE * fraction), _RANGE - 1)
+    low = F.filter(hashes, lambda h: h < limit)
     df = df.withColumn(name, F.coalesce(
-        F.array_sort(F.array_distinct(F.when(F.array_min(hashes) < int(_RANGE * fraction), low)
+        F.array_sort(F.array_distinct(F.when(F.array_min(hashes) < limit, low)
                                       .otherwise(F.array(F.array_min(hashes))))),
         F.array().cast("array<bigint>")))
     df = df.withColumn(name, F.when(F.col(words).isNull(), F.array().cast("array<bigint>")).otherwise(F.col(name)))
