@@ -8,12 +8,14 @@ those whose occurrences differ in the byte before are the maximal repeats.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,11 +111,25 @@ def maximal_repeats(pieces: list[tuple[bytes, int, int]],
 
 
 def text_key(text_col: str = "text") -> Column:
-    return F.md5(text_or_empty(text_col).cast("binary"))
+    return F.unhex(F.md5(text_or_empty(text_col).cast("binary")))
+
+
+def _packed(texts: DataFrame) -> DataFrame:
+    """``texts`` with the bytes of ``text`` compressed, as they are to be shuffled."""
+    at = texts.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3, write_checksum=False).compress
+        for batch in batches:
+            small = pa.array([pack(t.as_py()) for t in batch.column(at)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [small if i == at else c for i, c in enumerate(batch.columns)], batch.schema.names)
+
+    return texts.mapInArrow(run, texts.schema)
 
 
 def _cut_texts(texts: DataFrame, length: int) -> DataFrame:
-    """``(key, row, copies, anchor, start, starts, lead, mark)`` for each piece of each distinct text."""
+    """``(key, row, copies)`` and lists of pieces for each distinct text; ``row`` is one that has it."""
     lists = {"anchors": "long", "starts": "int", "counts": "int", "leads": "int", "marks": "long"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,55 +141,70 @@ def _cut_texts(texts: DataFrame, length: int) -> DataFrame:
                   for k, t in enumerate((np.int64, np.int32, np.int32, np.int32, np.int64))]], ["key", "row", *lists])
 
     rows = texts.where(F.octet_length("text") >= length).mapInArrow(
-        run, ", ".join(["key string, row long", *[f"{c} array<{t}>" for c, t in lists.items()]]))
+        run, ", ".join(["key binary, row long", *[f"{c} array<{t}>" for c, t in lists.items()]]))
     # Copies of a text are cut alike, so one set of pieces stands for all of them.
-    once = cut(rows.groupBy("key").agg(F.count("*").alias("copies"), F.min("row").alias("row"), *[
+    return cut(rows.groupBy("key").agg(F.count("*").alias("copies"), F.min("row").alias("row"), *[
         F.first(c).alias(c) for c in lists]))
-    return once.select("key", "row", "copies", F.inline(F.arrays_zip(*lists))).toDF(
-        "key", "row", "copies", "anchor", "start", "starts", "lead", "mark")
 
 
-def _read_pieces(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes of the ``wanted`` pieces, read from the text that each names."""
-    asked = wanted.groupBy("key", "row").agg(F.collect_list(F.struct(
-        "anchor", "kinds", "same", "start", "starts", "lead")).alias("asked"))
+def _read_pieces(texts: DataFrame, rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The bytes of the ``wanted`` pieces, read from the row that ``rows`` names for their text."""
+    asked = wanted.groupBy("key").agg(F.collect_list(F.struct(
+        "anchor", "kinds", "same", "start", "starts", "lead")).alias("asked")).join(rows, "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for key, text, pieces in zip(*map(batch.column, ("key", "text", "asked"))):
-                text, pieces = text.as_py(), pieces.as_py()
+                text, pieces = unpack(text.as_py()), pieces.as_py()
                 yield pa.RecordBatch.from_pylist([
                     {"key": key.as_py(), **p, "piece": text[p["start"]:p["start"] + p["starts"] + length - 1]}
                     for p in pieces], schema)
 
-    schema = pa.schema([("key", pa.string()), ("anchor", pa.int64()), ("kinds", pa.int64()), ("same", pa.int64()),
+    schema = pa.schema([("key", pa.binary()), ("anchor", pa.int64()), ("kinds", pa.int64()), ("same", pa.int64()),
                         ("start", pa.int32()), ("starts", pa.int32()), ("lead", pa.int32()), ("piece", pa.binary())])
-    return texts.join(asked, ["key", "row"]).select("key", "text", "asked").mapInArrow(
-        run, "key string, anchor long, kinds long, same long, start int, starts int, lead int, piece binary")
+    return _packed(texts).join(asked, ["key", "row"]).select("key", "text", "asked").mapInArrow(
+        run, "key binary, anchor long, kinds long, same long, start int, starts int, lead int, piece binary")
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same bytes in as few spans as possible, in order."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return out
 
 
 def _repeats_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
-    """``(length, places)`` for each maximal repeat among the pieces of one anchor."""
+    """``(key, a, b)``: the spans of each text that maximal repeats among the pieces of one anchor cover."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             yield from batch.to_pylist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[dict] = []
+        out: list[tuple[bytes, int, int]] = []
         for _, group in groupby(rows(batches), key=lambda r: r["anchor"]):
             group = list(group)
+            covered: dict[int, list[tuple[int, int]]] = defaultdict(list)
             for size, found in maximal_repeats([(r["piece"], r["starts"], r["lead"]) for r in group], length):
-                out.append({"length": size, "places": [
-                    {"key": group[k]["key"], "start": group[k]["start"] + i} for k, i in found]})
-            if len(out) > 1000:
-                yield pa.RecordBatch.from_pylist(out, schema)
+                for k, i in found:
+                    covered[k].append((i, i + size))
+            out += [(group[k]["key"], group[k]["start"] + a, group[k]["start"] + b)
+                    for k, spans in covered.items() for a, b in _merged(spans)]
+            if len(out) > 10_000:
+                yield batch_of(out)
                 out = []
-        yield pa.RecordBatch.from_pylist(out, schema)
+        yield batch_of(out)
+
+    def batch_of(spans: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
+        kinds = (("key", pa.binary()), ("a", pa.int64()), ("b", pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array([s[i] for s in spans], t) for i, (_, t) in enumerate(kinds)],
+                                          [n for n, _ in kinds])
 
-    schema = pa.schema([("length", pa.int64()),
-                        ("places", pa.list_(pa.struct([("key", pa.string()), ("start", pa.int64())])))])
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        run, "length long, places array<struct<key:string,start:long>>")
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "key binary, a long, b long")
 
 
 def _repeats_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
@@ -189,10 +220,10 @@ def _repeats_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
                 n = r["starts"]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r["anchor"]] * n, pa.int64()), pa.array(marks.view(np.int64)),
-                    pa.array([r["same"]] * n, pa.int64()), pa.array([r["key"]] * n, pa.string()),
+                    pa.array([r["same"]] * n, pa.int64()), pa.array([r["key"]] * n, pa.binary()),
                     pa.array(np.arange(n) + r["start"], pa.int64())], ["anchor", "mark", "same", "key", "start"])
 
-    strings = cut(pieces.mapInArrow(run, "anchor long, mark long, same long, key string, start long"))
+    strings = cut(pieces.mapInArrow(run, "anchor long, mark long, same long, key binary, start long"))
     often = strings.groupBy("anchor", "mark").agg(F.sum("same").alias("n")).where("n > 1").drop("n")
     return strings.where("same = 1").join(often, ["anchor", "mark"]).select("key", "start")
 
@@ -206,27 +237,28 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     """
     texts = docs.select(text_key(text_col).alias("key"), F.xxhash64(id_col).alias("row"),
                         text_or_empty(text_col).cast("binary").alias("text"))
-    pieces = _cut_texts(texts, length)
+    cut_texts = _cut_texts(texts, length)
+    pieces = cut_texts.select("key", "copies", F.inline(F.arrays_zip("anchors", "starts", "counts", "leads", "marks"))).toDF(
+        "key", "copies", "anchor", "start", "starts", "lead", "mark")
     kinds = cut(pieces.groupBy("anchor", "mark").agg(
-        F.sum("copies").alias("same"), F.min(F.struct("key", "row", "start", "starts", "lead")).alias("at")))
+        F.sum("copies").alias("same"), F.min(F.struct("key", "start", "starts", "lead")).alias("at")))
     size = F.lit(length - 1)
     whole = pieces.join(kinds.where("same > 1").select("anchor", "mark"), ["anchor", "mark"]).select(
         "key", F.col("start").alias("a"), (F.col("start") + F.col("starts") + size).alias("b"))
     # Pieces that occur once may still share strings with other pieces of their anchor.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("same").alias("least")).where(
         "kinds > 1 and least = 1").drop("least")
-    found = _read_pieces(texts, kinds.join(mixed, "anchor").select("anchor", "kinds", "same", "at.*"), length)
+    wanted = kinds.join(mixed, "anchor").select("anchor", "kinds", "same", "at.*")
+    found = _read_pieces(texts, cut_texts.select("key", "row"), wanted, length)
     crowded = bool(mixed.where(F.col("kinds") > crowd).head(1))
     found = cut(found) if crowded else found
-    groups = _repeats_by_anchor(found.where(F.col("kinds") <= crowd), length)
-    parts = groups.select("length", F.inline("places")).select(
-        "key", F.col("start").alias("a"), (F.col("start") + F.col("length")).alias("b"))
+    parts = _repeats_by_anchor(found.where(F.col("kinds") <= crowd), length)
     if crowded:
         parts = parts.unionByName(_repeats_in_crowds(found.where(F.col("kinds") > crowd), length).select(
             "key", F.col("start").alias("a"), (F.col("start") + length).alias("b")))
     return whole.unionByName(parts).groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct("a", "b"))).alias("spans")).mapInArrow(
-        _merge_spans, "key string, starts array<long>, ends array<long>")
+        _merge_spans, "key binary, starts array<long>, ends array<long>")
 
 
 def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,19 +288,21 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
                        text_or_empty(text_col).cast("binary").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            kept = []
+            sizes, kept = [], []
             for text, starts, ends in zip(*map(batch.column, ("text", "starts", "ends"))):
-                text = text.as_py()
+                text = unpack(text.as_py())
+                sizes.append(len(text))
                 edges = [0, *(x for pair in zip(starts.as_py() or (), ends.as_py() or ()) for x in pair), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(t.as_py()) for t in batch.column("text")], pa.int64()),
+                [batch.column("id"), pa.array(sizes, pa.int64()),
                  batch.column("starts"), batch.column("ends"), pa.array(kept, pa.binary())],
                 ["id", "n_bytes", "starts", "ends", "kept"])
 
     none = F.array().cast("array<long>")
-    joined = rows.join(spans, "key", "left").select("id", "text", F.coalesce("starts", none).alias("starts"),
+    joined = _packed(rows).join(spans, "key", "left").select("id", "text", F.coalesce("starts", none).alias("starts"),
                                                     F.coalesce("ends", none).alias("ends"))
     schema = joined.select("id", F.lit(0).cast("long").alias("n_bytes"), "starts", "ends", F.col("text").alias("kept")).schema
     return joined.mapInArrow(run, schema)
