@@ -10,7 +10,7 @@ SELECT p.country, p.continent, r.region, r.income_group, r.population_2020, r.me
        r.healthcare_index, p.total_confirmed, p.total_deaths, p.total_recovered, p.active_cases,
        ROUND(p.cfr, 3)::DECIMAL(28,3) AS cfr_pct, ROUND(p.rr, 1)::DECIMAL(28,1) AS recovery_rate_pct,
        ROUND(p.cpm, 0)::DECIMAL(28,0) AS cases_per_million, ROUND(p.dpm, 0)::DECIMAL(28,0) AS deaths_per_million,
-       coalesce(v.fully_vax_pct, 0)::DECIMAL(28,1) AS fully_vaccinated_pct
+       (CASE WHEN v.country IS NULL THEN 0 ELSE v.fully_vax_pct END)::DECIMAL(28,1) AS fully_vaccinated_pct
 FROM p JOIN country_ref r ON p.country = r.country
 LEFT JOIN vaccination_coverage v ON p.country = v.country
 ORDER BY p.total_confirmed DESC NULLS LAST, p.country

@@ -1,10 +1,9 @@
-"""Surveillance views of the clean case table: weekly trend and reporting gaps.
+"""Surveillance views of the clean case table: weekly trend, reporting gaps and breaks in series.
 
-Both start from one row per country and date (``country_days``: national
-figures, else the sum of provinces), a partial aggregate keyed by country and
+All start from rows per place and date, partial aggregates keyed by country and
 date. A country's daily series is therefore bounded by the number of calendar
-days, whatever the feed volume, so the one window here (ordered within a
-country) never holds more than that in a task.
+days, whatever the feed volume, so a window ordered within a
+place never holds more than that in a task.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import NATIONAL
-from .current import country_days, one_level
+from .current import one_level
 
 WEEKLY_TREND_COLUMNS = ["continent", "week_start", "countries_reporting", "weekly_new_cases",
                         "weekly_new_deaths"]
@@ -27,7 +26,8 @@ def weekly_trend(cases: DataFrame) -> DataFrame:
     reports nationally, so no case counts twice. ``countries_reporting`` is the
     number of countries with at least one report in the week.
     """
-    days = country_days(one_level(cases))
+    days = one_level(cases).groupBy("country", "report_date").agg(
+        F.min("continent").alias("continent"), F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
     week = F.date_trunc("week", F.col("report_date")).cast("date")
     return (days.groupBy("continent", week.alias("week_start"))
             .agg(F.count_distinct("country").alias("countries_reporting"),
