@@ -55,6 +55,11 @@ def _log_days(spark: SparkSession, store: str, days: dict[str, int]) -> None:
         "logged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(table_path(store, "_days"))
 
 
+def _received(spark: SparkSession, store: str) -> DataFrame:
+    """All stored raw case rows, bad ones included."""
+    return read_table(spark, table_path(store, "received"), T.StructType(schemas.CASE_REPORTS.fields + [_text(DAY)]))
+
+
 def upsert_case_batches(spark: SparkSession, cases_raw: DataFrame, store: str) -> list[str]:
     """Bring the stored clean case table up to date with the feed; returns the days stored.
 
@@ -63,12 +68,9 @@ def upsert_case_batches(spark: SparkSession, cases_raw: DataFrame, store: str) -
     days, fresh = _pending(spark, cases_raw.select(*schemas.CASE_RAW_COLUMNS), store)
     if not days:
         return []
-    valid = fresh.filter(is_iso_date("date"))
-    _replace(valid, store, "received", DAY)
-    _replace(fresh.withColumn("reason", rejection_reason()).filter("reason is not null"), store, "rejected", DAY)
-    received = read_table(spark, table_path(store, "received"), T.StructType(schemas.CASE_REPORTS.fields + [_text(DAY)]))
-    dates = valid.select("date").distinct()  # bounded by the calendar
-    touched = received.join(F.broadcast(dates), "date", "left_semi").drop(DAY)
+    _replace(fresh, store, "received", DAY)
+    dates = fresh.filter(is_iso_date("date")).select("date").distinct()  # bounded by the calendar
+    touched = _received(spark, store).join(F.broadcast(dates), "date", "left_semi").drop(DAY)
     clean = regroup_cases(typed_case_rows(kept_raw_rows(touched)))
     _replace(clean.withColumn(REPORT_DAY, F.col("report_date").cast("string")), store, "clean", REPORT_DAY)
     _log_days(spark, store, days)
@@ -81,8 +83,8 @@ def stored_clean_cases(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stored_rejected_cases(spark: SparkSession, store: str) -> DataFrame:
-    schema = T.StructType(schemas.CASE_REPORTS.fields + [_text("reason"), _text(DAY)])
-    return read_table(spark, table_path(store, "rejected"), schema)
+    """Quarantine: stored raw rows that the clean table can't fully use, with the reason."""
+    return _received(spark, store).withColumn("reason", rejection_reason()).filter("reason is not null")
 
 
 def upsert_vaccination_batches(spark: SparkSession, vax_raw: DataFrame, store: str) -> list[str]:
