@@ -17,7 +17,7 @@ from .plans.cleaning import clean_vaccinations as _clean_vaccinations
 from .plans.cleaning import rejected_case_rows as _rejected_case_rows
 from .plans.cleaning import rejected_vaccination_rows as _rejected_vaccination_rows
 from .session import fresh_folder
-from .sources import materialize, read_inputs
+from .sources import materialize, read_inputs, table_path
 from .streaming import daily
 
 FILTER_EXAMPLE = {"continent": "Asia", "date_range": ("2021-01-01", "2021-12-31")}
@@ -49,6 +49,12 @@ def _state(spark, d):
 
 # -- loading, audits and cleaning --------------------------------------------
 
+def load_case_files(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Stage the delivered files of ``case_files.parquet``, over what ``out_dir`` held before if it is named."""
+    files = spark.read.parquet(table_path(d, "case_files"))
+    return refresh.load_case_files(files, out_dir or fresh_folder(spark, "case-files"))
+
+
 def table_row_counts(spark: SparkSession, d: str) -> DataFrame:
     return quality.table_row_counts(_raw(spark, d))
 
@@ -344,6 +350,10 @@ def case_forecast(spark: SparkSession, d: str) -> DataFrame:
     return forecast.case_forecast(_cases(spark, d))
 
 
+def forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
+    return forecast.forecast_backtest(_cases(spark, d))
+
+
 def publish_dashboard_extracts(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Publish the views from one stored clean table, over what ``out_dir`` held before if it is named."""
     out_dir = out_dir or fresh_folder(spark, "extracts")

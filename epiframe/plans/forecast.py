@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import NATIONAL
 from .current import one_level
 
+WINDOW_DAYS = 28
+HORIZONS = (7, 14, 28)
 FORECAST_COLUMNS = ["country", "last_report_date", "last_confirmed", "fit_points", "daily_trend",
                     "horizon_days", "forecast_date", "forecast_confirmed"]
 
@@ -38,7 +40,15 @@ def confirmed_series(cases: DataFrame) -> DataFrame:
     return changes.select("country", "report_date", so_far.alias("confirmed"))
 
 
-def case_forecast(cases: DataFrame, window_days: int = 28, horizons: Sequence[int] = (7, 14, 28)) -> DataFrame:
+def _trend(slope: str) -> Column:
+    return F.greatest(F.coalesce(F.col(slope), F.lit(0.0)), F.lit(0.0))
+
+
+def _projected(last: str, trend: str, days: str) -> Column:
+    return F.col(last) + F.round(F.col(trend) * F.col(days)).cast("long")
+
+
+def case_forecast(cases: DataFrame, window_days: int = WINDOW_DAYS, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Projected cumulative confirmed cases per country and horizon.
 
     The trend never goes below zero, so a projection never falls under the
@@ -55,12 +65,36 @@ def case_forecast(cases: DataFrame, window_days: int = 28, horizons: Sequence[in
            .groupBy("country", "last_report_date", "last_confirmed")
            .agg(F.count(F.lit(1)).alias("fit_points"),
                 F.regr_slope(F.col("confirmed").cast("double"), x).alias("slope")))
-    trend = F.greatest(F.coalesce(F.col("slope"), F.lit(0.0)), F.lit(0.0))
     h = F.explode(F.array(*[F.lit(int(v)) for v in horizons])).alias("horizon_days")
-    return (fit.select("*", trend.alias("daily_trend"), h)
+    return (fit.select("*", _trend("slope").alias("daily_trend"), h)
             .select("country", "last_report_date", "last_confirmed", "fit_points", "daily_trend",
                     F.col("horizon_days").cast("long").alias("horizon_days"),
                     F.date_add("last_report_date", F.col("horizon_days")).alias("forecast_date"),
-                    (F.col("last_confirmed") + F.round(F.col("daily_trend") * F.col("horizon_days")).cast("long"))
-                    .alias("forecast_confirmed"))
+                    _projected("last_confirmed", "daily_trend", "horizon_days").alias("forecast_confirmed"))
             .orderBy(F.col("country").asc_nulls_last(), "horizon_days"))
+
+
+def forecast_backtest(cases: DataFrame, window_days: int = WINDOW_DAYS,
+                      horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """How far past forecasts would have missed, per country and horizon, against assuming no change.
+
+    Every point of a series is forecast from as if the series ended there, and
+    compared with the value exactly ``horizon_days`` later. Points with no other
+    one in their window, or without a value on that day, are left out. All of it
+    reads one window partition per country, which holds one row per date.
+    """
+    series = confirmed_series(cases).withColumn("day", F.unix_date("report_date"))
+    by_day = Window.partitionBy("country").orderBy("day")
+    trailing = by_day.rangeBetween(-window_days, 0)
+    later = [F.struct(F.lit(int(h)).alias("horizon_days"),
+                      F.max("confirmed").over(by_day.rangeBetween(int(h), int(h))).alias("value")) for h in horizons]
+    origins = series.select(
+        "country", "confirmed", F.count(F.lit(1)).over(trailing).alias("fit_points"),
+        F.regr_slope(F.col("confirmed").cast("double"), F.col("day").cast("double")).over(trailing).alias("slope"),
+        F.array(*later).alias("later")).filter("fit_points > 1")
+    compared = (origins.select("country", "confirmed", _trend("slope").alias("daily_trend"), F.inline("later"))
+                .filter("value is not null"))
+    miss = F.abs(_projected("confirmed", "daily_trend", "horizon_days") - F.col("value"))
+    return compared.groupBy("country", "horizon_days").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(miss).alias("mean_abs_error"),
+        F.avg(F.abs(F.col("confirmed") - F.col("value"))).alias("no_change_error"))

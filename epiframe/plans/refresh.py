@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import union_labelled
-from ..sources import check_unique_key, export_csv, materialize, read_inputs, register_views
+from ..sources import check_unique_key, csv_records, export_csv, materialize, read_inputs, register_views
 from . import analytics, quality, reports
 from .cleaning import (clean_vaccinations, kept_raw_rows, regroup_cases, rejected_vaccination_rows, rejection_reason,
                        typed_case_rows)
@@ -21,6 +22,27 @@ def _path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+def load_case_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Write the all-text staging table of delivered case files; return the stored table.
+
+    Records without exactly one field per column go to ``rejected_case_records``
+    as delivered, with their file's name. ``case_file_counts`` holds the numbers
+    of loaded and rejected records.
+    """
+    columns = [c for c in schemas.CASE_RAW_COLUMNS if c != "ingested_at"]
+    records = csv_records(files.select("file_name", "content"))
+    complete = F.size("fields") == len(columns)
+    staged = materialize(records.filter(complete).select(
+        "file_name", *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)]),
+        _path(out_dir, "staged_case_reports"))
+    rejected = materialize(records.filter(~complete).select("file_name", "record"),
+                           _path(out_dir, "rejected_case_records"))
+    counts = {"loaded": staged, "rejected": rejected}
+    materialize(union_labelled({k: t.agg(F.count(F.lit(1)).alias("records")) for k, t in counts.items()}, "outcome"),
+                _path(out_dir, "case_file_counts"))
+    return staged
+
+
 def store_clean_cases(cases_raw: DataFrame, out_dir: str, numeric_order: bool = False) -> DataFrame:
     """Write the clean case table and its quarantine; return the stored table.
 

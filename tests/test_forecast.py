@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 
 from epiframe.plans.cleaning import clean_cases
-from epiframe.plans.forecast import case_forecast
+from epiframe.plans.forecast import case_forecast, forecast_backtest
 
 START = dt.date(2021, 3, 1)
 
@@ -71,3 +71,22 @@ def test_forecast_of_exact_line_hits_held_out_day(make_cases):
     r = [x for x in case_forecast(clean_cases(make_cases(rows)), horizons=(7,)).collect()][0]
     assert r.forecast_date == START + dt.timedelta(days=49)
     assert r.forecast_confirmed == line[49]
+
+
+def test_backtest_matches_forecasts_of_cut_series(make_cases):
+    rows, truth = _series()
+    got = {(r.country, r.horizon_days): r for r in forecast_backtest(clean_cases(make_cases(rows))).collect()}
+    want = {}
+    for country, points in {"A": dict(enumerate(truth["A"])), "B": truth["B"], "C": dict(enumerate(truth["C"]))}.items():
+        for origin in points:
+            _, last, n, slope = _brute({d: v for d, v in points.items() if d <= origin}, 28)
+            for h in (7, 14, 28):
+                if n > 1 and origin + h in points:
+                    actual = points[origin + h]
+                    want.setdefault((country, h), []).append((abs(last + round(slope * h) - actual), abs(last - actual)))
+    assert got.keys() == want.keys()
+    for key, misses in want.items():
+        assert got[key].forecasts == len(misses)
+        # The brute-force fit may round a projection that ends in one half the other way.
+        assert abs(got[key].mean_abs_error - np.mean([m for m, _ in misses])) <= 0.2
+        assert got[key].no_change_error == np.mean([m for _, m in misses])
