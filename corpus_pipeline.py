@@ -17,7 +17,7 @@ SHARDS = 24
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    model = toxicity.fit(toxicity.labelled_documents(docs, read_table(spark, tables_dir, "labels")))
+    model = toxicity.fit(docs, toxicity.labels_to_learn(read_table(spark, tables_dir, "labels")))
     return toxicity.drop_toxic(docs, model)
 
 

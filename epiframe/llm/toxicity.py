@@ -187,15 +187,22 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridg
     return w
 
 
-def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
         limit: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Train on at most ``limit`` texts of each label, the first by a hash of the id. Null labels and texts are left out."""
-    sets = []
-    for label in (1, 0):
-        rows = (labelled.where((F.col(label_col) == label) & F.col(text_col).isNotNull())
-                .orderBy(F.xxhash64(F.col(id_col)), id_col).limit(limit).select(text_col))
-        sets.append([words_of(r[0]) for r in rows.toLocalIterator()])
-    return train(*sets)
+    """Train on the texts of at most ``limit`` ids of each label, the first by a hash of the id.
+
+    Null labels, ids and texts are left out; of texts with the same id the smallest counts.
+    The ids are chosen without their texts, so only texts to learn from are moved.
+    """
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = texts.select("id").join(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), "id")
+    toxic, clean = (known.where(F.col("label") == label).select("id", F.lit(label).alias("label")).distinct()
+                    .orderBy(F.xxhash64("id"), "id").limit(limit) for label in (1, 0))
+    chosen = texts.join(F.broadcast(toxic.unionByName(clean)), "id").groupBy("label", "id").agg(F.min("text").alias("text"))
+    sets: dict[int, list[set[str]]] = {1: [], 0: []}
+    for label, text in chosen.select("label", "text").toLocalIterator():
+        sets[label].append(words_of(text))
+    return train(sets[1], sets[0])
 
 
 class _Scorer:
@@ -245,14 +252,14 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a label that may be learnt from."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out()), "doc_id")
+def labels_to_learn(labels: DataFrame) -> DataFrame:
+    """Labels of the documents that aren't held out."""
+    return labels.where(~held_out())
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels of three quarters of the ids."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit(labelled_documents(docs, read_table(spark, tables_dir, "labels")))
+    model = fit(docs, labels_to_learn(read_table(spark, tables_dir, "labels")))
     return score(docs, model).select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
                                      (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -177,6 +177,21 @@ def test_toxicity_finds_changed_insults(spark, none):
     assert toxicity.train([], []).landmarks == []
 
 
+def test_toxicity_learns_from_labelled_texts(spark, none):
+    # Made-up insults; ids repeat, and some labels or texts are missing.
+    texts = {i: f"word{i} plain" + " vermpfing" * (i < 20) for i in range(60)}
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(3, texts[3], "x"), (None, "a", "x"), (90, None, "x")],
+                                 "doc_id long, text string, label string")
+    labels = spark.createDataFrame([(i, int(i < 20), "x") for i in texts] + [(90, 1, "x"), (91, 1, "x"), (None, 1, "x"), (5, None, "x")],
+                                   "doc_id long, toxic int, text string")
+    model = toxicity.fit(docs, labels)
+    sets = [[toxicity.words_of(t) for i, t in texts.items() if (i < 20) == bad] for bad in (True, False)]
+    want = toxicity.train(*sets)
+    assert model.landmarks == want.landmarks != [] and abs(model.offset - want.offset) < 1e-6
+    assert toxicity.fit(none, labels).landmarks == []
+    assert toxicity.fit(docs, labels, limit=1).landmarks == []
+
+
 def test_trie_counts_equal_best_split_of_each_word(spark, docs, none):
     pieces = {p: -float(i + 1) / 3 for i, p in enumerate(["▁", "▁wor", "d", "▁o", "f", "wor", "▁word", "te", "xt", "▁text", "o", "n", "e", "x"])}
     def best(word):
