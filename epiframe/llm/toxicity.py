@@ -2,9 +2,10 @@
 
 The kernel counts the character subsequences that two strings share and gives
 less weight to stretched ones, so an insult still scores with characters put
-in between or another ending. Nyström landmarks, short character runs typical of toxic
-texts, turn it into a few features per word. The machine learns from labelled
-texts which words make a text toxic: only its most toxic word has to.
+in between or another ending. Nyström landmarks turn it into a few features per
+word. They are short character runs typical of toxic texts, and whole words where
+clean texts use the same runs. The machine learns from labelled texts which words
+make a text toxic: only its most toxic word has to.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ from pyspark.sql import functions as F
 from .common import read_table
 
 TRAINING_TEXTS = 1000  # of each label
-LANDMARKS = 32
-RUN = 5  # characters in a landmark
-MATCH = 4  # characters in a counted subsequence
+LANDMARKS = 32  # character runs
+WORD_LANDMARKS = 128
+RUN = 5  # characters in a run
+LONGEST = 16  # characters in a word landmark
 DECAY = 0.4  # per character of a match's span
 WIDTH = 24  # characters of a word scored at once; longer ones in overlapping pieces
 CACHED_WORDS = 300_000
 TEXTS_AT_ONCE = 256
 THRESHOLD = 0.3
-CHANCE = 1e-6
+CHANCE = 1e-6  # of a run without meaning among the landmarks
+WORD_CHANCE = 1e-4  # the same for a word; far fewer words than runs are frequent
 
 _EDGES = ".,;:!?\"'()[]{}<>|*#&%$^-_…«»"
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -66,17 +69,18 @@ def _letters(codes: np.ndarray) -> np.ndarray:
 
 
 def _pair_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Subsequence kernel of each row pair of character codes; padding is 0 in ``a`` and absent in ``b``."""
+    """Kernel of each row pair of character codes, over subsequences one shorter than ``b``; padding is 0 in ``a``."""
     n, runs = a.shape[0], b.shape[1]
+    match = runs - 1
     # tail[k][j]: weight of matches of k characters that end before the present one in a and within the first j of b.
     tail = [[np.ones(n, np.float32)] * (runs + 1)] + [
-        [np.zeros(n, np.float32) for _ in range(runs + 1)] for _ in range(MATCH - 1)]
+        [np.zeros(n, np.float32) for _ in range(runs + 1)] for _ in range(match - 1)]
     total = np.zeros(n, np.float32)
     for i in range(a.shape[1]):
         same = [(a[:, i] == b[:, j]).astype(np.float32) * np.float32(DECAY ** 2) for j in range(runs)]
-        for j in range(MATCH - 1, runs):
-            total += same[j] * tail[MATCH - 1][j]
-        for k in range(MATCH - 1, 0, -1):
+        for j in range(match - 1, runs):
+            total += same[j] * tail[match - 1][j]
+        for k in range(match - 1, 0, -1):
             here = np.zeros(n, np.float32)
             for j in range(k, runs + 1):
                 here = here * np.float32(DECAY) + same[j - 1] * tail[k - 1][j - 1]
@@ -85,21 +89,22 @@ def _pair_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def kernel(strings: list[str], landmarks: list[str]) -> np.ndarray:
-    """Subsequence kernel of every string with every landmark."""
+    """Subsequence kernel of every string with every landmark.
+
+    Subsequences have all characters of the landmark but one, so a longer landmark asks for a closer match.
+    """
     out = np.zeros((len(strings), len(landmarks)), np.float32)
-    if not strings or not landmarks:
-        return out
-    marks = _codes(landmarks, RUN)
-    mark_letters = _letters(marks)
-    spare = np.bitwise_count(mark_letters) - MATCH
     order = np.argsort([len(s) for s in strings], kind="stable")
     for at in range(0, len(order), 4096):
         rows = order[at:at + 4096]
         codes = _codes([strings[r] for r in rows], max(len(strings[rows[-1]]), 1))
-        # Without enough of a landmark's characters the kernel is 0. Repeated characters lower the number of kinds.
-        missing = np.bitwise_count(mark_letters & ~_letters(codes)[:, None])
-        i, j = np.nonzero(missing <= np.maximum(spare, 1))
-        out[rows[i], j] = _pair_kernel(codes[i], marks[j])
+        letters, sizes = _letters(codes)[:, None], np.count_nonzero(codes, axis=1)[:, None]
+        for size in sorted(set(map(len, landmarks))):
+            columns = np.array([c for c, mark in enumerate(landmarks) if len(mark) == size])
+            marks = _codes([landmarks[c] for c in columns], size)
+            # The kernel is 0 for a string that lacks two kinds of a landmark's characters, or is too short.
+            i, j = np.nonzero((np.bitwise_count(_letters(marks) & ~letters) <= 1) & (sizes >= size - 1))
+            out[rows[i], columns[j]] = _pair_kernel(codes[i], marks[j])
     return out
 
 
@@ -127,52 +132,71 @@ def _runs(words: set[str]) -> set[str]:
     return {m[i:i + RUN] for w in words for m in ["^" + w] for i in range(len(m) - RUN + 1)}
 
 
+def _typical(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int, chance: float, clean_share: float) -> list[str]:
+    """Strings in at least 2% of the toxic texts and more than chance puts there.
+
+    Their share of the clean texts is at most ``clean_share`` of that of the toxic ones.
+    The most frequent come first, where a clean text outweighs 20 toxic ones.
+    """
+    share = max(0.01, min(0.99, n_toxic / max(1, n_toxic + n_clean)))
+    least = max(0.02 * n_toxic, math.log(chance) / math.log(share), 2)
+    return sorted((s for s, n in toxic.items()
+                   if n >= least and clean[s] * n_toxic <= clean_share * n * max(1, n_clean)),
+                  key=lambda s: (20 * clean[s] - toxic[s], s))
+
+
 def choose_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
-    """Character runs of toxic texts that clean ones hardly have, most frequent first.
+    """Character runs, then whole words, that toxic texts have and clean ones hardly do.
 
-    A run must be in 2% of the toxic texts, and in so many that chance alone
-    doesn't put it there. Runs that continue a chosen one are left out.
+    Runs that continue a chosen one are left out, and so are words that hold one.
     """
-    share = len(toxic) / max(1, len(toxic) + len(clean))
-    least = max(0.02 * len(toxic), math.log(CHANCE) / math.log(max(0.01, min(0.99, share))), 2)
-    counts = Counter(r for words in toxic for r in _runs(words))
-    counts = {r: n for r, n in counts.items() if n >= least}
-    in_clean = Counter(r for words in clean for r in _runs(words) & counts.keys())
+    def counts(texts: list[set[str]]) -> Counter:
+        return Counter(s for words in texts for s in words)
+
+    sizes = len(toxic), len(clean)
     chosen: list[str] = []
     parts: set[str] = set()
-    for run in sorted(counts, key=lambda r: (-counts[r], r)):
-        rare = in_clean[run] * len(toxic) <= 0.02 * counts[run] * max(1, len(clean))
-        if rare and len(chosen) < LANDMARKS and not {run[1:], run[:-1]} & parts:
+    for run in _typical(counts(map(_runs, toxic)), counts(map(_runs, clean)), *sizes, CHANCE, 0.02):
+        if len(chosen) < LANDMARKS and not {run[1:], run[:-1]} & parts:
             chosen.append(run)
             parts |= {run[1:], run[:-1]}
-    return chosen
+    words = ["^" + w for w in _typical(counts(toxic), counts(clean), *sizes, WORD_CHANCE, 0.03)]
+    return chosen + [w for w in words if RUN < len(w) <= LONGEST and not any(m in w for m in chosen)][:WORD_LANDMARKS]
 
 
 def train(toxic: list[set[str]], clean: list[set[str]]) -> ToxicityModel:
     """Fit on the word sets of toxic and clean texts.
 
-    Words of toxic texts that hold a landmark and occur in no clean text are the
-    toxic examples, all words of clean texts the others. Without landmarks
-    nothing is toxic.
+    Words of toxic texts that hold a landmark are the toxic examples, unless they
+    occur in a clean text and aren't landmarks themselves; all other words of clean
+    texts are the clean ones. Without landmarks nothing is toxic.
     """
     landmarks = choose_landmarks(toxic, clean)
     if not landmarks:
         return ToxicityModel([], np.zeros(0, np.float32), -8.0)
-    safe = set().union(*clean)
+    safe = set().union(*clean) - {m[1:] for m in landmarks if len(m) > RUN}
     # A toxic word counts once for each text that has it, so frequent insults weigh as much as many rare forms.
     seen = Counter(w for words in toxic for w in words if w not in safe and any(m in "^" + w for m in landmarks))
     bad = sorted(seen)
-    among = kernel(landmarks, landmarks).astype(float)
-    scale = 1 / np.sqrt(np.diag(among))
-    values, vectors = np.linalg.eigh(among * scale[:, None] * scale + 1e-3 * np.eye(len(landmarks)))
-    # All words share one norm, that of a typical landmark.
-    to_features = np.median(scale) * scale[:, None] * (vectors * values ** -0.5) @ vectors.T
+    to_features = _nystroem(landmarks)
     x = kernel([p for w in bad + sorted(safe) for p in _pieces(w)[:1]], landmarks) @ to_features
     y = np.r_[np.ones(len(bad)), -np.ones(len(safe))]
     w = _support_vector_machine(x, y, np.r_[[float(seen[w]) for w in bad], np.full(len(safe), 0.2)])
     return ToxicityModel(landmarks, (to_features @ w[:-1]).astype(np.float32), float(w[-1]))
 
 
+def _nystroem(landmarks: list[str]) -> np.ndarray:
+    """Turns kernels with the landmarks into features; landmarks of each length have a kernel of their own."""
+    sizes = np.array([len(m) for m in landmarks])
+    among = kernel(landmarks, landmarks).astype(float)
+    scale = 1 / np.sqrt(np.diag(among))
+    # All words share one norm, that of a typical landmark of the length.
+    norm = np.array([np.median(scale[sizes == size]) for size in sizes])
+    alike = np.where(sizes[:, None] == sizes, among * scale[:, None] * scale, 0.0)
+    values, vectors = np.linalg.eigh(alike + 1e-3 * np.eye(len(landmarks)))
+    return (norm * scale)[:, None] * (vectors * values ** -0.5) @ vectors.T
+
+
 def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Linear machine with squared hinge loss, by Newton steps; the last weight is the offset."""
     x = np.hstack([x, np.ones((len(x), 1))])

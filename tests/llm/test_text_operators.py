@@ -177,6 +177,21 @@ def test_toxicity_finds_changed_insults(spark, none):
     assert toxicity.train([], []).landmarks == []
 
 
+def test_toxicity_learns_whole_words_where_clean_ones_share_their_runs():
+    """Made-up insults of the same syllables as all other words."""
+    import random
+    chance = random.Random(2)
+    def word():
+        return "".join(chance.choices(["ba", "do", "ke", "lu", "ni", "ro"], k=5))
+    def text(*insults):
+        return toxicity.words_of(" ".join([word() for _ in range(40)] + list(insults)))
+    insults = ["kelubanido", "rodokelunike"]
+    model = toxicity.train([text(insults[i % 2]) for i in range(80)], [text() for _ in range(300)])
+    assert sorted(model.landmarks) == ["^" + w for w in insults]
+    scores = model.word_scores([*insults, "kelu-banido", *(word() for _ in range(50))])
+    assert [toxicity.probability(s) >= toxicity.THRESHOLD for s in scores] == [True] * 3 + [False] * 50
+
+
 def test_toxicity_learns_from_labelled_texts(spark, none):
     # Made-up insults; ids repeat, and some labels or texts are missing.
     texts = {i: f"word{i} plain" + " vermpfing" * (i < 20) for i in range(60)}
