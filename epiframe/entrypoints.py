@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import streaming
 from .plans import analytics, current, dashboard, forecast, quality, refresh, reports, surveillance
 from .plans.cleaning import clean_cases as _clean_cases
 from .plans.cleaning import clean_vaccinations as _clean_vaccinations
 from .plans.cleaning import rejected_case_rows as _rejected_case_rows
 from .plans.cleaning import rejected_vaccination_rows as _rejected_vaccination_rows
 from .session import fresh_folder
-from .sources import materialize, read_inputs, table_path
+from .sources import materialize, read_inputs, stream_source, table_path
 from .streaming import daily
 
 FILTER_EXAMPLE = {"continent": "Asia", "date_range": ("2021-01-01", "2021-12-31")}
@@ -381,52 +382,50 @@ def upsert_vaccination_batches(spark: SparkSession, d: str, store: str | None =
     return daily.stored_clean_vaccinations(spark, store)
 
 
-def _case_stream(spark, d):
-    from .sources import stream_source
-    from .streaming import stream_case_feed
-    store = fresh_folder(spark, "case-stream")
-    stream_case_feed(spark, stream_source(d, "case_reports"), store)
+# Streams resume in the ``store`` they are given and take what has arrived since; without one they start a new store.
+
+def _case_stream(spark, d, store, *summaries):
+    store = store or fresh_folder(spark, "case-stream")
+    streaming.run_to_end(streaming.cases.stream_cases(spark, stream_source(d, "case_reports"), store, summaries))
     return store
 
 
-def _vax_stream(spark, d, keep_latest=True):
-    from .sources import stream_source
-    from .streaming import stream_vaccination_feed
-    store = fresh_folder(spark, "vax-stream")
-    stream_vaccination_feed(spark, stream_source(d, "vaccination_reports"), store, keep_latest)
+def _latest_vax_stream(spark, d, store):
+    store = store or fresh_folder(spark, "vax-stream")
+    streaming.run_to_end(streaming.vaccinations.stream_latest_vaccinations(
+        spark, stream_source(d, "vaccination_reports"), store))
     return store
 
 
-def stream_clean_cases(spark: SparkSession, d: str) -> DataFrame:
-    from .streaming import cases as sc
-    return sc.stored_clean_cases(spark, _case_stream(spark, d))
+def stream_clean_cases(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    return streaming.cases.stored_clean_cases(spark, _case_stream(spark, d, store))
 
 
-def stream_global_timeseries(spark: SparkSession, d: str) -> DataFrame:
-    from .streaming import cases as sc
-    return sc.stored_global_timeseries(spark, _case_stream(spark, d))
+def stream_global_timeseries(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    return streaming.cases.stored_global_timeseries(spark, _case_stream(spark, d, store, "global_daily"))
 
 
-def stream_global_running_totals(spark: SparkSession, d: str) -> DataFrame:
-    from .streaming import cases as sc
-    return sc.stored_global_running_totals(spark, _case_stream(spark, d))
+def stream_global_running_totals(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    return streaming.cases.stored_global_running_totals(spark, _case_stream(spark, d, store, "global_daily"))
 
 
-def stream_latest_country_state(spark: SparkSession, d: str) -> DataFrame:
-    from .streaming import cases as sc
-    return sc.stored_latest_country_state(spark, _case_stream(spark, d))
+def stream_latest_country_state(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    return streaming.cases.stored_latest_country_state(spark, _case_stream(spark, d, store, "country_day"))
 
 
-def stream_clean_vaccinations(spark: SparkSession, d: str) -> DataFrame:
-    from .streaming import vaccinations as sv
-    return sv.stored_clean_vaccinations(spark, _vax_stream(spark, d, keep_latest=False))
+def stream_clean_vaccinations(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    store = store or fresh_folder(spark, "vax-stream")
+    streaming.run_to_end(*streaming.vaccinations.stream_vaccinations(
+        spark, stream_source(d, "vaccination_reports"), store))
+    return streaming.vaccinations.stored_clean_vaccinations(spark, store)
 
 
-def stream_vaccination_coverage(spark: SparkSession, d: str) -> DataFrame:
-    from .streaming import vaccinations as sv
-    return sv.stored_vaccination_coverage(spark, _vax_stream(spark, d), _dim(spark, d))
+def stream_vaccination_coverage(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    return streaming.vaccinations.stored_vaccination_coverage(spark, _latest_vax_stream(spark, d, store), _dim(spark, d))
 
 
-def stream_country_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    from .streaming import stored_country_snapshot
-    return stored_country_snapshot(spark, _case_stream(spark, d), _vax_stream(spark, d), _dim(spark, d))
+def stream_country_snapshot(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    store = store or fresh_folder(spark, "snapshot-stream")
+    return streaming.stored_country_snapshot(
+        spark, _case_stream(spark, d, f"{store}/cases", "peaks_day"), _latest_vax_stream(spark, d, f"{store}/vaccinations"),
+        _dim(spark, d))

@@ -1,34 +1,24 @@
-"""Streams and incremental batches that keep the clean tables and views current.
+"""Streams and daily upserts that keep the clean tables and views current.
 
-Structured Streaming reads the feeds with their fixed schemas; each
-micro-batch is merged into a store with ``foreachBatch`` (see ``store``), and
-the current results are small reductions over the stored per-date summaries.
+Structured Streaming reads the feeds with their fixed schemas and updates the
+tables of a store; results are small reductions over what is stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import reports
 from . import cases, vaccinations
 
 
-def run_to_end(query) -> None:
-    """Wait for an available-now query to finish and surface its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def stream_case_feed(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every case file available in ``source`` into the case store."""
-    run_to_end(cases.stream_cases(spark, source, store, max_files_per_trigger))
-
-
-def stream_vaccination_feed(spark: SparkSession, source: str, store: str, keep_latest: bool = True,
-                            max_files_per_trigger: int | None = None) -> None:
-    """Process every vaccination file available in ``source`` into the vaccination store."""
-    run_to_end(vaccinations.stream_vaccinations(spark, source, store, keep_latest, max_files_per_trigger))
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait for available-now queries to finish and surface a failure."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def stored_country_snapshot(spark: SparkSession, case_store: str, vax_store: str, countries: DataFrame,

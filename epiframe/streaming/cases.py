@@ -1,28 +1,23 @@
-"""Incremental maintenance of the clean case table and its dashboard summaries.
+"""Keeps the clean case table and its dashboard summaries current as rows stream in.
 
-The case store keeps, partitioned by a period of the report date (its month
-by default, or its day for stores that receive many late rows):
+The case store is partitioned by a period of the report date, its month by
+default, or its day for stores that receive many late rows:
 
-- ``kept``: the one raw row kept per raw key (cleaning step 1), valid dates only;
+- ``received``: all raw rows, also partitioned by the batch that brought them;
 - ``clean``: the clean case table;
-- ``global_daily``: one global trend row per date;
-- ``country_day``: one current-figure row per country and date;
-- ``peaks_day``: per-column maxima per country, feed continent and date;
-- ``rejected``: quarantined rows, partitioned by batch.
-
-Every clean key, and every raw key, lies inside one report date, so a batch
-only rewrites the periods it touches: the old kept rows of those periods (read
-with dynamic partition pruning) are merged with the batch, deduplicated
-again, and the clean rows and summaries of those periods are recomputed with
-the same functions as the batch jobs. Keeping the best row per raw key is
-idempotent, so a late row, a revision or a repeated batch lands exactly where
-a full rebuild would put it. Results over the store are small reductions of
-the per-date summaries.
+- the summaries that a stream is asked for: ``global_daily`` (the global trend),
+  ``country_day`` (current figures per country and date) and ``peaks_day``
+  (maxima per country, feed continent and date).
+
+Raw and clean keys lie inside one report date, so a batch only touches the
+periods it has rows for. They are cleaned again from all their raw rows with the
+functions of the full job, which puts late rows and revisions where a full
+rebuild would. A batch that is run again replaces what it wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +35,10 @@ PART = "period"
 _PART_FIELD = T.StructField(PART, T.StringType())
 GRAIN_LENGTH = {"month": 7, "day": 10}
 
-KEPT_SCHEMA = T.StructType(schemas.CASE_REPORTS.fields + [_PART_FIELD])
-REJECTED_SCHEMA = T.StructType(schemas.CASE_REPORTS.fields + [T.StructField("reason", T.StringType()),
-                                                              T.StructField("batch", T.StringType())])
+BATCH = "batch"
+UNREADABLE = "unreadable"  # period of rows without a valid date
+
+RECEIVED_SCHEMA = T.StructType(schemas.CASE_REPORTS.fields + [_PART_FIELD, T.StructField(BATCH, T.StringType())])
 GLOBAL_DAILY_SCHEMA = T.StructType([
     T.StructField("report_date", T.DateType()), T.StructField("daily_new_cases", T.LongType()),
     T.StructField("daily_new_deaths", T.LongType()), T.StructField("total_confirmed", T.LongType()),
@@ -61,29 +57,6 @@ PEAKS_DAY_SCHEMA = T.StructType([
     T.StructField("cpm", schemas.RATE2), T.StructField("dpm", schemas.RATE2), _PART_FIELD])
 CLEAN_SCHEMA = T.StructType(schemas.CLEAN_CASES.fields + [_PART_FIELD])
 
-TABLES = {
-    "kept": (KEPT_SCHEMA, [PART]),
-    "clean": (CLEAN_SCHEMA, [PART]),
-    "global_daily": (GLOBAL_DAILY_SCHEMA, [PART]),
-    "country_day": (COUNTRY_DAY_SCHEMA, [PART]),
-    "peaks_day": (PEAKS_DAY_SCHEMA, [PART]),
-    "rejected": (REJECTED_SCHEMA, ["batch"]),
-}
-
-
-def _read(spark: SparkSession, store: str, table: str) -> DataFrame:
-    schema, _ = TABLES[table]
-    return st.read_table(spark, st.table_path(store, table), schema)
-
-
-def _staged(spark, store, batch_id, table):
-    return st.read_staged(spark, store, batch_id, table, TABLES[table][0])
-
-
-def _quarantine(batch_raw: DataFrame, batch_id: str) -> DataFrame:
-    return (batch_raw.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
-            .withColumn("batch", F.lit(batch_id)))
-
 
 def _peaks_day(clean: DataFrame) -> DataFrame:
     return clean.groupBy("country", "continent", "report_date").agg(
@@ -93,62 +66,58 @@ def _peaks_day(clean: DataFrame) -> DataFrame:
         F.max("cases_per_million").alias("cpm"), F.max("deaths_per_million").alias("dpm"))
 
 
-def _period(date_text, grain: str):
-    return F.substring(date_text, 1, GRAIN_LENGTH[grain])
+SUMMARIES = {"global_daily": reports.global_timeseries, "country_day": country_days, "peaks_day": _peaks_day}
+TABLES = {"received": RECEIVED_SCHEMA, "clean": CLEAN_SCHEMA, "global_daily": GLOBAL_DAILY_SCHEMA,
+          "country_day": COUNTRY_DAY_SCHEMA, "peaks_day": PEAKS_DAY_SCHEMA}
+
+
+def _read(spark: SparkSession, store: str, table: str) -> DataFrame:
+    return st.read_table(spark, st.table_path(store, table), TABLES[table])
 
 
 def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batch_id: str,
-                     grain: str = "month") -> bool:
-    """Merge one batch of raw case rows into the store, exactly once.
+                     summaries: Sequence[str] = (), grain: str = "month") -> list[str]:
+    """Merge one batch of raw case rows into the store; returns the periods it touched.
 
-    ``grain`` is the store's partition period and must stay the same for the
-    life of a store. Returns False when the batch had already been merged.
+    ``summaries`` names the entries of ``SUMMARIES`` to keep. They and ``grain``, the
+    store's period, must stay the same for the life of a store.
     """
-    batch_raw = batch_raw.select(*schemas.CASE_RAW_COLUMNS)
-
-    def by_period(df: DataFrame) -> DataFrame:
-        return df.withColumn(PART, _period(F.col("report_date").cast("string"), grain))
-
-    def compute() -> None:
-        st.stage(_quarantine(batch_raw, batch_id), store, batch_id, "rejected", ["batch"])
-        valid = batch_raw.filter(is_iso_date("date")).withColumn(PART, _period(F.col("date"), grain))
-        periods = valid.select(PART).distinct()
-        old = _read(spark, store, "kept").join(F.broadcast(periods), PART, "left_semi")
-        merged = kept_raw_rows(old.unionByName(valid)).withColumn(PART, _period(F.col("date"), grain))
-        st.stage(merged, store, batch_id, "kept", [PART])
-        kept = _staged(spark, store, batch_id, "kept")
-        st.stage(by_period(regroup_cases(typed_case_rows(kept))), store, batch_id, "clean", [PART])
-        clean = _staged(spark, store, batch_id, "clean")
-        st.stage(by_period(reports.global_timeseries(clean)), store, batch_id, "global_daily", [PART], rebalance=True)
-        st.stage(by_period(country_days(clean)), store, batch_id, "country_day", [PART], rebalance=True)
-        st.stage(by_period(_peaks_day(clean)), store, batch_id, "peaks_day", [PART], rebalance=True)
-
-    return st.apply_batch(spark, store, batch_id, compute, TABLES)
-
-
-def stream_cases(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None,
-                 available_now: bool = True, on_batch: Callable | None = None, grain: str = "month"):
+    length = GRAIN_LENGTH[grain]
+    period = F.when(is_iso_date("date"), F.substring("date", 1, length)).otherwise(UNREADABLE)
+    st.replace_partitions(batch_raw.select(*schemas.CASE_RAW_COLUMNS, period.alias(PART), F.lit(batch_id).alias(BATCH)),
+                          store, "received", PART, BATCH)
+    received = _read(spark, store, "received")
+    # The calendar bounds the number of periods.
+    touched = sorted(r[0] for r in received.where((F.col(BATCH) == batch_id) & (F.col(PART) != UNREADABLE))
+                     .select(PART).distinct().collect())
+    if not touched:
+        return []
+
+    def replace(df: DataFrame, table: str) -> None:
+        st.replace_partitions(df.withColumn(PART, F.substring(F.col("report_date").cast("string"), 1, length)),
+                              store, table, PART)
+
+    replace(regroup_cases(typed_case_rows(kept_raw_rows(received.where(F.col(PART).isin(touched))))), "clean")
+    clean = _read(spark, store, "clean").where(F.col(PART).isin(touched)).drop(PART)
+    for name in summaries:
+        replace(SUMMARIES[name](clean), name)
+    return touched
+
+
+def stream_cases(spark: SparkSession, source: str, store: str, summaries: Sequence[str] = (),
+                 max_files_per_trigger: int | None = None, available_now: bool = True, grain: str = "month"):
     """Start a Structured Streaming query that merges arriving case files into the store.
 
     ``source`` is a folder (or file pattern) of Parquet files with the raw
     case schema. Progress is checkpointed in the store, so a restarted query
-    resumes after its last committed micro-batch; ``on_batch(batch_df, id)``
-    runs after each merge, for results kept current alongside the store.
+    resumes after its last committed micro-batch.
     """
-    reader = spark.readStream.schema(schemas.CASE_REPORTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = st.file_stream(spark, source, schemas.CASE_REPORTS, max_files_per_trigger)
 
     def each(batch_df: DataFrame, epoch_id: int) -> None:
-        merge_case_batch(batch_df.sparkSession, batch_df, store, f"epoch={epoch_id}", grain=grain)
-        if on_batch is not None:
-            on_batch(batch_df, epoch_id)
+        merge_case_batch(batch_df.sparkSession, batch_df, store, str(epoch_id), summaries, grain)
 
-    writer = stream.writeStream.foreachBatch(each).option(
-        "checkpointLocation", st.table_path(store, "_checkpoint/cases"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return st.start(stream.writeStream.foreachBatch(each), store, "cases", available_now)
 
 
 # -- results over the store --------------------------------------------------
@@ -159,8 +128,9 @@ def stored_clean_cases(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stored_rejected_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Quarantined raw rows of every merged batch, with reason and batch."""
-    return _read(spark, store, "rejected")
+    """Quarantine: received raw rows that the clean table can't fully use, with the reason."""
+    return (_read(spark, store, "received").drop(PART).withColumn("reason", rejection_reason())
+            .filter(F.col("reason").isNotNull()))
 
 
 def stored_global_timeseries(spark: SparkSession, store: str) -> DataFrame:

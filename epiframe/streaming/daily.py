@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions import is_iso_date, utc_day
 from ..plans.cleaning import clean_vaccinations, kept_raw_rows, regroup_cases, rejection_reason, typed_case_rows
-from .store import read_table, table_path
+from .store import read_table, replace_partitions, table_path
 
 DAY = "arrival_day"
 REPORT_DAY = "report_day"
@@ -29,12 +29,6 @@ def _text(name: str) -> T.StructField:
     return T.StructField(name, T.StringType())
 
 
-def _replace(df: DataFrame, store: str, table: str, partition: str) -> None:
-    """Write ``df`` over the partitions it has rows for."""
-    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(table_path(store, table)))
-
-
 def _pending(spark: SparkSession, raw: DataFrame, store: str) -> tuple[dict[str, int], DataFrame]:
     """Row counts of the days to store, and these days' rows. The driver holds one number per calendar day."""
     rows = raw.withColumn(DAY, utc_day("ingested_at").cast("string"))
@@ -68,11 +62,11 @@ def upsert_case_batches(spark: SparkSession, cases_raw: DataFrame, store: str) -
     days, fresh = _pending(spark, cases_raw.select(*schemas.CASE_RAW_COLUMNS), store)
     if not days:
         return []
-    _replace(fresh, store, "received", DAY)
+    replace_partitions(fresh, store, "received", DAY)
     dates = fresh.filter(is_iso_date("date")).select("date").distinct()  # bounded by the calendar
     touched = _received(spark, store).join(F.broadcast(dates), "date", "left_semi").drop(DAY)
     clean = regroup_cases(typed_case_rows(kept_raw_rows(touched)))
-    _replace(clean.withColumn(REPORT_DAY, F.col("report_date").cast("string")), store, "clean", REPORT_DAY)
+    replace_partitions(clean.withColumn(REPORT_DAY, F.col("report_date").cast("string")), store, "clean", REPORT_DAY)
     _log_days(spark, store, days)
     return list(days)
 
@@ -92,9 +86,9 @@ def upsert_vaccination_batches(spark: SparkSession, vax_raw: DataFrame, store: s
     days, fresh = _pending(spark, vax_raw.select(*schemas.VAX_RAW_COLUMNS), store)
     if not days:
         return []
-    _replace(fresh.filter(~is_iso_date("date")), store, "rejected", DAY)
+    replace_partitions(fresh.filter(~is_iso_date("date")), store, "rejected", DAY)
     clean = clean_vaccinations(fresh, keep=[DAY])
-    _replace(clean, store, "clean", DAY)
+    replace_partitions(clean, store, "clean", DAY)
     _log_days(spark, store, days)
     return list(days)
 

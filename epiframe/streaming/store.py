@@ -1,37 +1,22 @@
-"""Stored tables that are updated batch by batch, exactly once.
+"""Stored tables that batches update by replacing whole partitions.
 
-A store is a folder of Parquet tables. Each batch is applied in two phases:
-its new partitions are first written to ``_staging/<batch>/<table>`` and the
-batch is logged as ``staged``; then every staged table is published into
-place (partitions replaced with dynamic partition overwrite) and the batch is
-logged as ``published``. A batch that is replayed after a stop is skipped
-when published, and re-published from its staging copy when only staged, so
-no batch is lost or applied twice. The log itself is an append-only table.
+A batch writes only partitions that it can compute again from its input and
+from what earlier batches stored. A run that stops anywhere is made good by
+running the same batch again, so the stores need no log and no second copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-
-LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("phase", T.StringType()),
-                           T.StructField("logged_at", T.TimestampType())])
-STAGED = "staged"
-PUBLISHED = "published"
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def table_path(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
 
 
-def staging_path(store: str, batch_id: str, table: str) -> str:
-    return f"{store.rstrip('/')}/_staging/{batch_id}/{table}"
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path`` with a fixed schema; empty if it does not exist yet."""
     try:
@@ -42,73 +27,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         raise
 
 
-def batch_log(spark: SparkSession, store: str) -> DataFrame:
-    """Every logged (batch_id, phase) of the store."""
-    return read_table(spark, table_path(store, "_batches"), LOG_SCHEMA)
-
-
-def phases(spark: SparkSession, store: str, batch_id: str) -> set[str]:
-    """Phases logged for one batch (a handful of rows at most)."""
-    rows = batch_log(spark, store).filter(F.col("batch_id") == batch_id).select("phase").distinct().collect()
-    return {r.phase for r in rows}
-
-
-def log_phase(spark: SparkSession, store: str, batch_ids: Sequence[str], phase: str) -> None:
-    """Append log rows; a duplicate row on replay is harmless."""
-    df = (spark.createDataFrame([(b, phase) for b in batch_ids], "batch_id string, phase string")
-          .withColumn("logged_at", F.current_timestamp()))
-    df.coalesce(1).write.mode("append").parquet(table_path(store, "_batches"))
-
-
-def stage(df: DataFrame, store: str, batch_id: str, table: str, partition_by: Sequence[str] = (),
-          rebalance: bool = False) -> None:
-    """Write a batch's new contents of ``table`` to its staging folder.
-
-    ``rebalance=True`` (for small summary tables) first rebalances the rows
-    on the partition columns, so each task writes few partition values:
-    adaptive execution packs small partitions together and splits a large one
-    into advisory-size pieces. Large tables skip it; their files are already
-    big, and an extra shuffle of the whole batch would cost more than it saves.
-    """
-    if partition_by and rebalance:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging_path(store, batch_id, table))
-
-
-def read_staged(spark: SparkSession, store: str, batch_id: str, table: str, schema: T.StructType) -> DataFrame:
-    return read_table(spark, staging_path(store, batch_id, table), schema)
-
-
-def publish(spark: SparkSession, store: str, batch_id: str, table: str, schema: T.StructType,
-            partition_by: Sequence[str] = ()) -> None:
-    """Move a staged table into place.
+def replace_partitions(df: DataFrame, store: str, table: str, *partition_by: str) -> None:
+    """Write ``df`` over the partitions it has rows for."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(table_path(store, table)))
 
-    Partitioned tables replace only the partitions present in the staged
-    copy; unpartitioned tables are replaced whole.
-    """
-    staged = read_staged(spark, store, batch_id, table, schema)
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(table_path(store, table))
 
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
+    """Stream of the Parquet files that arrive in ``source``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
-def apply_batch(spark: SparkSession, store: str, batch_id: str, compute, tables: dict) -> bool:
-    """Run one batch through the two phases; return False if it was already applied.
 
-    ``compute()`` writes the staging copies of ``tables`` (name -> (schema,
-    partition columns)).
-    """
-    done = phases(spark, store, batch_id)
-    if PUBLISHED in done:
-        return False
-    if STAGED not in done:
-        compute()
-        log_phase(spark, store, [batch_id], STAGED)
-    for name, (schema, partition_by) in tables.items():
-        publish(spark, store, batch_id, name, schema, partition_by)
-    log_phase(spark, store, [batch_id], PUBLISHED)
-    return True
+def start(writer: DataStreamWriter, store: str, name: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that keeps its progress in the store, until the present files are done or for good."""
+    writer = writer.option("checkpointLocation", table_path(store, f"_checkpoint/{name}"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()

@@ -1,11 +1,11 @@
-"""Incremental maintenance of the clean vaccination table and latest coverage.
-
-Clean vaccination rows are append-only: each batch's rows go to their own
-``batch=`` partition, which a replay overwrites with the same rows. The
-latest-coverage state holds only each country's rows on its latest date;
-merging a batch keeps the rows of the later date, adds rows on the same
-date and ignores older ones, which equals taking the latest rows of the
-whole feed. The batch log guarantees each batch enters the state once.
+"""Keeps the clean vaccination table, or the latest coverage, current as rows stream in.
+
+Cleaning needs no state: clean rows and rows without a valid date are appended
+to two tables by Spark's file sink, which writes each row once over any restart.
+
+The latest coverage holds each country's rows on its latest date. A batch merges
+its rows with the state that the batch before left. Two slots take turns, so a
+batch that is run again still finds the state it started from.
 """
 
 from __future__ import annotations
@@ -13,77 +13,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..functions import is_iso_date
 from ..operators import latest_per_key
 from ..plans import analytics
-from ..plans.cleaning import clean_vaccinations
+from ..plans.cleaning import clean_vaccinations, rejected_vaccination_rows
 from . import store as st
 
-CLEAN_SCHEMA = T.StructType(schemas.CLEAN_VACCINATIONS.fields + [T.StructField("batch", T.StringType())])
-REJECTED_SCHEMA = T.StructType(schemas.VACCINATION_REPORTS.fields + [T.StructField("batch", T.StringType())])
-LATEST_SCHEMA = schemas.CLEAN_VACCINATIONS
-
-CLEAN_TABLES = {"clean": (CLEAN_SCHEMA, ["batch"]), "rejected": (REJECTED_SCHEMA, ["batch"])}
-STATE_TABLES = {**CLEAN_TABLES, "latest": (LATEST_SCHEMA, [])}
-
+LATEST_SCHEMA = T.StructType(schemas.CLEAN_VACCINATIONS.fields + [T.StructField("after_batch", T.LongType())])
 
-def _read(spark, store, table):
-    return st.read_table(spark, st.table_path(store, table), STATE_TABLES[table][0])
 
+def stream_vaccinations(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Start the streams that append arriving rows to the clean table and to the quarantine."""
+    rows = st.file_stream(spark, source, schemas.VACCINATION_REPORTS, max_files_per_trigger)
+    tables = {"clean": clean_vaccinations(rows), "rejected": rejected_vaccination_rows(rows)}
+    return [st.start(df.writeStream.format("parquet").option("path", st.table_path(store, name)), store, name, available_now)
+            for name, df in tables.items()]
 
-def merge_vaccination_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batch_id: str,
-                            keep_latest: bool = True) -> bool:
-    """Append one batch of clean rows (and its quarantine), exactly once.
 
-    With ``keep_latest`` the latest-coverage state is merged as well.
-    """
-    batch_raw = batch_raw.select(*schemas.VAX_RAW_COLUMNS)
-    tables = STATE_TABLES if keep_latest else CLEAN_TABLES
+def _slot(store: str, batch: int) -> str:
+    return st.table_path(store, f"latest-{batch % 2}")
 
-    def compute() -> None:
-        st.stage(batch_raw.filter(~is_iso_date("date")).withColumn("batch", F.lit(batch_id)),
-                 store, batch_id, "rejected", ["batch"])
-        st.stage(clean_vaccinations(batch_raw).withColumn("batch", F.lit(batch_id)),
-                 store, batch_id, "clean", ["batch"])
-        if keep_latest:
-            fresh = st.read_staged(spark, store, batch_id, "clean", CLEAN_SCHEMA).drop("batch")
-            state = _read(spark, store, "latest").unionByName(fresh)
-            st.stage(latest_per_key(state.filter(F.col("country").isNotNull()), ["country"], "vax_date")
-                     .select(*schemas.CLEAN_VAX_COLUMNS), store, batch_id, "latest")
 
-    return st.apply_batch(spark, store, batch_id, compute, tables)
+def merge_latest(spark: SparkSession, batch_raw: DataFrame, store: str, batch: int) -> None:
+    """Merge raw rows into the latest coverage; batches are numbered from 0 without gaps."""
+    before = st.read_table(spark, _slot(store, batch - 1), LATEST_SCHEMA).where(F.col("after_batch") == batch - 1)
+    rows = before.drop("after_batch").unionByName(clean_vaccinations(batch_raw).where(F.col("country").isNotNull()))
+    (latest_per_key(rows, ["country"], "vax_date").select(*schemas.CLEAN_VAX_COLUMNS, F.lit(batch).cast("long").alias("after_batch"))
+     .write.mode("overwrite").parquet(_slot(store, batch)))
 
 
-def stream_vaccinations(spark: SparkSession, source: str, store: str, keep_latest: bool = True,
-                        max_files_per_trigger: int | None = None, available_now: bool = True, on_batch=None):
-    """Start a Structured Streaming query that merges arriving vaccination files."""
-    reader = spark.readStream.schema(schemas.VACCINATION_REPORTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+def stream_latest_vaccinations(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None,
+                               available_now: bool = True) -> StreamingQuery:
+    """Start a stream that merges arriving rows into the latest coverage."""
+    rows = st.file_stream(spark, source, schemas.VACCINATION_REPORTS, max_files_per_trigger)
 
     def each(batch_df: DataFrame, epoch_id: int) -> None:
-        merge_vaccination_batch(batch_df.sparkSession, batch_df, store, f"epoch={epoch_id}", keep_latest)
-        if on_batch is not None:
-            on_batch(batch_df, epoch_id)
+        merge_latest(batch_df.sparkSession, batch_df, store, epoch_id)
 
-    writer = stream.writeStream.foreachBatch(each).option(
-        "checkpointLocation", st.table_path(store, "_checkpoint/vaccinations"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return st.start(rows.writeStream.foreachBatch(each), store, "latest", available_now)
 
 
 def stored_clean_vaccinations(spark: SparkSession, store: str) -> DataFrame:
-    """Every applied clean vaccination row."""
-    return _read(spark, store, "clean").select(*schemas.CLEAN_VAX_COLUMNS)
+    return st.read_table(spark, st.table_path(store, "clean"), schemas.CLEAN_VACCINATIONS)
 
 
 def stored_rejected_rows(spark: SparkSession, store: str) -> DataFrame:
-    return _read(spark, store, "rejected")
+    return st.read_table(spark, st.table_path(store, "rejected"), schemas.VACCINATION_REPORTS)
 
 
 def stored_vaccination_coverage(spark: SparkSession, store: str, countries: DataFrame) -> DataFrame:
-    """Latest coverage per country from the latest-rows state."""
-    return analytics.vaccination_coverage(_read(spark, store, "latest"), countries)
+    """Coverage per country after the last merged batch."""
+    slots = [st.read_table(spark, _slot(store, n), LATEST_SCHEMA) for n in (0, 1)]
+    both = slots[0].unionByName(slots[1])
+    last = both.agg(F.max("after_batch")).first()[0]
+    return analytics.vaccination_coverage(both.where(F.col("after_batch") == F.lit(last)).drop("after_batch"), countries)

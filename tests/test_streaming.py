@@ -3,12 +3,16 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from epiframe.plans import reports
+from epiframe.plans.analytics import vaccination_coverage
 from epiframe.plans.cleaning import clean_cases, clean_vaccinations
+from epiframe.plans.current import latest_country_state
 from epiframe.streaming import cases as sc
-from epiframe.streaming import daily, stream_case_feed
-from epiframe.streaming import store as st
+from epiframe.streaming import daily, run_to_end
+from epiframe.streaming import vaccinations as sv
 
 
 def _feed(make_cases):
@@ -64,38 +68,62 @@ def test_parts_of_a_day_and_stops_before_logging(spark, make_cases, make_vax, tm
     assert _sorted(stored(spark, store)) == _sorted(clean(raw))
 
 
-def test_staged_batch_is_republished_after_a_stop(spark, make_cases, tmp_path):
+def _deliver(df, folder, number):
+    df.coalesce(1).write.parquet(str(folder / f"delivery-{number}"))
+
+
+def test_stopped_case_stream_resumes_without_loss_or_repeats(spark, make_cases, tmp_path, monkeypatch):
+    """A stream that stops inside a batch, and one that finds new files, end where full cleaning does."""
     raw = _feed(make_cases)
-    store = str(tmp_path / "store")
-    # Stage a batch and log it as staged, as a run stopped before publishing would leave it.
-    calls = []
-    original = st.publish
+    source, store = tmp_path / "source", str(tmp_path / "store")
+    day = F.to_date("ingested_at")
+    _deliver(raw.where(day == "2021-02-01"), source, 0)
+    _deliver(raw.where(day == "2021-02-02"), source, 1)
 
-    def stop_at_publish(*args, **kwargs):
-        calls.append(args)
+    def run():
+        run_to_end(sc.stream_cases(spark, str(source / "delivery-*"), store, ["global_daily", "country_day", "peaks_day"],
+                                   max_files_per_trigger=1))
+
+    def stop(clean):
         raise RuntimeError("stopped")
-    st.publish = stop_at_publish
-    try:
-        try:
-            sc.merge_case_batch(spark, raw, store, "all")
-        except RuntimeError:
-            pass
-    finally:
-        st.publish = original
-    assert calls and st.phases(spark, store, "all") == {st.STAGED}
-    assert sc.merge_case_batch(spark, raw, store, "all") is True
-    assert sc.merge_case_batch(spark, raw, store, "all") is False
-    assert _sorted(sc.stored_clean_cases(spark, store)) == _sorted(clean_cases(raw))
-
-
-def test_file_stream_equals_full_cleaning(spark, make_cases, tmp_path):
-    raw = _feed(make_cases)
-    source = tmp_path / "source"
-    for i, day in enumerate(["2021-02-01", "2021-02-02", "2021-02-03"]):
-        part = raw.filter(raw.ingested_at.cast("date") == day)
-        part.coalesce(1).write.parquet(str(source / f"delivery-{i}"))
+    with monkeypatch.context() as stopped:
+        stopped.setitem(sc.SUMMARIES, "country_day", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    _deliver(raw.where(day == "2021-02-03"), source, 2)
+    run()
+    run()
+    clean = clean_cases(raw)
+    assert _sorted(sc.stored_clean_cases(spark, store)) == _sorted(clean)
+    assert _sorted(sc.stored_global_timeseries(spark, store)) == _sorted(reports.global_timeseries(clean))
+    assert _sorted(sc.stored_latest_country_state(spark, store)) == _sorted(latest_country_state(clean))
+    assert sorted(r.reason for r in sc.stored_rejected_rows(spark, store).collect()) == ["bad_count", "bad_date"]
+
+
+def test_batch_without_valid_dates_touches_no_period(spark, make_cases, tmp_path):
     store = str(tmp_path / "store")
-    stream_case_feed(spark, str(source / "delivery-*"), store, max_files_per_trigger=1)
-    assert _sorted(sc.stored_clean_cases(spark, store)) == _sorted(clean_cases(raw))
-    stream_case_feed(spark, str(source / "delivery-*"), store, max_files_per_trigger=1)
-    assert _sorted(sc.stored_clean_cases(spark, store)) == _sorted(clean_cases(raw))
+    assert sc.merge_case_batch(spark, make_cases([{"date": "soon"}]), store, "0") == []
+    assert sc.merge_case_batch(spark, make_cases([{"date": "2021-03-01"}]), store, "1") == ["2021-03"]
+    assert sc.stored_clean_cases(spark, store).count() == 1
+
+
+def test_vaccination_streams_resume_without_loss_or_repeats(spark, make_vax, tmp_path):
+    """Repeated rows stay, a late row changes no coverage, and a batch may be merged twice."""
+    parts = [make_vax([{"country": "A", "date": "2021-02-02"}, {"country": "A", "date": "2021-02-02"},
+                       {"country": "B", "date": "2021-02-01"}, {"date": "bad"}]),
+             make_vax([{"country": "A", "date": "2021-01-05"}, {"country": "B", "date": "2021-02-03"}])]
+    source, store = tmp_path / "source", str(tmp_path / "store")
+    countries = spark.createDataFrame([("A", 100), ("B", 100)], "country string, population_2020 long")
+    for number, part in enumerate(parts):
+        _deliver(part, source, number)
+        for _ in range(2):
+            run_to_end(*sv.stream_vaccinations(spark, str(source / "delivery-*"), store),
+                       sv.stream_latest_vaccinations(spark, str(source / "delivery-*"), store))
+    clean = clean_vaccinations(parts[0].unionByName(parts[1]))
+    want = _sorted(vaccination_coverage(clean, countries))
+    assert _sorted(sv.stored_clean_vaccinations(spark, store)) == _sorted(clean)
+    assert [r.date for r in sv.stored_rejected_rows(spark, store).collect()] == ["bad"]
+    assert len(want) == 3 and _sorted(sv.stored_vaccination_coverage(spark, store, countries)) == want
+    sv.merge_latest(spark, parts[1], store, 1)
+    assert _sorted(sv.stored_vaccination_coverage(spark, store, countries)) == want
