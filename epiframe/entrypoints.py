@@ -9,7 +9,11 @@ checkpoint location and return a scan of what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import streaming
 from .plans import analytics, current, dashboard, forecast, quality, refresh, reports, surveillance
@@ -28,12 +32,18 @@ def _raw(spark, d):
     return read_inputs(spark, d)
 
 
-def _cases(spark, d):
-    return _clean_cases(_raw(spark, d)["case_reports"])
+def _reported(rows, periods):
+    """Raw rows dated in one of the (start, end) periods. Valid dates sort as text, so the scan can skip files."""
+    within = [F.col("date").between(*period) for period in periods]
+    return rows.where(reduce(or_, within)) if within else rows
+
+
+def _cases(spark, d, *periods):
+    return _clean_cases(_reported(_raw(spark, d)["case_reports"], periods))
 
 
-def _vax(spark, d):
-    return _clean_vaccinations(_raw(spark, d)["vaccination_reports"])
+def _vax(spark, d, *periods):
+    return _clean_vaccinations(_reported(_raw(spark, d)["vaccination_reports"], periods))
 
 
 def _dim(spark, d):
@@ -170,7 +180,7 @@ def per_capita_ranking(spark: SparkSession, d: str) -> DataFrame:
 
 
 def growth_momentum(spark: SparkSession, d: str) -> DataFrame:
-    return analytics.growth_momentum(_cases(spark, d))
+    return analytics.growth_momentum(_cases(spark, d, *[period[1:] for period in analytics.DEFAULT_PERIODS]))
 
 
 def vaccination_coverage(spark: SparkSession, d: str) -> DataFrame:
@@ -306,18 +316,20 @@ def kpi_summary_known_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 def filtered_country_snapshot(spark: SparkSession, d: str) -> DataFrame:
     dim = _dim(spark, d)
-    cases = dashboard.apply_filters(_cases(spark, d), dim, "report_date", **FILTER_EXAMPLE)
-    vax = dashboard.apply_filters(_vax(spark, d), dim, "vax_date", **FILTER_EXAMPLE)
+    period = FILTER_EXAMPLE["date_range"]
+    cases = dashboard.apply_filters(_cases(spark, d, period), dim, "report_date", **FILTER_EXAMPLE)
+    vax = dashboard.apply_filters(_vax(spark, d, period), dim, "vax_date", **FILTER_EXAMPLE)
     return reports.country_snapshot(cases, analytics.vaccination_coverage(vax, dim), dim)
 
 
 def filtered_global_timeseries(spark: SparkSession, d: str) -> DataFrame:
-    cases = dashboard.apply_filters(_cases(spark, d), _dim(spark, d), "report_date", **FILTER_EXAMPLE)
+    cases = dashboard.apply_filters(_cases(spark, d, FILTER_EXAMPLE["date_range"]), _dim(spark, d), "report_date",
+                                    **FILTER_EXAMPLE)
     return reports.global_timeseries(cases)
 
 
 def cross_filter_timeseries(spark: SparkSession, d: str) -> DataFrame:
-    cases = _cases(spark, d)
+    cases = materialize(_cases(spark, d), f"{fresh_folder(spark, 'cross-filter')}/clean_cases")  # read twice
     selection = analytics.top_countries(cases).select("country")
     return dashboard.cross_filter(reports.country_timeseries(cases), selection).orderBy(
         "country", "report_date", "continent")

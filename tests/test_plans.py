@@ -56,3 +56,10 @@ def test_grouped_jobs_aggregate_partially(spark, tables):
     for name in ["top_countries", "latest_country_state", "global_timeseries", "weekly_trend"]:
         plan = _plan(getattr(entrypoints, name)(spark, tables))
         assert "partial_" in plan, name
+
+
+@pytest.mark.parametrize("name", ["growth_momentum", "filtered_global_timeseries", "filtered_country_snapshot"])
+def test_date_ranges_reach_the_scans(spark, tables, name):
+    plan = _plan(getattr(entrypoints, name)(spark, tables))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "case_reports" in line]
+    assert scans and all("GreaterThanOrEqual(date,20" in line for line in scans)
