@@ -2,7 +2,8 @@
 
 A short list of curated rules decides first. From the pages it judges, frequent
 pattern mining learns which combinations of URL tokens go with a verdict; these
-association rules judge all other pages.
+association rules judge all other pages. A combination that is common among pages
+without a curated rule says little, so its rule has to hold against those too.
 """
 
 from __future__ import annotations
@@ -67,8 +68,8 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
         F.col("antecedent").alias("tokens"), F.substring_index(aim, ":", -1).alias("verdict"), "confidence", "support")
 
 
-def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(url, verdict)`` for the URLs that have all tokens of a rule; the most confident rule decides.
+def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows of ``urls``, each with every ``rule`` whose tokens are all among its ``tokens``.
 
     Rules are looked up by the one of their tokens that the fewest rules have, so a URL
     meets only rules that it shares that token with.
@@ -77,9 +78,27 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     uses = listed.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
     index = (listed.select("rule", F.explode("tokens").alias("token")).join(uses, "token")
              .groupBy("rule").agg(F.min_by("token", F.struct("uses", "token")).alias("token")))
-    met = urls.select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")
-    fits = met.where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
-    return fits.groupBy("url").agg(F.max("rule").getField("verdict").alias("verdict"))
+    met = urls.withColumn("token", F.explode("tokens")).join(index, "token").drop("token")
+    return met.where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
+
+
+def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(url, verdict)`` for the URLs that have all tokens of a rule; the most confident rule decides."""
+    return fitting_rules(urls.select("url", "tokens"), rules).groupBy("url").agg(
+        F.max("rule").getField("verdict").alias("verdict"))
+
+
+def hold_against(rules: DataFrame, n_labelled: int, others: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """``rules`` mined from ``n_labelled`` rows, with their confidence over these and the rows of ``others``.
+
+    The others have no verdict, so they bear out no rule. Rules that fall below the confidence are dropped.
+    """
+    sets = others.groupBy("tokens").agg(F.count("*").alias("n"))
+    more = fitting_rules(sets, rules).groupBy("rule.tokens").agg(F.sum("n").alias("n")).select("tokens", "n")
+    borne_out = F.col("support") * n_labelled
+    share = borne_out / (borne_out / F.col("confidence") + F.coalesce("n", F.lit(0)))
+    return rules.join(more, "tokens", "left").withColumn("confidence", share).drop("n").where(
+        F.col("confidence") >= min_confidence)
 
 
 def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -97,9 +116,10 @@ def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                   F.lit(None).cast("string"))
     rows = rows.withColumn("told", told)
     tokens = rows.withColumn("tokens", url_tokens("url"))
-    rules = cut(mine_rules(tokens.select("tokens", F.col("told").alias("verdict"))))
-    open_urls = tokens.where("rule is null and size(tokens) > 0").select("url", "tokens").distinct()
-    mined = match_rules(open_urls, rules)
+    labelled, others = tokens.where("rule is not null"), tokens.where("rule is null and size(tokens) > 0")
+    rules = cut(mine_rules(labelled.select("tokens", F.col("told").alias("verdict"))))
+    rules = cut(hold_against(rules, labelled.count(), others))
+    mined = match_rules(others.select("url", "tokens").distinct(), rules)
     return rows.join(mined, "url", "left").select(
         "id", "host", "path", "rule", F.coalesce("told", "verdict", F.lit(ALLOW)).alias("verdict"))
 

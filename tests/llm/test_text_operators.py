@@ -235,6 +235,14 @@ def test_urls_follow_the_longest_rule_and_mined_ones(spark):
     assert url_rules.judge(pages.where("false")).count() == 0
 
 
+def test_mined_url_rules_hold_against_pages_without_a_curated_rule(spark):
+    urls = ([f"http://h{i}.net/es/{i}" for i in range(20)] + [f"http://h{i}.net/de/{i}" for i in range(60)]
+            + ["http://a.org/es/1", "http://a.org/de/1"])
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {r.id for r in url_rules.judge(pages).collect() if r.verdict == "block"}
+    assert blocked == {*range(20), 80}  # 20 of 80 .net pages are blocked, but 20 of 21 /es/ pages
+
+
 def test_held_out_rows_follow_the_checksum(spark):
     ids = spark.range(50).toDF("doc_id")
     assert [r[0] for r in ids.select(toxicity.held_out()).collect()] == [zlib.crc32(str(i).encode()) % 4 == 2 for i in range(50)]
