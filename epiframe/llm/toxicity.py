@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import cut, read_table
 
-TRAINING_TEXTS = 1000  # of each label
+TRAINING_TEXTS = 1000  # of each label, for the machine; landmarks come from all labelled texts
 LANDMARKS = 32  # character runs
 WORD_LANDMARKS = 128
 RUN = 5  # characters in a run
@@ -32,10 +33,12 @@ LONGEST = 16  # characters in a word landmark
 DECAY = 0.4  # per character of a match's span
 WIDTH = 24  # characters of a word scored at once; longer ones in overlapping pieces
 CACHED_WORDS = 300_000
+SMALL = 1_000_000  # ids that may be broadcast
 TEXTS_AT_ONCE = 256
 THRESHOLD = 0.3
 CHANCE = 1e-6  # of a run without meaning among the landmarks
 WORD_CHANCE = 1e-4  # the same for a word; far fewer words than runs are frequent
+RUN_CLEAN_SHARE, WORD_CLEAN_SHARE = 0.02, 0.03  # of clean texts with a landmark, for each share of toxic ones
 
 _EDGES = ".,;:!?\"'()[]{}<>|*#&%$^-_…«»"
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -132,51 +135,108 @@ def _runs(words: set[str]) -> set[str]:
     return {m[i:i + RUN] for w in words for m in ["^" + w] for i in range(len(m) - RUN + 1)}
 
 
-def _typical(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int, chance: float, clean_share: float) -> list[str]:
-    """Strings in at least 2% of the toxic texts and more than chance puts there.
+def _bounds(n_toxic: int, n_clean: int, chance: float, clean_share: float) -> tuple[float, float]:
+    """Least number of toxic texts that a typical string is in, and the most clean texts for each of them.
 
-    Their share of the clean texts is at most ``clean_share`` of that of the toxic ones.
-    The most frequent come first, where a clean text outweighs 20 toxic ones.
+    More toxic texts have it than chance puts there, and its share of the clean texts is
+    at most ``clean_share`` of that of the toxic ones. No share of all toxic texts is
+    asked for, so insults of a language with few labelled texts count too.
     """
     share = max(0.01, min(0.99, n_toxic / max(1, n_toxic + n_clean)))
-    least = max(0.02 * n_toxic, math.log(chance) / math.log(share), 2)
-    return sorted((s for s, n in toxic.items()
-                   if n >= least and clean[s] * n_toxic <= clean_share * n * max(1, n_clean)),
+    return max(math.log(chance) / math.log(share), 2), clean_share * max(1, n_clean) / max(1, n_toxic)
+
+
+def _typical(toxic: Counter, clean: Counter, least: float, most_clean: float) -> list[str]:
+    """Strings within the bounds. The most frequent come first, where a clean text outweighs 20 toxic ones."""
+    return sorted((s for s, n in toxic.items() if n >= least and clean[s] <= most_clean * n),
                   key=lambda s: (20 * clean[s] - toxic[s], s))
 
 
-def choose_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
+def _may_be_landmark(word: str) -> bool:
+    return RUN <= len(word) < LONGEST
+
+
+def _pick(typical_runs: Iterable[str], typical_words: Iterable[str]) -> list[str]:
     """Character runs, then whole words, that toxic texts have and clean ones hardly do.
 
     Runs that continue a chosen one are left out, and so are words that hold one.
     """
-    def counts(texts: list[set[str]]) -> Counter:
-        return Counter(s for words in texts for s in words)
-
-    sizes = len(toxic), len(clean)
     chosen: list[str] = []
     parts: set[str] = set()
-    for run in _typical(counts(map(_runs, toxic)), counts(map(_runs, clean)), *sizes, CHANCE, 0.02):
-        if len(chosen) < LANDMARKS and not {run[1:], run[:-1]} & parts:
+    for run in typical_runs:
+        if not {run[1:], run[:-1]} & parts:
             chosen.append(run)
             parts |= {run[1:], run[:-1]}
-    words = ["^" + w for w in _typical(counts(toxic), counts(clean), *sizes, WORD_CHANCE, 0.03)]
-    return chosen + [w for w in words if RUN < len(w) <= LONGEST and not any(m in w for m in chosen)][:WORD_LANDMARKS]
+            if len(chosen) == LANDMARKS:
+                break
+    words = ("^" + w for w in typical_words if _may_be_landmark(w))
+    return chosen + list(islice((w for w in words if not any(m in w for m in chosen)), WORD_LANDMARKS))
 
 
-def train(toxic: list[set[str]], clean: list[set[str]]) -> ToxicityModel:
-    """Fit on the word sets of toxic and clean texts.
+def choose_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
+    """Landmarks from the word sets of toxic and clean texts."""
+    def counts(texts: Iterable[set[str]]) -> Counter:
+        return Counter(s for words in texts for s in words)
+
+    sizes = len(toxic), len(clean)
+    return _pick(_typical(counts(map(_runs, toxic)), counts(map(_runs, clean)), *_bounds(*sizes, CHANCE, RUN_CLEAN_SHARE)),
+                 _typical(counts(toxic), counts(clean), *_bounds(*sizes, WORD_CHANCE, WORD_CLEAN_SHARE)))
+
+
+def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers of texts by label, and of those with each run and word, added up within the task."""
+    def flush() -> Iterator[pa.RecordBatch]:
+        for (label, kind), found in counts.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([label] * len(found), pa.int32()), pa.array([kind] * len(found)), pa.array(list(found), pa.string()),
+                 pa.array(list(found.values()), pa.int64())], ["label", "kind", "string", "n"])
+        counts.clear()
+
+    counts: defaultdict[tuple[int, str], Counter] = defaultdict(Counter)
+    for batch in batches:
+        for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = words_of(text.as_py())
+            counts[label, "text"][""] += 1
+            counts[label, "run"].update(_runs(words))
+            counts[label, "word"].update(filter(_may_be_landmark, words))
+            if sum(map(len, counts.values())) > CACHED_WORDS:
+                yield from flush()
+    yield from flush()
+
+
+def landmarks_of(labelled: DataFrame) -> list[str]:
+    """Landmarks from all rows of ``(label, text)``, where label 1 is toxic and 0 clean; only counts leave the tasks."""
+    counts = labelled.select("label", "text").mapInArrow(_count_strings, "label int, kind string, string string, n long")
+    counts = cut(counts.groupBy("kind", "string").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
+        F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean")).where("kind = 'text' or toxic >= 2"))
+    sizes = counts.where("kind = 'text'").select("toxic", "clean").first() or (0, 0)
+
+    def typical(kind: str, chance: float, clean_share: float) -> Iterator[str]:
+        least, most_clean = _bounds(*sizes, chance, clean_share)
+        fits = (F.col("kind") == kind) & (F.col("toxic") >= least) & (F.col("clean") <= F.col("toxic") * most_clean)
+        rows = counts.where(fits).orderBy(20 * F.col("clean") - F.col("toxic"), "string").select("string")
+        return (r.string for r in rows.toLocalIterator())
+
+    return _pick(typical("run", CHANCE, RUN_CLEAN_SHARE), typical("word", WORD_CHANCE, WORD_CLEAN_SHARE))
+
+
+def train(toxic: list[set[str]], clean: list[set[str]], landmarks: list[str] | None = None) -> ToxicityModel:
+    """Fit on the word sets of toxic and clean texts, which also give the landmarks if none are passed.
 
     Words of toxic texts that hold a landmark are the toxic examples, unless they
     occur in a clean text and aren't landmarks themselves; all other words of clean
-    texts are the clean ones. Without landmarks nothing is toxic.
+    texts are the clean ones. A landmark that none of these texts has is an example
+    itself. Without landmarks nothing is toxic.
     """
-    landmarks = choose_landmarks(toxic, clean)
+    landmarks = choose_landmarks(toxic, clean) if landmarks is None else landmarks
     if not landmarks:
         return ToxicityModel([], np.zeros(0, np.float32), -8.0)
     safe = set().union(*clean) - {m[1:] for m in landmarks if len(m) > RUN}
     # A toxic word counts once for each text that has it, so frequent insults weigh as much as many rare forms.
     seen = Counter(w for words in toxic for w in words if w not in safe and any(m in "^" + w for m in landmarks))
+    met = set().union(*toxic)
+    seen.update(m.removeprefix("^") for m in landmarks if not any(m in "^" + w for w in met))
     bad = sorted(seen)
     to_features = _nystroem(landmarks)
     x = kernel([p for w in bad + sorted(safe) for p in _pieces(w)[:1]], landmarks) @ to_features
@@ -212,21 +272,33 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridg
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        limit: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Train on the texts of at most ``limit`` ids of each label, the first by a hash of the id.
+        limit: int | None = None) -> ToxicityModel:
+    """Train on the labelled texts, or those of at most ``limit`` ids of each label, the first by a hash of the id.
 
+    All of them count for the landmarks; the machine learns from ``TRAINING_TEXTS`` of each label.
     Null labels, ids and texts are left out; of texts with the same id the smallest counts.
     The ids are chosen without their texts, so only texts to learn from are moved.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = texts.select("id").join(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), "id")
-    toxic, clean = (known.where(F.col("label") == label).select("id", F.lit(label).alias("label")).distinct()
-                    .orderBy(F.xxhash64("id"), "id").limit(limit) for label in (1, 0))
-    chosen = texts.join(F.broadcast(toxic.unionByName(clean)), "id").groupBy("label", "id").agg(F.min("text").alias("text"))
+    known = texts.groupBy("id").agg(F.count("*").alias("rows")).join(
+        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)").distinct(), "id")
+
+    def first(ids: DataFrame, n: int) -> DataFrame:
+        toxic, clean = (ids.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(n) for label in (1, 0))
+        return toxic.unionByName(clean)
+
+    def texts_of(ids: DataFrame, small: bool) -> DataFrame:
+        """One text for each id and label; only texts of repeated ids are grouped."""
+        found = [texts.join(F.broadcast(part) if small else part, "id").select("label", "id", "text")
+                 for part in (ids.where("rows = 1"), ids.where("rows > 1"))]
+        return found[0].unionByName(found[1].groupBy("label", "id").agg(F.min("text").alias("text")))
+
+    ids = cut(known if limit is None else first(known, limit))
+    landmarks = landmarks_of(texts_of(ids, ids.count() <= SMALL))
     sets: dict[int, list[set[str]]] = {1: [], 0: []}
-    for label, text in chosen.select("label", "text").toLocalIterator():
+    for label, text in texts_of(first(ids, TRAINING_TEXTS), True).select("label", "text").toLocalIterator():
         sets[label].append(words_of(text))
-    return train(sets[1], sets[0])
+    return train(sets[1], sets[0], landmarks)
 
 
 class _Scorer:

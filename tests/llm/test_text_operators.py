@@ -192,6 +192,21 @@ def test_toxicity_learns_whole_words_where_clean_ones_share_their_runs():
     assert [toxicity.probability(s) >= toxicity.THRESHOLD for s in scores] == [True] * 3 + [False] * 50
 
 
+def test_toxicity_learns_insults_of_a_small_language(spark, monkeypatch):
+    """Made-up insults; one is in 6 of 406 toxic texts only, and most texts are left out of the machine's sample."""
+    texts = [f"word{i % 90} plain " + ("vermpfing" if i < 400 else "zoquetazo" if i < 406 else "") for i in range(4500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 406) toxic")
+    sets = [toxicity.words_of(t) for t in texts]
+    whole = toxicity.train(sets[:406], sets[406:])
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 20)
+    sampled = toxicity.fit(docs, labels)
+    assert sampled.landmarks == whole.landmarks
+    for model in (whole, sampled):
+        scores = model.word_scores(["vermpfing", "zoquetazo", "zoquetazos", "plain", "word7", "zapato"])
+        assert [toxicity.probability(x) >= toxicity.THRESHOLD for x in scores] == [True] * 3 + [False] * 3
+
+
 def test_toxicity_learns_from_labelled_texts(spark, none):
     # Made-up insults; ids repeat, and some labels or texts are missing.
     texts = {i: f"word{i} plain" + " vermpfing" * (i < 20) for i in range(60)}
