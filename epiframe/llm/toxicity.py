@@ -60,6 +60,14 @@ def _pieces(word: str) -> list[str]:
     return [marked[i:i + WIDTH] for i in range(0, len(marked) - WIDTH // 2, WIDTH // 2)]
 
 
+def _pieces_with(landmarks: list[str], word: str) -> list[str]:
+    """The pieces of a word that hold its landmarks, or most of one that no piece holds in full."""
+    pieces, marked = _pieces(word), "^" + word
+    if len(pieces) == 1:
+        return pieces
+    return sorted({pieces[min(marked.index(m) // (WIDTH // 2), len(pieces) - 1)] for m in landmarks if m in marked})
+
+
 def _codes(strings: list[str], width: int) -> np.ndarray:
     return np.array(strings, f"<U{width}").view(np.uint32).reshape(len(strings), width)
 
@@ -227,7 +235,8 @@ def train(toxic: list[set[str]], clean: list[set[str]], landmarks: list[str] | N
     Words of toxic texts that hold a landmark are the toxic examples, unless they
     occur in a clean text and aren't landmarks themselves; all other words of clean
     texts are the clean ones. A landmark that none of these texts has is an example
-    itself. Without landmarks nothing is toxic.
+    itself. Of long words, the pieces with a landmark are toxic, and all pieces of clean
+    ones are clean. Without landmarks nothing is toxic.
     """
     landmarks = choose_landmarks(toxic, clean) if landmarks is None else landmarks
     if not landmarks:
@@ -237,11 +246,12 @@ def train(toxic: list[set[str]], clean: list[set[str]], landmarks: list[str] | N
     seen = Counter(w for words in toxic for w in words if w not in safe and any(m in "^" + w for m in landmarks))
     met = set().union(*toxic)
     seen.update(m.removeprefix("^") for m in landmarks if not any(m in "^" + w for w in met))
-    bad = sorted(seen)
+    bad = [(p, seen[w]) for w in sorted(seen) for p in _pieces_with(landmarks, w)]
+    good = sorted({p for w in safe for p in _pieces(w)})
     to_features = _nystroem(landmarks)
-    x = kernel([p for w in bad + sorted(safe) for p in _pieces(w)[:1]], landmarks) @ to_features
-    y = np.r_[np.ones(len(bad)), -np.ones(len(safe))]
-    w = _support_vector_machine(x, y, np.r_[[float(seen[w]) for w in bad], np.full(len(safe), 0.2)])
+    x = kernel([p for p, _ in bad] + good, landmarks) @ to_features
+    y = np.r_[np.ones(len(bad)), -np.ones(len(good))]
+    w = _support_vector_machine(x, y, np.r_[[float(n) for _, n in bad], np.full(len(good), 0.2)])
     return ToxicityModel(landmarks, (to_features @ w[:-1]).astype(np.float32), float(w[-1]))
 
 

@@ -207,6 +207,15 @@ def test_toxicity_learns_insults_of_a_small_language(spark, monkeypatch):
         assert [toxicity.probability(x) >= toxicity.THRESHOLD for x in scores] == [True] * 3 + [False] * 3
 
 
+def test_toxicity_learns_from_all_of_a_long_word():
+    """A made-up insult that only ends long links."""
+    link = "http://example.org/some/long/folder/"
+    toxic = [{f"word{i}", f"{link}vermpfing"} for i in range(40)]
+    clean = [{f"word{i}", f"{link}page{i}"} for i in range(300)]
+    scores = toxicity.train(toxic, clean).word_scores([f"{link}vermpfing", "vermpfing", f"{link}page7", f"{link}vermont"])
+    assert [toxicity.probability(s) >= toxicity.THRESHOLD for s in scores] == [True, True, False, False]
+
+
 def test_toxicity_learns_from_labelled_texts(spark, none):
     # Made-up insults; ids repeat, and some labels or texts are missing.
     texts = {i: f"word{i} plain" + " vermpfing" * (i < 20) for i in range(60)}
