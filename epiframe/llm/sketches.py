@@ -1,9 +1,9 @@
 """Document fingerprints that estimate how much of one text another contains.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range, so
-its size follows the text's. Sketches of a short and a very long text stay
-comparable, and the sketch of a union is the union of sketches. Everything is
-built from Spark's own functions.
+A sketch keeps every shingle hash, so short texts are judged as well as long ones,
+and the sketch of a union is the union of sketches. Where space matters more than
+short texts, it can keep only the hashes below a fixed fraction of the hash range.
+Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 8
+KEPT_FRACTION = 1.0
 _RANGE = 2 ** 63
 
 
@@ -20,9 +20,10 @@ def add_sketch(df: DataFrame, text_col: str, name: str, shingle_words: int = SHI
                fraction: float = KEPT_FRACTION) -> DataFrame:
     """``df`` with an array column ``name``: the sorted distinct hashes of the text's kept shingles.
 
-    A text with fewer words is one shingle. Where no hash is below the limit,
-    the smallest is kept, so only texts without words, null ones included, have
-    an empty sketch. A column of that name is replaced.
+    A text with fewer words is one shingle. Where a lower ``fraction`` would keep no
+    hash, the smallest is kept, so only texts without words, null ones included, have
+    an empty sketch. Such a text may not be found in longer ones. A column of that
+    name is replaced.
     """
     words, hashes = f"_{name}_words", f"_{name}_hashes"
     trimmed = F.btrim(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(" \t\n\x0b\f\r"))
@@ -31,10 +32,10 @@ def add_sketch(df: DataFrame, text_col: str, name: str, shingle_words: int = SHI
     df = df.withColumn(hashes, F.when(F.col(words).isNotNull(), F.transform(
         F.sequence(F.lit(0), last),
         lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(F.col(words), i + k) for k in range(shingle_words)]), 1))))
-    limit = min(int(_RANGE * fraction), _RANGE - 1)
-    low = F.filter(hashes, lambda h: h < limit)
+    limit = int(_RANGE * fraction) - 1
+    low = F.filter(hashes, lambda h: h <= limit)
     df = df.withColumn(name, F.coalesce(
-        F.array_sort(F.array_distinct(F.when(F.array_min(hashes) < limit, low)
+        F.array_sort(F.array_distinct(F.when(F.array_min(hashes) <= limit, low)
                                       .otherwise(F.array(F.array_min(hashes))))),
         F.array().cast("array<bigint>")))
     df = df.withColumn(name, F.when(F.col(words).isNull(), F.array().cast("array<bigint>")).otherwise(F.col(name)))

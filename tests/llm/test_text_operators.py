@@ -85,11 +85,20 @@ def test_sketches_estimate_containment(docs, none):
     pair = df.where("doc_id = 5").selectExpr("sketch a").crossJoin(df.where("doc_id = 11").selectExpr("sketch b"))
     assert pair.select(sketches.contained("a", "b")).first()[0] > 0.9
     assert pair.select(sketches.merge("a", "b").alias("m")).first().m == sorted({*found[5], *found[11]})
-    small = {r.doc_id: r.s for r in sketches.add_sketch(docs, "text", "s").collect()}
+    small = {r.doc_id: r.s for r in sketches.add_sketch(docs, "text", "s", fraction=1 / 8).collect()}
     assert 0 < len(small[5]) < len(found[5]) / 3 and len(small[13]) == 1
     assert sketches.add_sketch(none, "text", "s").count() == 0
 
 
+def test_sketches_find_short_texts_in_long_ones(spark):
+    words = [f"w{i * i % 997}x{i}" for i in range(600)]
+    rows = [(" ".join(words[i:i + 5 + i % 12]), " ".join(words)) for i in range(0, 500, 10)]
+    df = spark.createDataFrame(rows, "short string, long string")
+    df = sketches.add_sketch(sketches.add_sketch(df, "short", "a"), "long", "b")
+    found = df.select(sketches.contained("a", "b"), sketches.likeness("a", "b"), sketches.merge("a", "b") == df.b).distinct()
+    assert [tuple(r) for r in found.collect()] == [(1.0, 1.0, True)]
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 def test_repeats_equal_brute_force(docs, none, crowd):
     size = 60
