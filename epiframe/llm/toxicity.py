@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -32,7 +33,8 @@ RUN = 5  # characters in a run
 LONGEST = 16  # characters in a word landmark
 DECAY = 0.4  # per character of a match's span
 WIDTH = 24  # characters of a word scored at once; longer ones in overlapping pieces
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
+COUNTED_STRINGS = 300_000  # counted in a task before they are passed on
 SMALL = 1_000_000  # ids that may be broadcast
 TEXTS_AT_ONCE = 256
 THRESHOLD = 0.3
@@ -207,7 +209,7 @@ def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             counts[label, "text"][""] += 1
             counts[label, "run"].update(_runs(words))
             counts[label, "word"].update(filter(_may_be_landmark, words))
-            if sum(map(len, counts.values())) > CACHED_WORDS:
+            if sum(map(len, counts.values())) > COUNTED_STRINGS:
                 yield from flush()
     yield from flush()
 
@@ -312,7 +314,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 class _Scorer:
-    """Scores texts in one task and remembers their words."""
+    """Scores texts and remembers their words."""
 
     def __init__(self, model: ToxicityModel):
         self.model, self.known = model, {}
@@ -329,12 +331,24 @@ class _Scorer:
         return pa.array(scores, pa.float64())
 
 
+_latest: dict[str, _Scorer] = {}
+
+
+def _scorer(key: str, model: ToxicityModel) -> _Scorer:
+    """The scorer of a model, which a worker keeps with its known words for its next tasks."""
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = _Scorer(model)
+    return _latest[key]
+
+
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, score)`` for each row: 0 to 1, higher for toxic texts. Null and empty texts get the lowest score."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    key = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(model)
+        scorer = _scorer(key, model)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), scorer(batch.column(1))], ["id", "score"])
 
@@ -343,10 +357,10 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Rows of ``docs`` that score below the threshold, unchanged and without a shuffle."""
-    at = docs.columns.index(text_col)
+    at, key = docs.columns.index(text_col), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(model)
+        scorer = _scorer(key, model)
         for batch in batches:
             yield batch.filter(pc.less(scorer(batch.column(at)), threshold))
 
