@@ -10,6 +10,7 @@ Only what each document can reach matters, so pairs within a part that is linked
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from .graph import components
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-PIVOTS = 3  # groups of each prefix shingle that all its others are compared with first
+BAND = math.log(1.06)  # sizes are looked up in bands, each 6% wide
 FEW = 1_000_000  # ids that may be broadcast
 
 
@@ -58,9 +59,14 @@ def _sets(docs: DataFrame, words: int, share: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
-def _prefix(size: str, percent: int) -> Column:
-    """Shingles that a set can lack and still be alike, and one more."""
-    return F.col(size) - F.ceil(F.col(size) * percent / 100) + 1
+def _prefix(size: str, percent: int, partner: Column | None = None) -> Column:
+    """Shingles that a set can lack and still be like one of at least ``partner`` shingles, and one more."""
+    least = F.col(size) * percent / 100 if partner is None else (F.col(size) + partner) * percent / (100 + percent)
+    return F.col(size) - F.ceil(least) + 1
+
+
+def _band(size: Column) -> Column:
+    return F.floor(F.log(size) / BAND)
 
 
 def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -77,10 +83,11 @@ def _without_partner(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(mark, size, shared, prefix, cohort)`` of sets that may have a partner.
+    """``(mark, size, shared, prefix, cohort, typical)`` of sets that may have a partner.
 
     ``shared`` are the shingles that other sets have too, rare ones first, and
-    ``prefix`` those of them in the set's prefix. Sets of one size and prefix are a cohort.
+    ``prefix`` those of them in the set's prefix. Sets of one size and prefix are a
+    cohort. ``typical`` is higher the more sets have its shingles: the original of many near copies leads them.
     """
     rows = sets.select("mark", "size", F.explode("hashes").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
@@ -89,7 +96,8 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     # Shingles of this set alone come first in the order.
     left = _prefix("size", percent) - (F.col("size") - F.size("shared"))
     prefix = F.slice("shared", 1, F.greatest(left, F.lit(0)).cast("int"))["shingle"]
-    return (found.select("mark", "size", F.col("shared")["shingle"].alias("shared"), prefix.alias("prefix")).where("size(prefix) > 0")
+    return (found.select("mark", "size", F.col("shared")["shingle"].alias("shared"), prefix.alias("prefix"),
+                         (F.aggregate(F.col("shared")["n"], F.lit(0).cast("long"), lambda a, b: a + b) / F.col("size")).alias("typical")).where("size(prefix) > 0")
             .withColumn("cohort", F.concat_ws("-", "size", F.xxhash64("prefix"), F.xxhash64(F.reverse("prefix")))))
 
 
@@ -102,15 +110,32 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links of each cohort's members to its first one, and between first members to a few pivots of every prefix shingle."""
-    leaders = sets.groupBy("cohort").agg(F.min("mark").alias("leader"))
-    within = sets.join(leaders, "cohort").where("mark <> leader").select(F.col("mark").alias("a"), F.col("leader").alias("b"))
-    entries = sets.join(leaders, F.col("mark") == F.col("leader")).select("mark", F.explode("prefix").alias("shingle"))
-    pivots = entries.groupBy("shingle").agg(
-        *[F.min_by("mark", F.xxhash64("mark", F.lit(i))).alias(f"pivot{i}") for i in range(PIVOTS)], F.count("*").alias("n")).where("n > 1")
-    between = entries.join(pivots, "shingle").select(
-        F.col("mark").alias("a"), F.explode(F.array_distinct(F.array(*[f"pivot{i}" for i in range(PIVOTS)]))).alias("b"))
-    return _linked(within.unionByName(between.where("a <> b").distinct()), sets, percent)
+    """Links of each cohort's members to its most typical one, and of those to the most typical one of every prefix shingle."""
+    most_typical = F.max_by("mark", F.struct("typical", "mark"))
+    leaders = sets.groupBy("cohort").agg(most_typical.alias("leader"))
+    within = sets.join(leaders, "cohort").select(F.col("mark").alias("a"), F.col("leader").alias("b"))
+    entries = sets.join(leaders, F.col("mark") == F.col("leader")).select("mark", "typical", F.explode("prefix").alias("shingle"))
+    between = entries.join(entries.groupBy("shingle").agg(most_typical.alias("pivot")), "shingle").select(
+        F.col("mark").alias("a"), F.col("pivot").alias("b"))
+    return _linked(within.unionByName(between).where("a <> b").distinct(), sets, percent)
+
+
+def _entries(cohorts: DataFrame, percent: int) -> DataFrame:
+    """Where cohorts can meet: ``(shingle, band, longer, entry)``.
+
+    Of two alike sets the shorter has a common shingle in a prefix half as long, and
+    the longer in one that depends on the other's size, so it has a prefix for each band of sizes.
+    """
+    own = F.col("size") - F.col("n_shared")
+    lowest = F.greatest(F.exp(F.col("band") * BAND) - 1, F.col("size") * percent / 100)
+    bands = F.explode(F.sequence(_band(F.ceil(F.col("size") * percent / 100)), _band(F.col("size")))).alias("band")
+    shorter = cohorts.select("*", _band(F.col("size")).alias("band"), F.lit(False).alias("longer"),
+                             _prefix("size", percent, F.col("size")).alias("length"))
+    longer = cohorts.select("*", bands, F.lit(True).alias("longer")).withColumn("length", _prefix("size", percent, lowest))
+    reach = F.slice("prefix", 1, F.greatest(F.col("length") - own, F.lit(0)).cast("int"))
+    return shorter.unionByName(longer).select("size", "cohort", "part", "n_shared", "band", "longer", F.posexplode(reach).alias("at", "shingle")).select(
+        "shingle", "band", "longer", "part",
+        F.struct("size", "cohort", "part", "at", (F.col("n_shared") - F.col("at") - 1).alias("left")).alias("entry"))
 
 
 def _other_pairs(sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -119,21 +144,23 @@ def _other_pairs(sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     Of each shingle's cohorts, only those outside its largest part look for partners.
     """
     placed = sets.join(parts, "mark", "left").withColumn("part", F.coalesce("part", "mark"))
-    cohorts = placed.select("cohort", "part", "size", "prefix", F.size("shared").alias("n_shared")).distinct()
-    entries = cohorts.select("cohort", "part", "size", (F.col("size") - F.col("n_shared")).alias("own"),
-                             F.posexplode("prefix").alias("at", "shingle"))
-    sizes = entries.groupBy("shingle", "part").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("shingle").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    entries = entries.join(split, "shingle").withColumn("left", F.col("size") - F.col("own") - F.col("at") - 1)
-    entry = F.struct("part", "cohort", "size", "left")
-    seekers = entries.where("part <> largest").select("shingle", "largest", entry.alias("a"))
-    met = seekers.join(entries.select("shingle", entry.alias("b")), "shingle").where(
-        ((F.col("b.part") == F.col("largest")) | (F.col("a.part") < F.col("b.part")))
-        & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")))
+    entries = _entries(placed.select("cohort", "part", "size", "prefix", F.size("shared").alias("n_shared")).distinct(), percent)
+    meeting = ["shingle", "band"]
+    sizes = entries.groupBy(*meeting, "part").agg(F.count("*").alias("n"))
+    split = sizes.groupBy(*meeting).agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    seekers = entries.join(split, meeting).where("part <> largest").select(
+        *meeting, (~F.col("longer")).alias("longer"), "largest", F.col("entry").alias("seeker"))
+    least = (F.col("seeker.size") + F.col("entry.size")) * percent / (100 + percent)
+    reachable = F.least("seeker.at", "entry.at") + 1 + F.least("seeker.left", "entry.left") >= least
+    # The side that is to be longer is so, or comes later of two as long. Two seekers meet once.
+    in_order = F.when(F.col("longer"), F.col("seeker") < F.col("entry")).otherwise(F.col("entry") < F.col("seeker"))
+    once = (F.col("entry.part") == F.col("largest")) | F.col("longer")
+    met = seekers.join(entries.drop("part"), [*meeting, "longer"]).where(
+        (F.col("seeker.part") != F.col("entry.part")) & in_order & once & reachable)
     # Beyond the last shingle that both prefixes have, at most the shorter rest can be common.
     most = F.count("*") + F.min(F.least("a.left", "b.left"))
     key = ["part_a", "cohort_a", "part_b", "cohort_b"]
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).groupBy(
+    pairs = met.select(F.least("seeker", "entry").alias("a"), F.greatest("seeker", "entry").alias("b")).groupBy(
         *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ("part", "cohort", "size")]).agg(most.alias("most")).where(
         F.col("most") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))).select(*key)
     members = placed.select("mark", "cohort", "part")
