@@ -22,7 +22,7 @@ from .common import cut
 PACK_TOKENS = 16_384
 OPEN, SAYS, CLOSE = "### ", ": ", "</turn>\n"
 LEARNT_ROLE = "assistant"
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTROL = re.compile(r"\\|### |</turn>")
 _ROLE_CONTROL = re.compile(r"\\|### |</turn>|: ")
 _TURN = re.compile(r"### ((?:[^\\:]|\\.|:(?! ))*): ((?:[^\\<]|\\.|<(?!/turn>))*)</turn>\n", re.S)
@@ -53,7 +53,7 @@ def tokenizer(rank_file: str):
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def default_rank_file() -> str:

@@ -9,25 +9,43 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
-from .chat_tree import tokenizer
+from .chat_tree import SPLIT_PATTERN, tokenizer
 from .common import read_table
 
 COMMON_LINKS = 1 << 18  # most frequent links, which every task looks up itself; others are joined
 TEXTS_AT_ONCE = 256
+CACHED_WORDS = 300_000
 WORD_START = "▁"
 
 Encoder = tuple[Callable[[list[str]], list[list[int]]], list[bytes]]  # ids of texts, and the bytes of each id
 
 
+def _by_words(split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes texts whose tokens never cross the parts that ``split`` makes, each different part once while it is remembered."""
+    known: dict[str, list[int]] = {}
+
+    def run(texts: list[str]) -> list[list[int]]:
+        parts = [split(t) for t in texts]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = list({w for words in parts for w in words if w not in known})
+        known.update(zip(new, encode(new)))
+        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in parts]
+
+    return run
+
+
 @functools.lru_cache(maxsize=1)
 def byte_pairs(rank_file: str) -> Encoder:
     """A byte-level vocabulary file of ranks."""
@@ -39,7 +57,7 @@ def byte_pairs(rank_file: str) -> Encoder:
             pieces[i] = model.decode_single_token_bytes(i)
         except KeyError:  # an id without a token
             pass
-    return lambda texts: [model.encode_ordinary(t) for t in texts], pieces
+    return _by_words(regex.compile(SPLIT_PATTERN).findall, lambda words: [model.encode_ordinary(w) for w in words]), pieces
 
 
 @functools.lru_cache(maxsize=1)
@@ -50,35 +68,39 @@ def word_pieces(model_file: str) -> Encoder:
     model = SentencePieceProcessor(model_file=model_file)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     pieces = [bytes([int(n[1:-1], 16)]) if model.is_byte(i) else n.replace(WORD_START, " ").encode() for i, n in enumerate(names)]
-    return lambda texts: model.encode([t[1:] for t in texts], num_threads=1), pieces
+    if any(WORD_START in n.lstrip(WORD_START) for n in names):  # tokens may reach over several words
+        return lambda texts: model.encode([t[1:] for t in texts], num_threads=1), pieces
+    return _by_words(re.compile(" +[^ ]*").findall, lambda words: model.encode([w[1:] for w in words], num_threads=1)), pieces
 
 
 def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """Positions in two rising lists that hold the same value.
 
-    While both go on alike, ever longer stretches are compared at the present
-    shift between the lists, and halved again where they differ. Between such runs
-    the list that is behind moves on, which changes the shift.
+    After a match both lists often go on alike: ever longer stretches are then
+    compared at the present shift between the lists, until they differ. Elsewhere the
+    list that is behind moves on, which changes the shift.
     """
     in_a, in_b = [], []
-    i = j = 0
+    i, j, alike = 0, 0, False
     while i < len(a) and j < len(b):
         if a[i] < b[j]:
             i += 1
+            alike = False
         elif a[i] > b[j]:
             j += 1
+            alike = False
         else:
-            start, step, grow = i, 1, True
-            while step:
-                if i + step <= len(a) and a[i:i + step] == b[j:j + step]:
-                    i += step
-                    j += step
-                    step = step * 2 if grow else step // 2
-                else:
-                    grow = False
-                    step //= 2
-            in_a += range(start, i)
-            in_b += range(start + j - i, j)
+            if alike:  # the second match in a row starts a run
+                step = 1
+                while i + step <= len(a) and a[i:i + step] == b[j:j + step]:
+                    in_a += range(i, i + step)
+                    in_b += range(j, j + step)
+                    i, j, step = i + step, j + step, step * 2
+                alike = False
+            else:
+                in_a.append(i)
+                in_b.append(j)
+                i, j, alike = i + 1, j + 1, True
     return in_a, in_b
 
 
