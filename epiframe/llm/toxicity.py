@@ -37,6 +37,7 @@ CACHED_WORDS = 800_000
 COUNTED_STRINGS = 300_000  # counted in a task before they are passed on
 SMALL = 1_000_000  # ids that may be broadcast
 TEXTS_AT_ONCE = 256
+STRINGS_AT_ONCE = 4096
 THRESHOLD = 0.3
 CHANCE = 1e-6  # of a run without meaning among the landmarks
 WORD_CHANCE = 1e-4  # the same for a word; far fewer words than runs are frequent
@@ -108,8 +109,8 @@ def kernel(strings: list[str], landmarks: list[str]) -> np.ndarray:
     """
     out = np.zeros((len(strings), len(landmarks)), np.float32)
     order = np.argsort([len(s) for s in strings], kind="stable")
-    for at in range(0, len(order), 4096):
-        rows = order[at:at + 4096]
+    for at in range(0, len(order), STRINGS_AT_ONCE):
+        rows = order[at:at + STRINGS_AT_ONCE]
         codes = _codes([strings[r] for r in rows], max(len(strings[rows[-1]]), 1))
         letters, sizes = _letters(codes)[:, None], np.count_nonzero(codes, axis=1)[:, None]
         for size in sorted(set(map(len, landmarks))):
@@ -231,7 +232,7 @@ def landmarks_of(labelled: DataFrame) -> list[str]:
     return _pick(typical("run", CHANCE, RUN_CLEAN_SHARE), typical("word", WORD_CHANCE, WORD_CLEAN_SHARE))
 
 
-def train(toxic: list[set[str]], clean: list[set[str]], landmarks: list[str] | None = None) -> ToxicityModel:
+def train(toxic: Iterable[set[str]], clean: Iterable[set[str]], landmarks: list[str] | None = None) -> ToxicityModel:
     """Fit on the word sets of toxic and clean texts, which also give the landmarks if none are passed.
 
     Words of toxic texts that hold a landmark are the toxic examples, unless they
@@ -239,21 +240,31 @@ def train(toxic: list[set[str]], clean: list[set[str]], landmarks: list[str] | N
     texts are the clean ones. A landmark that none of these texts has is an example
     itself. Of long words, the pieces with a landmark are toxic, and all pieces of clean
     ones are clean. Without landmarks nothing is toxic.
+
+    With landmarks each text is looked at once, so an iterator keeps no more than the different words in memory.
     """
-    landmarks = choose_landmarks(toxic, clean) if landmarks is None else landmarks
+    if landmarks is None:
+        toxic, clean = list(toxic), list(clean)
+        landmarks = choose_landmarks(toxic, clean)
     if not landmarks:
         return ToxicityModel([], np.zeros(0, np.float32), -8.0)
-    safe = set().union(*clean) - {m[1:] for m in landmarks if len(m) > RUN}
+    safe: set[str] = set()
+    for words in clean:
+        safe |= words
+    safe -= {m[1:] for m in landmarks if len(m) > RUN}
     # A toxic word counts once for each text that has it, so frequent insults weigh as much as many rare forms.
-    seen = Counter(w for words in toxic for w in words if w not in safe and any(m in "^" + w for m in landmarks))
-    met = set().union(*toxic)
+    seen: Counter = Counter()
+    for words in toxic:
+        seen.update(w for w in words if any(m in "^" + w for m in landmarks))
+    met = list(seen)
+    seen = Counter({w: n for w, n in seen.items() if w not in safe})
     seen.update(m.removeprefix("^") for m in landmarks if not any(m in "^" + w for w in met))
     bad = [(p, seen[w]) for w in sorted(seen) for p in _pieces_with(landmarks, w)]
     good = sorted({p for w in safe for p in _pieces(w)})
     to_features = _nystroem(landmarks)
-    x = kernel([p for p, _ in bad] + good, landmarks) @ to_features
     y = np.r_[np.ones(len(bad)), -np.ones(len(good))]
-    w = _support_vector_machine(x, y, np.r_[[float(n) for _, n in bad], np.full(len(good), 0.2)])
+    cost = np.r_[[float(n) for _, n in bad], np.full(len(good), 0.2)]
+    w = _support_vector_machine([p for p, _ in bad] + good, landmarks, to_features, y, cost)
     return ToxicityModel(landmarks, (to_features @ w[:-1]).astype(np.float32), float(w[-1]))
 
 
@@ -269,14 +280,32 @@ def _nystroem(landmarks: list[str]) -> np.ndarray:
     return (norm * scale)[:, None] * (vectors * values ** -0.5) @ vectors.T
 
 
-def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps; the last weight is the offset."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x.shape[1])
+def _support_vector_machine(pieces: list[str], landmarks: list[str], to_features: np.ndarray, y: np.ndarray, cost: np.ndarray,
+                            ridge: float = 1e-2) -> np.ndarray:
+    """Linear machine with squared hinge loss, by Newton steps; the last weight is the offset.
+
+    Of the kernels only those above 0 are kept, few for each piece. The equations of
+    a step are added up over blocks of pieces.
+    """
+    blocks = []
+    for at in range(0, len(pieces), STRINGS_AT_ONCE):
+        found = kernel(pieces[at:at + STRINGS_AT_ONCE], landmarks)
+        cells = np.flatnonzero(found).astype(np.int32)
+        blocks.append((slice(at, at + len(found)), cells, found.ravel()[cells]))
+    features = np.zeros((len(landmarks) + 1,) * 2)
+    features[:-1, :-1], features[-1, -1] = to_features, 1
+    w = np.zeros(len(features))
     for _ in range(30):
-        active = y * (x @ w) < 1
-        weighted = x[active] * cost[active, None]
-        new = np.linalg.solve(weighted.T @ x[active] + ridge * np.eye(len(w)), weighted.T @ y[active])
+        square, target, toward = np.zeros_like(features), np.zeros(len(w)), features @ w
+        for rows, cells, values in blocks:
+            x = np.zeros((rows.stop - rows.start, len(landmarks)))
+            x.ravel()[cells] = values
+            x = np.c_[x, np.ones(len(x))]
+            active = y[rows] * (x @ toward) < 1
+            weighted = x[active] * cost[rows][active, None]
+            square += weighted.T @ x[active]
+            target += weighted.T @ y[rows][active]
+        new = np.linalg.solve(features.T @ square @ features + ridge * np.eye(len(w)), features.T @ target)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -307,10 +336,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     ids = cut(known if limit is None else first(known, limit))
     landmarks = landmarks_of(texts_of(ids, ids.count() <= SMALL))
-    sets: dict[int, list[set[str]]] = {1: [], 0: []}
-    for label, text in texts_of(first(ids, TRAINING_TEXTS), True).select("label", "text").toLocalIterator():
-        sets[label].append(words_of(text))
-    return train(sets[1], sets[0], landmarks)
+    learnt = texts_of(first(ids, TRAINING_TEXTS), True)
+    toxic, clean = ((words_of(r.text) for r in learnt.where(F.col("label") == label).select("text").toLocalIterator())
+                    for label in (1, 0))
+    return train(toxic, clean, landmarks)
 
 
 class _Scorer:
