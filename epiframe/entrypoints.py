@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import streaming
-from .plans import analytics, current, dashboard, forecast, quality, refresh, reports, surveillance
+from .plans import analytics, current, dashboard, forecast, nowcast, quality, refresh, reports, surveillance, waves
 from .plans.cleaning import clean_cases as _clean_cases
 from .plans.cleaning import clean_vaccinations as _clean_vaccinations
 from .plans.cleaning import rejected_case_rows as _rejected_case_rows
@@ -227,6 +227,10 @@ def vaccination_case_timeline(spark: SparkSession, d: str) -> DataFrame:
     return analytics.vaccination_case_timeline(_cases(spark, d), _vax(spark, d), _dim(spark, d))
 
 
+def vaccination_case_as_of(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.vaccination_case_as_of(_cases(spark, d), _vax(spark, d), _dim(spark, d))
+
+
 # -- current figures ---------------------------------------------------------
 
 def latest_country_state(spark: SparkSession, d: str) -> DataFrame:
@@ -351,6 +355,14 @@ def drill_down_summary(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.drill_down_summary(_cases(spark, d), _dim(spark, d))
 
 
+def epidemic_waves(spark: SparkSession, d: str) -> DataFrame:
+    return waves.epidemic_waves(drill_down_summary(spark, d))
+
+
+def nowcast_new_cases(spark: SparkSession, d: str) -> DataFrame:
+    return nowcast.nowcast_new_cases(_raw(spark, d)["case_reports"])
+
+
 def series_breaks(spark: SparkSession, d: str) -> DataFrame:
     return surveillance.series_breaks(_cases(spark, d))
 

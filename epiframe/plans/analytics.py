@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import (days_between, exact_mean, in_period, month_start, percent_change, round_half_up,
                          round_ratio, scaled_ratio)
-from ..operators import NATIONAL, join_dimension, latest_per_key, national_rows, running_total, top_ranks_per_group
+from ..operators import NATIONAL, as_of_join, join_dimension, latest_per_key, national_rows, running_total, top_ranks_per_group
 
 DEFAULT_PROVINCES = ("All", "Hubei", "New York", "Washington", "California", "New Jersey", "Texas",
                      "Florida", "Illinois", "Guangdong", "Beijing", "Shanghai")
@@ -253,11 +253,20 @@ def country_series(cases: DataFrame) -> DataFrame:
         _asc("country"), "report_date", _asc("continent"))
 
 
-def vaccination_case_timeline(cases: DataFrame, vax: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each vaccination row beside the same day's national case row, if any."""
-    v = join_dimension(vax, countries.select("country", "population_2020")).select(
+def _vaccinations_with_share(vax: DataFrame, countries: DataFrame) -> DataFrame:
+    return join_dimension(vax, countries.select("country", "population_2020")).select(
         F.col("vax_date").alias("report_date"), "country", "total_vaccinations", "people_fully_vaccinated",
         "daily_vaccinations",
         scaled_ratio("people_fully_vaccinated", "population_2020", 100, 2).alias("fully_vax_pct"))
+
+
+def vaccination_case_timeline(cases: DataFrame, vax: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each vaccination row beside the same day's national case row, if any."""
     c = national_rows(cases).select("report_date", "country", "new_cases", "new_deaths", "case_fatality_rate")
-    return v.join(c, ["report_date", "country"], "left").orderBy(_asc("country"), "report_date")
+    return _vaccinations_with_share(vax, countries).join(c, ["report_date", "country"], "left").orderBy(_asc("country"), "report_date")
+
+
+def vaccination_case_as_of(cases: DataFrame, vax: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each vaccination row beside the national case rows of the latest date up to its own."""
+    known = national_rows(cases).select("country", F.col("report_date").alias("case_date"), "new_cases", "new_deaths", "case_fatality_rate")
+    return as_of_join(_vaccinations_with_share(vax, countries), known, "country", "report_date", "case_date")
