@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import streaming
-from .plans import analytics, current, dashboard, forecast, nowcast, quality, refresh, reports, surveillance, waves
+from .plans import analytics, current, dashboard, forecast, names, nowcast, quality, refresh, reports, spread, surveillance, waves
 from .plans.cleaning import clean_cases as _clean_cases
 from .plans.cleaning import clean_vaccinations as _clean_vaccinations
 from .plans.cleaning import rejected_case_rows as _rejected_case_rows
@@ -351,6 +351,16 @@ def healthcare_mortality_correlation(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.healthcare_mortality_correlation(healthcare_outcomes(spark, d))
 
 
+def outcome_rank_correlations(spark: SparkSession, d: str) -> DataFrame:
+    return dashboard.outcome_rank_correlations(healthcare_scatter_known_coverage(spark, d))
+
+
+def fatality_spread(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    """The spread per period, from daily summaries stored in ``store``, over what it held before if it is named."""
+    daily = materialize(spread.daily_fatality(_cases(spark, d), _dim(spark, d)), f"{store or fresh_folder(spark, 'fatality')}/daily")
+    return spread.fatality_spread_by_period(daily)
+
+
 def drill_down_summary(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.drill_down_summary(_cases(spark, d), _dim(spark, d))
 
@@ -371,6 +381,10 @@ def unmatched_countries(spark: SparkSession, d: str) -> DataFrame:
     return surveillance.unmatched_countries(_cases(spark, d), _vax(spark, d), _dim(spark, d))
 
 
+def similar_place_names(spark: SparkSession, d: str) -> DataFrame:
+    return names.similar_place_names(_cases(spark, d), _vax(spark, d), _dim(spark, d))
+
+
 def case_forecast(spark: SparkSession, d: str) -> DataFrame:
     return forecast.case_forecast(_cases(spark, d))
 
@@ -453,3 +467,9 @@ def stream_country_snapshot(spark: SparkSession, d: str, store: str | None = Non
     return streaming.stored_country_snapshot(
         spark, _case_stream(spark, d, f"{store}/cases", "peaks_day"), _latest_vax_stream(spark, d, f"{store}/vaccinations"),
         _dim(spark, d))
+
+
+def stream_silence_alerts(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    store = store or fresh_folder(spark, "silence-stream")
+    streaming.run_to_end(streaming.silence.stream_silence(spark, stream_source(d, "case_reports"), store))
+    return streaming.silence.stored_silence_alerts(spark, store)

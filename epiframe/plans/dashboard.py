@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import in_period
@@ -77,6 +77,33 @@ def healthcare_mortality_correlation(outcomes: DataFrame) -> DataFrame:
     return outcome_correlation(outcomes, "healthcare_index", "deaths_per_million")
 
 
+FACTORS = ["healthcare_index", "gdp_per_capita_usd", "median_age", "population_density", "fully_vaccinated_pct"]
+OUTCOMES = ["deaths_per_million", "cases_per_million", "cfr"]
+
+
+def outcome_rank_correlations(scatter: DataFrame) -> DataFrame:
+    """Spearman's rank correlation of every country trait with every outcome; equal values share their mean rank.
+
+    Only countries where both are known count, and are ranked among themselves. Values are counted first,
+    so each rank comes from a window over distinct values.
+    """
+    pairs = scatter.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("factor"), F.lit(o).alias("outcome"), F.col(f).cast("double").alias("x"), F.col(o).cast("double").alias("y"))
+        for f in FACTORS for o in OUTCOMES]))).where("x is not null and y is not null and not isnan(x) and not isnan(y)")
+    key = ["factor", "outcome"]
+
+    def ranks(side: str) -> DataFrame:
+        up_to = F.sum("same").over(Window.partitionBy(*key).orderBy(side))
+        return pairs.groupBy(*key, side).agg(F.count("*").alias("same")).select(
+            *key, side, (up_to - (F.col("same") - 1) / 2).alias(f"rank_{side}"))
+
+    found = pairs.join(ranks("x"), [*key, "x"]).join(ranks("y"), [*key, "y"]).groupBy(*key).agg(
+        F.count("*").alias("n"), F.when((F.min("x") < F.max("x")) & (F.min("y") < F.max("y")), F.try_divide(
+            F.covar_pop("rank_x", "rank_y"), F.stddev_pop("rank_x") * F.stddev_pop("rank_y"))).alias("rank_correlation"))
+    every = scatter.sparkSession.createDataFrame([(f, o) for f in FACTORS for o in OUTCOMES], "factor string, outcome string")
+    return every.join(found, key, "left").select(*key, F.coalesce("n", F.lit(0).cast("long")).alias("n"), "rank_correlation")
+
+
 def drill_down_summary(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """New cases and deaths of every place from world to province, for all time and each year and month.
 

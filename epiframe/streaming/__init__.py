@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import reports
-from . import cases, vaccinations
+from . import cases, silence, vaccinations
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
