@@ -26,6 +26,7 @@ from .graph import components
 SHINGLE_WORDS = 5
 PERCENT = 80
 BAND = math.log(1.06)  # sizes are looked up in bands, each 6% wide
+BITS = 512  # of a set's outline, in which each shingle sets one
 FEW = 1_000_000  # ids that may be broadcast
 
 
@@ -37,25 +38,30 @@ def shingles(text: bytes, words: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, words: int, share: int) -> DataFrame:
-    """``(id, size, mark, hashes)``: one in ``share`` of each row's shingle hashes, chosen by value.
+    """``(id, size, mark, outline, hashes)``: one in ``share`` of each row's shingle hashes, chosen by value.
 
     ``mark`` tells different sets apart; sets without shingles have a null one.
+    ``outline`` has a bit for each shingle, which several may share.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limit = np.uint64((2 ** 64 - 1) // share)
         for batch in batches:
-            sizes, marks, hashes = [], [], []
+            sizes, marks, outlines, hashes = [], [], [], []
             for text in batch.column(1).cast(pa.binary()):
                 found = shingles(text.as_py() or b"", words)
                 sizes.append(len(found))
                 marks.append(xxhash.xxh3_128_hexdigest(found.tobytes()) if len(found) else None)
+                bits = np.zeros(BITS, np.uint8)
+                bits[found % np.uint64(BITS)] = 1
+                outlines.append(np.packbits(bits).view(np.int64))
                 hashes.append(found[found <= limit].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.string()), pa.array(hashes, pa.list_(pa.int64()))],
-                ["id", "size", "mark", "hashes"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.string()),
+                 pa.array(outlines, pa.list_(pa.int64())), pa.array(hashes, pa.list_(pa.int64()))],
+                ["id", "size", "mark", "outline", "hashes"])
 
     schema = docs.select("id", F.lit(0).cast("long").alias("size"), F.lit(None).cast("string").alias("mark"),
-                         F.array().cast("array<long>").alias("hashes")).schema
+                         *[F.array().cast("array<long>").alias(c) for c in ("outline", "hashes")]).schema
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
@@ -83,7 +89,7 @@ def _without_partner(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(mark, size, shared, prefix, cohort, typical)`` of sets that may have a partner.
+    """``(mark, size, outline, shared, prefix, cohort, typical)`` of sets that may have a partner.
 
     ``shared`` are the shingles that other sets have too, rare ones first, and
     ``prefix`` those of them in the set's prefix. Sets of one size and prefix are a
@@ -96,28 +102,44 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     # Shingles of this set alone come first in the order.
     left = _prefix("size", percent) - (F.col("size") - F.size("shared"))
     prefix = F.slice("shared", 1, F.greatest(left, F.lit(0)).cast("int"))["shingle"]
-    return (found.select("mark", "size", F.col("shared")["shingle"].alias("shared"), prefix.alias("prefix"),
+    return (found.join(sets.select("mark", "outline"), "mark").select("mark", "size", "outline", F.col("shared")["shingle"].alias("shared"), prefix.alias("prefix"),
                          (F.aggregate(F.col("shared")["n"], F.lit(0).cast("long"), lambda a, b: a + b) / F.col("size")).alias("typical")).where("size(prefix) > 0")
             .withColumn("cohort", F.concat_ws("-", "size", F.xxhash64("prefix"), F.xxhash64(F.reverse("prefix")))))
 
 
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, most)``: pairs whose outlines allow them to be alike, with the most shingles they can share. Sets themselves don't move for this."""
+    sets = sets.select("mark", F.struct("size", "outline").alias("set"))
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    # Each bit that only one outline has stands for a shingle that the other set lacks.
+    apart = sum((F.bit_count(F.col("set_a.outline")[i].bitwiseXOR(F.col("set_b.outline")[i])) for i in range(BITS // 64)), F.lit(0))
+    sizes = F.col("set_a.size") + F.col("set_b.size")
+    return both.select("a", "b", ((sizes - apart) / 2).alias("most"), sizes.alias("sizes")).where(
+        F.col("most") * (100 + percent) >= percent * F.col("sizes")).drop("sizes")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``(a, b)`` of marks whose whole sets are alike."""
     sets = sets.select("mark", "size", "shared")
-    both = (pairs.join(sets.toDF("a", "size_a", "shared_a"), "a").join(sets.toDF("b", "size_b", "shared_b"), "b"))
+    both = (pairs.select("a", "b").join(sets.toDF("a", "size_a", "shared_a"), "a").join(sets.toDF("b", "size_b", "shared_b"), "b"))
     common = F.size(F.array_intersect("shared_a", "shared_b"))
     return both.where(100 * common >= percent * (F.col("size_a") + F.col("size_b") - common)).select("a", "b")
 
 
+def _best(pairs: DataFrame) -> DataFrame:
+    """The likeliest partner of each first member."""
+    return pairs.groupBy("a").agg(F.max_by("b", F.struct("most", "b")).alias("b"))
+
+
 def _first_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links of each cohort's members to its most typical one, and of those to the most typical one of every prefix shingle."""
+    """Links of each cohort's members to its most typical one, and of that to the likeliest of those most typical for its prefix shingles."""
     most_typical = F.max_by("mark", F.struct("typical", "mark"))
     leaders = sets.groupBy("cohort").agg(most_typical.alias("leader"))
     within = sets.join(leaders, "cohort").select(F.col("mark").alias("a"), F.col("leader").alias("b"))
     entries = sets.join(leaders, F.col("mark") == F.col("leader")).select("mark", "typical", F.explode("prefix").alias("shingle"))
     between = entries.join(entries.groupBy("shingle").agg(most_typical.alias("pivot")), "shingle").select(
-        F.col("mark").alias("a"), F.col("pivot").alias("b"))
-    return _linked(within.unionByName(between).where("a <> b").distinct(), sets, percent)
+        F.col("mark").alias("a"), F.col("pivot").alias("b")).where("a <> b").distinct()
+    return _linked(within.where("a <> b").unionByName(_best(_likely(between, sets, percent))).distinct(), sets, percent)
 
 
 def _entries(cohorts: DataFrame, percent: int) -> DataFrame:
@@ -188,7 +210,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     members = _stored(_with_prefixes(whole, percent), folder, "members")
     links = _stored(_first_links(members, percent), folder, "first-links")
     parts = _stored(components(links, "a", "b").toDF("mark", "part"), folder, "parts")
-    more = _stored(_linked(_other_pairs(members, parts, percent), members, percent), folder, "more-links")
+    # Most parts join through their likeliest pairs, so few of the others need a look.
+    pairs = _stored(_likely(_other_pairs(members, parts, percent), members, percent), folder, "pairs")
+    links = _stored(links.unionByName(_linked(_best(pairs), members, percent)), folder, "likely-links")
+    parts = _stored(components(links, "a", "b").toDF("mark", "part"), folder, "larger-parts")
+    part_a, part_b = (F.coalesce(f"part_{side}", side) for side in "ab")
+    apart = pairs.join(parts.toDF("a", "part_a"), "a", "left").join(parts.toDF("b", "part_b"), "b", "left").where(part_a != part_b)
+    more = _stored(_linked(apart, members, percent), folder, "last-links")
     roots = components(links.unionByName(more), "a", "b").toDF("mark", "root")
     named = _stored(known.select("mark", "id").join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark")), folder, "named")
     smallest = named.groupBy("root").agg(F.min("id").alias("component"))
