@@ -7,26 +7,34 @@ of parts finds all such pairs by equality, and only those are measured.
 
 from __future__ import annotations
 
-import re
 import unicodedata
-from collections.abc import Iterator
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..operators import NATIONAL
 
 MOST_EDITS = 2
 
 
-@F.pandas_udf(StringType())
-def compared_form(names: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Lower-case names without accents, outer spaces or repeated white space."""
-    for batch in names:
-        plain = batch.map(lambda n: "".join(c for c in unicodedata.normalize("NFD", n.lower()) if not unicodedata.combining(c)))
-        yield plain.map(lambda n: re.sub(r"\s+", " ", n).strip())
+@cache
+def _accents() -> tuple[str, str]:
+    """Characters with accents, followed by the accents themselves, and the same characters without."""
+    plain, marks = {}, []
+    for char in map(chr, range(0x80, 0x30000)):
+        parts = unicodedata.normalize("NFD", char)
+        base = "".join(c for c in parts if not unicodedata.combining(c))
+        if not base:
+            marks.append(char)
+        elif parts != char and len(base) == 1:
+            plain[char] = base
+    return "".join([*plain, *marks]), "".join(plain.values())
+
+
+def compared_form(name: str) -> Column:
+    """A name in lower case, without accents, outer spaces or repeated white space."""
+    return F.trim(F.regexp_replace(F.translate(F.lower(name), *_accents()), r"(?U)\s+", " "))
 
 
 def _parts(form: Column) -> Column:

@@ -44,7 +44,7 @@ def nowcast_new_cases(cases_raw: DataFrame) -> DataFrame:
     An estimate uses only what was received by its day: the figure known so far, times the
     settled figures of all days that had settled by then over what was known of those after as many days.
     """
-    last = cases_raw.agg(F.max(utc_day("ingested_at")).alias("last_day"))
+    last_day = cases_raw.agg(F.max(utc_day("ingested_at"))).scalar()
     dates = cases_raw.where(is_iso_date("date")).select(to_iso_date("date").alias("report_date")).distinct()
     # One row per date from here on.
     days = dates.join(known_by_delay(cases_raw), "report_date", "left").withColumn("day", F.unix_date("report_date"))
@@ -58,7 +58,7 @@ def nowcast_new_cases(cases_raw: DataFrame) -> DataFrame:
         return F.struct(F.lit(n).alias("days_since"), known(n).alias("reported_cases"), (known(n) * factor).alias("nowcast_cases"))
 
     estimates = days.select("report_date", known(SETTLED).alias("settled"), F.array(*map(estimate, DAYS)).alias("estimates"))
-    settled = F.when(F.date_add("report_date", SETTLED) <= F.col("last_day"), F.col("settled"))
-    return (estimates.select("report_date", "settled", F.inline("estimates")).join(F.broadcast(last))
-            .where(F.date_add("report_date", F.col("days_since")) <= F.col("last_day"))
+    settled = F.when(F.date_add("report_date", SETTLED) <= last_day, F.col("settled"))
+    return (estimates.select("report_date", "settled", F.inline("estimates"))
+            .where(F.date_add("report_date", F.col("days_since")) <= last_day)
             .select("report_date", "days_since", "reported_cases", "nowcast_cases", settled.alias("settled_cases")))

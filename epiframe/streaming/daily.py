@@ -21,6 +21,7 @@ from ..plans.cleaning import clean_vaccinations, kept_raw_rows, regroup_cases, r
 from .store import read_table, replace_partitions, table_path
 
 DAY = "arrival_day"
+UNKNOWN_DAY = "unknown"  # of rows without an arrival time
 REPORT_DAY = "report_day"
 _LOG = "day string, stored_rows long, logged_at timestamp"
 
@@ -31,16 +32,16 @@ def _text(name: str) -> T.StructField:
 
 def _pending(spark: SparkSession, raw: DataFrame, store: str) -> tuple[dict[str, int], DataFrame]:
     """Row counts of the days to store, and these days' rows. The driver holds one number per calendar day."""
-    rows = raw.withColumn(DAY, utc_day("ingested_at").cast("string"))
+    rows = raw.withColumn(DAY, F.coalesce(utc_day("ingested_at").cast("string"), F.lit(UNKNOWN_DAY)))
     found = {r[0]: r[1] for r in rows.groupBy(DAY).count().collect()}
     log = read_table(spark, table_path(store, "_days"), T._parse_datatype_string(_LOG))
     stored = {r[0]: r[1] for r in log.groupBy("day").agg(F.max_by("stored_rows", "logged_at")).collect()}
     days = {day: n for day, n in sorted(found.items()) if stored.get(day) != n}
-    if days:
+    rows = rows.filter(F.col(DAY).isin(*days))
+    if days and UNKNOWN_DAY not in days:
         # The range of times lets the scan skip rows that arrived earlier; a day's margin covers any time zone.
         first, last = (dt.datetime.fromisoformat(d) for d in (min(days), max(days)))
-        rows = rows.filter((F.col("ingested_at") >= first - dt.timedelta(days=1))
-                           & (F.col("ingested_at") < last + dt.timedelta(days=2)) & F.col(DAY).isin(*days))
+        rows = rows.filter((F.col("ingested_at") >= first - dt.timedelta(days=1)) & (F.col("ingested_at") < last + dt.timedelta(days=2)))
     return days, rows
 
 

@@ -127,3 +127,16 @@ def test_vaccination_streams_resume_without_loss_or_repeats(spark, make_vax, tmp
     assert len(want) == 3 and _sorted(sv.stored_vaccination_coverage(spark, store, countries)) == want
     sv.merge_latest(spark, parts[1], store, 1)
     assert _sorted(sv.stored_vaccination_coverage(spark, store, countries)) == want
+
+
+def test_upserts_take_rows_without_an_arrival_time(spark, make_cases, tmp_path):
+    from pyspark.sql import functions as F
+
+    raw = make_cases([{"country": "A"}, {"country": "B"}, {"country": "C", "date": "2021-01-02"}])
+    raw = raw.withColumn("ingested_at", F.when(F.col("country") != "B", F.col("ingested_at")))
+    store = str(tmp_path / "store")
+    assert len(daily.upsert_case_batches(spark, raw, store)) == 2
+    assert daily.upsert_case_batches(spark, raw, store) == []
+    more = raw.unionByName(raw.where("country = 'B'").withColumn("country", F.lit("D")))
+    assert daily.upsert_case_batches(spark, more, store) == ["unknown"]
+    assert sorted(r.country for r in daily.stored_clean_cases(spark, store).collect()) == ["A", "B", "C", "D"]
