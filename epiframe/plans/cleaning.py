@@ -64,14 +64,14 @@ def derive_case_metrics(df: DataFrame) -> DataFrame:
     })
 
 
-def typed_case_rows(kept: DataFrame, on_error: str = "null") -> DataFrame:
-    """Step 2 on kept raw rows: typed columns, rows without a valid date dropped."""
+def typed_case_rows(kept: DataFrame, on_error: str = "null", keep: Sequence[str] = ()) -> DataFrame:
+    """Step 2 on kept raw rows: typed columns, rows without a valid date dropped. ``keep`` names columns to pass through."""
     return kept.filter(is_iso_date("date")).select(
         to_iso_date("date").alias("report_date"),
         normalize_text("country").alias("country"),
         normalize_text("continent").alias("continent"),
         normalize_text("province_state", default=NATIONAL).alias("province_state"),
-        *[to_count(c, on_error=on_error).alias(c) for c in schemas.COUNT_COLUMNS],
+        *[to_count(c, on_error=on_error).alias(c) for c in schemas.COUNT_COLUMNS], *keep,
     )
 
 
