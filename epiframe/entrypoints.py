@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import streaming
-from .plans import analytics, current, dashboard, forecast, names, nowcast, quality, refresh, reports, spread, surveillance, waves
+from .plans import analytics, current, dashboard, forecast, history, names, nowcast, quality, refresh, reports, spread, surveillance, waves
 from .plans.cleaning import clean_cases as _clean_cases
 from .plans.cleaning import clean_vaccinations as _clean_vaccinations
 from .plans.cleaning import rejected_case_rows as _rejected_case_rows
@@ -102,6 +102,10 @@ def clean_cases(spark: SparkSession, d: str) -> DataFrame:
     return refresh.store_clean_cases(_raw(spark, d)["case_reports"], fresh_folder(spark, "clean-cases"))
 
 
+def case_version_history(spark: SparkSession, d: str) -> DataFrame:
+    return history.case_version_history(_raw(spark, d)["case_reports"])
+
+
 def clean_cases_numeric_order(spark: SparkSession, d: str) -> DataFrame:
     return _clean_cases(_raw(spark, d)["case_reports"], numeric_order=True)
 
@@ -231,6 +235,10 @@ def vaccination_case_as_of(spark: SparkSession, d: str) -> DataFrame:
     return analytics.vaccination_case_as_of(_cases(spark, d), _vax(spark, d), _dim(spark, d))
 
 
+def fatality_by_vaccination_level(spark: SparkSession, d: str) -> DataFrame:
+    return dashboard.fatality_by_vaccination_level(_cases(spark, d), _vax(spark, d), _dim(spark, d))
+
+
 # -- current figures ---------------------------------------------------------
 
 def latest_country_state(spark: SparkSession, d: str) -> DataFrame:
@@ -393,6 +401,11 @@ def forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
     return forecast.forecast_backtest(_cases(spark, d))
 
 
+def trained_case_forecast(spark: SparkSession, d: str) -> DataFrame:
+    points = materialize(forecast.training_points(_cases(spark, d)), f"{fresh_folder(spark, 'forecast')}/points")
+    return forecast.trained_case_forecast(points)
+
+
 def publish_dashboard_extracts(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Publish the views from one stored clean table, over what ``out_dir`` held before if it is named."""
     out_dir = out_dir or fresh_folder(spark, "extracts")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import in_period
-from ..operators import correlation
+from ..functions import in_period, scaled_ratio
+from ..operators import as_of_join, correlation
 from .current import one_level
 
 
@@ -104,6 +104,27 @@ def outcome_rank_correlations(scatter: DataFrame) -> DataFrame:
     return every.join(found, key, "left").select(*key, F.coalesce("n", F.lit(0).cast("long")).alias("n"), "rank_correlation")
 
 
+def fatality_by_vaccination_level(cases: DataFrame, vaccinations: DataFrame, countries: DataFrame) -> DataFrame:
+    """New cases, deaths and their ratio per income group and share of people fully vaccinated by then, in steps of 10%.
+
+    A country moves up a band as its highest count so far grows and never falls back;
+    ``coverage_band`` is NULL before its first count. Rows are first reduced to one per country and date.
+    """
+    populated = countries.where("population_2020 > 0").select("country", "income_group", "population_2020")
+    sums = [F.sum(c).alias(c) for c in ("new_cases", "new_deaths")]
+    days = one_level(cases).groupBy("country", "report_date").agg(*sums)
+    counted = vaccinations.where("people_fully_vaccinated is not null").groupBy("country", "vax_date").agg(
+        F.max("people_fully_vaccinated").alias("highest"))
+    reached = counted.withColumn("highest", F.max("highest").over(Window.partitionBy("country").orderBy("vax_date")))
+    band = F.expr("cast(least(greatest(highest, 0), population_2020) * 10 div population_2020 * 10 as int)")
+    # least() would skip an unknown count.
+    known = F.when(F.col("highest").isNotNull(), band).alias("coverage_band")
+    by_country = (as_of_join(days, reached, "country", "report_date", "vax_date").join(populated, "country")
+                  .groupBy("country", "income_group", known).agg(*sums))
+    return by_country.groupBy("income_group", "coverage_band").agg(F.count("*").alias("countries"), *sums).withColumn(
+        "cfr_pct", scaled_ratio("new_deaths", "new_cases", 100, 3))
+
+
 def drill_down_summary(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """New cases and deaths of every place from world to province, for all time and each year and month.
 

@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 
 from epiframe.plans.cleaning import clean_cases
-from epiframe.plans.forecast import case_forecast, forecast_backtest
+from epiframe.plans.forecast import case_forecast, forecast_backtest, trained_case_forecast, training_points
 
 START = dt.date(2021, 3, 1)
 
@@ -90,3 +90,43 @@ def test_backtest_matches_forecasts_of_cut_series(make_cases):
         # The brute-force fit may round a projection that ends in one half the other way.
         assert abs(got[key].mean_abs_error - np.mean([m for m, _ in misses])) <= 0.2
         assert got[key].no_change_error == np.mean([m for _, m in misses])
+
+
+def test_trained_forecast_matches_brute_force_least_squares(make_cases):
+    """Made-up countries that grow steadily, with a wrong total now and then, which misleads a straight line."""
+    rng = np.random.default_rng(11)
+    series = {c: {i: int((1000 + (40 + 10 * k) * i) * rng.choice([1, 3], p=[0.93, 0.07])) for i in range(160) if rng.random() > 0.1}
+              for k, c in enumerate("ABC")} | {"D": {3: 42}}
+    rows = [{"country": c, "date": _day(i), "confirmed": str(v)} for c, s in series.items() for i, v in s.items()]
+    points = training_points(clean_cases(make_cases(rows))).cache()
+    got = {(r.country, r.horizon_days): r for r in trained_case_forecast(points, test_days=60).collect()}
+    assert len(got) == 12
+    split = max(max(s) for s in series.values()) - 60
+
+    def level(s, first, last):
+        return np.median([v for d, v in s.items() if first <= d <= last] or [np.nan])
+
+    def features(s, day):
+        growth = level(s, day - 28, day) - level(s, day - 55, day - 28)
+        return level(s, day - 13, day) - s[day], 0.0 if np.isnan(growth) else growth
+
+    for h in (7, 14, 28):
+        known = [(*features(s, d), s[d + h] - s[d]) for s in series.values() for d in s if d + h in s and d + h <= split]
+        *x, change = np.array(known).T
+        weights = np.linalg.lstsq(np.array(x).T, change, rcond=None)[0]
+        for c, s in series.items():
+            r, last = got[c, h], max(s)
+            expected = {d: max(0, s[d] + weights @ features(s, d)) for d in s}
+            assert r.last_date == START + dt.timedelta(days=last) and abs(r.forecast_confirmed - expected[last]) < 1e-3
+            misses = [abs(expected[d] - s[d + h]) for d in s if d > split and d + h in s]
+            assert r.tests == len(misses)
+            assert r.model_error is None if not misses else abs(r.model_error - np.mean(misses)) < 1e-3
+    assert sum(r.tests * r.model_error for r in got.values() if r.tests) < sum(r.tests * r.line_error for r in got.values() if r.tests)
+
+
+def test_trained_forecast_of_flat_series_and_of_none(make_cases):
+    """Series that determine no weights keep their level."""
+    flat = clean_cases(make_cases([{"country": "F", "date": _day(i), "confirmed": "70"} for i in range(300)]))
+    found = trained_case_forecast(training_points(flat)).collect()
+    assert [(r.forecast_confirmed, r.model_error, r.line_error) for r in found] == [(70.0, 0.0, 0.0)] * 3
+    assert trained_case_forecast(training_points(flat.where("false"))).count() == 0
