@@ -1,9 +1,9 @@
 """Document fingerprints that estimate how much of one text another contains.
 
-A sketch keeps every shingle hash, so short texts are judged as well as long ones,
-and the sketch of a union is the union of sketches. Where space matters more than
-short texts, it can keep only the hashes below a fixed fraction of the hash range.
-Everything is built from Spark's own functions.
+A sketch keeps the shingle hashes below a fixed fraction of the hash range, so the
+same shingles are kept in every text, however unequal their lengths, and the sketch of a union is
+the union of sketches. Estimates for texts of few words are rough; a fraction of 1
+keeps every hash and makes them exact. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1.0
-_RANGE = 2 ** 63
+KEPT_FRACTION = 0.5
+_BITS = 48  # of a hash: two texts of 100,000 shingles share one by chance in 1 of 28,000 cases
 
 
 def add_sketch(df: DataFrame, text_col: str, name: str, shingle_words: int = SHINGLE_WORDS,
@@ -31,8 +31,8 @@ def add_sketch(df: DataFrame, text_col: str, name: str, shingle_words: int = SHI
     last = F.greatest(F.size(words) - shingle_words, F.lit(0))
     df = df.withColumn(hashes, F.when(F.col(words).isNotNull(), F.transform(
         F.sequence(F.lit(0), last),
-        lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(F.col(words), i + k) for k in range(shingle_words)]), 1))))
-    limit = int(_RANGE * fraction) - 1
+        lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(F.col(words), i + k) for k in range(shingle_words)]), 64 - _BITS))))
+    limit = int(2 ** _BITS * fraction) - 1
     low = F.filter(hashes, lambda h: h <= limit)
     df = df.withColumn(name, F.coalesce(
         F.array_sort(F.array_distinct(F.when(F.array_min(hashes) <= limit, low)
@@ -60,5 +60,5 @@ def likeness(a: str, b: str) -> Column:
 
 
 def as_text(sketch: str) -> Column:
-    """A sketch as hexadecimal numbers between blanks."""
-    return F.array_join(F.transform(sketch, lambda h: F.lower(F.hex(h))), " ")
+    """A sketch as Base64 text, eight characters for each hash."""
+    return F.base64(F.unhex(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), _BITS // 4, "0")), "")))
