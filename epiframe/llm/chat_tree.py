@@ -12,6 +12,8 @@ import functools
 import os
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -99,12 +101,21 @@ class _Pack:
                 self.tokens += ids
                 self.learnt += [k == 1 and turn["role"] == LEARNT_ROLE] * len(ids)
             self.positions += range(position, position + len(self.tokens) - start)
-            above = [{k: self.segments[s][k] for k in ("start", "end")} for s in self.open]
+            above = self._up_to(parent)
             self.open.append(len(self.segments))
             self.segments.append({"start": start, "end": len(self.tokens), "parent": parent})
             self.attends.append(above)
         self.paths.append({"path": path, "last": self.open[-1]})
 
+    def _up_to(self, segment: int) -> list[dict]:
+        """Intervals of a segment and all turns before it; those that touch are one."""
+        if segment < 0:
+            return []
+        above, last = self.attends[segment], {k: self.segments[segment][k] for k in ("start", "end")}
+        if above and above[-1]["end"] == last["start"]:
+            return [*above[:-1], {"start": above[-1]["start"], "end": last["end"]}]
+        return [*above, last]
+
     def row(self) -> dict:
         return {k: v for k, v in vars(self).items() if k != "open"}
 
@@ -157,9 +168,9 @@ def unpack(packs: DataFrame, rank_file: str) -> DataFrame:
                     last = held["segments"][leaf["last"]]
                     seen = [*held["attends"][leaf["last"]], last]
                     ids = [t for s in seen for t in held["tokens"][s["start"]:s["end"]]]
-                    # Texts are decoded one by one, as escapes end with their text.
-                    said = [decode([t for t, m in zip(held["tokens"][s["start"]:s["end"]],
-                                                      held["learnt"][s["start"]:s["end"]]) if m]) for s in seen]
+                    mask = [m for s in seen for m in held["learnt"][s["start"]:s["end"]]]
+                    # Texts are decoded one by one, as escapes end with their text; the template stands between them.
+                    said = [decode([t for t, _ in run]) for learnt, run in groupby(zip(ids, mask), itemgetter(1)) if learnt]
                     out["path"].append(leaf["path"])
                     out["formatted"].append(decode(ids))
                     out["learnt"].append("".join(map(unescape, said)))
