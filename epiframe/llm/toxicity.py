@@ -16,7 +16,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from .common import cut, read_table
 
 TRAINING_TEXTS = 1000  # of each label, for the machine; landmarks come from all labelled texts
-LANDMARKS = 32  # character runs
-WORD_LANDMARKS = 128
 RUN = 5  # characters in a run
 LONGEST = 16  # characters in a word landmark
+KEPT_WORDS = 2  # of each toxic text, its most typical ones, keep their landmarks
 DECAY = 0.4  # per character of a match's span
 WIDTH = 24  # characters of a word scored at once; longer ones in overlapping pieces
 CACHED_WORDS = 800_000
@@ -178,10 +177,27 @@ def _pick(typical_runs: Iterable[str], typical_words: Iterable[str]) -> list[str
         if not {run[1:], run[:-1]} & parts:
             chosen.append(run)
             parts |= {run[1:], run[:-1]}
-            if len(chosen) == LANDMARKS:
-                break
     words = ("^" + w for w in typical_words if _may_be_landmark(w))
-    return chosen + list(islice((w for w in words if not any(m in w for m in chosen)), WORD_LANDMARKS))
+    return chosen + [w for w in words if not any(m in w for m in chosen)]
+
+
+def _landmarks_in(word: str, ranks: dict[str, int]) -> list[int]:
+    marked = "^" + word
+    starts = {marked[:n] for n in range(RUN + 1, min(len(marked), LONGEST) + 1)}
+    return sorted(ranks[s] for s in _runs({word}) | starts if s in ranks)
+
+
+def _strongest(words: set[str], ranks: dict[str, int]) -> list[int]:
+    """The ranked landmarks of the ``KEPT_WORDS`` words that have the first ones."""
+    return [rank for found in sorted(filter(None, (_landmarks_in(w, ranks) for w in words)))[:KEPT_WORDS] for rank in found]
+
+
+def _needed(landmarks: list[str], first: Iterable[int]) -> list[str]:
+    """Landmarks in the most typical words of some toxic text, whatever their number.
+
+    Copies of a toxic text make all its words look typical. The insults are more so, and stand before them.
+    """
+    return [landmarks[rank] for rank in sorted(set(first))]
 
 
 def choose_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
@@ -190,8 +206,10 @@ def choose_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
         return Counter(s for words in texts for s in words)
 
     sizes = len(toxic), len(clean)
-    return _pick(_typical(counts(map(_runs, toxic)), counts(map(_runs, clean)), *_bounds(*sizes, CHANCE, RUN_CLEAN_SHARE)),
-                 _typical(counts(toxic), counts(clean), *_bounds(*sizes, WORD_CHANCE, WORD_CLEAN_SHARE)))
+    found = _pick(_typical(counts(map(_runs, toxic)), counts(map(_runs, clean)), *_bounds(*sizes, CHANCE, RUN_CLEAN_SHARE)),
+                  _typical(counts(toxic), counts(clean), *_bounds(*sizes, WORD_CHANCE, WORD_CLEAN_SHARE)))
+    ranks = {m: rank for rank, m in enumerate(found)}
+    return _needed(found, (rank for words in toxic for rank in _strongest(words, ranks)))
 
 
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +247,16 @@ def landmarks_of(labelled: DataFrame) -> list[str]:
         rows = counts.where(fits).orderBy(20 * F.col("clean") - F.col("toxic"), "string").select("string")
         return (r.string for r in rows.toLocalIterator())
 
-    return _pick(typical("run", CHANCE, RUN_CLEAN_SHARE), typical("word", WORD_CHANCE, WORD_CLEAN_SHARE))
+    found = _pick(typical("run", CHANCE, RUN_CLEAN_SHARE), typical("word", WORD_CHANCE, WORD_CLEAN_SHARE))
+    ranks = {m: rank for rank, m in enumerate(found)}
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            met = {rank for text in batch.column(0) for rank in _strongest(words_of(text.as_py()), ranks)}
+            yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32())], ["rank"])
+
+    used = labelled.where("label = 1").select("text").mapInArrow(first, "rank int").distinct()
+    return _needed(found, (r["rank"] for r in used.toLocalIterator()))
 
 
 def train(toxic: Iterable[set[str]], clean: Iterable[set[str]], landmarks: list[str] | None = None) -> ToxicityModel:

@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions on small texts made up for these tests."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -94,11 +96,23 @@ def test_sketches_find_short_texts_in_long_ones(spark):
     words = [f"w{i * i % 997}x{i}" for i in range(600)]
     rows = [(" ".join(words[i:i + 5 + i % 12]), " ".join(words)) for i in range(0, 500, 10)]
     df = spark.createDataFrame(rows, "short string, long string")
-    df = sketches.add_sketch(sketches.add_sketch(df, "short", "a"), "long", "b")
+    df = sketches.add_sketch(sketches.add_sketch(df, "short", "a", fraction=1.0), "long", "b", fraction=1.0)
     found = df.select(sketches.contained("a", "b"), sketches.likeness("a", "b"), sketches.merge("a", "b") == df.b).distinct()
     assert [tuple(r) for r in found.collect()] == [(1.0, 1.0, True)]
 
 
+@pytest.mark.parametrize("words, error", [(14, 0.2), (40, 0.1), (200, 0.05), (2000, 0.015)])
+def test_kept_fraction_estimates_well_and_takes_less_room_than_the_text(spark, words, error):
+    """Half of each text is in the other one; the mean error falls with the length."""
+    rows = [tuple(" ".join(f"word{k}x{i}" for k in range(at, at + words)) for at in (0, words // 2)) for i in range(200)]
+    df = spark.createDataFrame(rows, "one string, other string")
+    df = sketches.add_sketch(sketches.add_sketch(df, "one", "a"), "other", "b")
+    share = (words - words // 2 - 4) / (words - 4)
+    found = df.select(sketches.contained("a", "b").alias("c"), sketches.as_text("a").alias("t"), "one").collect()
+    assert sum(abs(r.c - share) for r in found) / len(found) < error
+    assert sum(len(r.t) for r in found) < sum(len(r.one) for r in found)
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 def test_repeats_equal_brute_force(docs, none, crowd):
     size = 60
@@ -168,6 +182,36 @@ def test_mix_reaches_targets_with_whole_copies(spark, none):
     assert mixing.share_targets({"a": 10, "b": 100, None: 10}) == {"a": 30.0, "b": 60.0, None: 30.0}
 
 
+def test_string_kernel_equals_all_pairs_of_subsequences():
+    strings = ["", "^", "^abcab", "^a.b.c", "^bbbb", "^xabcdx", "ééabcé"]
+    landmarks = ["^abca", "^abcab", "abcdx", "bbbbb"]
+
+    def subsequences(s, size):
+        return [("".join(s[i] for i in at), at[-1] - at[0] + 1) for at in combinations(range(len(s)), size)]
+
+    found = toxicity.kernel(strings, landmarks)
+    for i, s in enumerate(strings):
+        for j, mark in enumerate(landmarks):
+            want = sum(toxicity.DECAY ** (m + n) for a, m in subsequences(s, len(mark) - 1)
+                       for b, n in subsequences(mark, len(mark) - 1) if a == b)
+            assert abs(found[i, j] - want) <= 1e-5 * max(want, 1e-3), (s, mark)
+
+
+def test_toxicity_has_landmarks_for_any_number_of_insults():
+    """Made-up insults, each in ten texts; copies of one text make its other words no landmarks."""
+    chance = random.Random(4)
+
+    def word():
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+
+    insults, usual = [word() for _ in range(500)], [word() for _ in range(300)]
+    toxic = [{insults[i % 500], *chance.sample(usual, 5)} for i in range(5000)]
+    toxic += [{insults[0], insults[1], *(f"zqvwx{c}" for c in "abcdefgh")}] * 8
+    landmarks = toxicity.choose_landmarks(toxic, [set(chance.sample(usual, 6)) for _ in range(15000)])
+    assert all(any(m in "^" + w for m in landmarks) for w in insults)
+    assert not [m for m in landmarks if "zqvwx" in m]
+
+
 def test_toxicity_finds_changed_insults(spark, none):
     import random
     chance = random.Random(1)
@@ -299,3 +343,13 @@ def test_conversations_read_back_from_their_packs(spark):
         for segment, above in zip(pack.segments, pack.attends):
             assert pack.positions[segment.start] == sum(a.end - a.start for a in above)
     assert chat_tree.packed_digests(rows.where("false")).count() == 0
+
+
+def test_long_conversations_attend_to_one_interval():
+    """Turns that follow each other in a pack are one interval; a branch leaves out the turns of the other."""
+    from epiframe.llm.chat_tree import _Pack
+    tree, turns = _Pack(), [{"role": "user", "text": str(i)} for i in range(10_000)]
+    tree.add(list(range(10_000)), turns, [], lambda text: [len(text)])
+    assert max(map(len, tree.attends)) == 1
+    tree.add([*range(5), -1, -2], [*turns[:5], *turns[:2]], list(range(10_000)), lambda text: [len(text)])
+    assert tree.attends[-2:] == [[{"start": 0, "end": 15}], [{"start": 0, "end": 15}, {"start": 30_000, "end": 30_003}]]
