@@ -70,7 +70,8 @@ def word_pieces(model_file: str) -> Encoder:
     pieces = [bytes([int(n[1:-1], 16)]) if model.is_byte(i) else n.replace(WORD_START, " ").encode() for i, n in enumerate(names)]
     if any(WORD_START in n.lstrip(WORD_START) for n in names):  # tokens may reach over several words
         return lambda texts: model.encode([t[1:] for t in texts], num_threads=1), pieces
-    return _by_words(re.compile(" +[^ ]*").findall, lambda words: model.encode([w[1:] for w in words], num_threads=1)), pieces
+    # A single space at the end stays with its word: alone it would be the space that the tokenizer adds itself.
+    return _by_words(re.compile(r" +[^ ]*(?: \Z)?").findall, lambda words: model.encode([w[1:] for w in words], num_threads=1)), pieces
 
 
 def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
