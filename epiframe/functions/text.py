@@ -50,3 +50,20 @@ def looks_numeric(c, strict: bool = False) -> Column:
     c = _col(c)
     pattern = r"^[0-9]+\z" if strict else r"^[0-9]"
     return c.rlike(pattern)
+
+
+def pack_texts(*cols) -> Column:
+    """Several texts as one, which sorts as the texts would one after the other, NULLs last.
+
+    A row takes much less room with one text than with many short ones.
+    """
+    # Characters 0 and 1 are written as two, so that 0 only ends a text.
+    plain = [F.replace(F.replace(_col(c), F.lit("\x01"), F.lit("\x01\x02")), F.lit("\x00"), F.lit("\x01\x01")) for c in cols]
+    return F.concat_ws("\x00", *[F.coalesce(F.concat(F.lit("+"), c), F.lit("-")) for c in plain])
+
+
+def unpack_texts(packed, n: int) -> list[Column]:
+    """The ``n`` texts of ``pack_texts``."""
+    fields = F.split(_col(packed), "\x00")
+    return [F.when(f != "-", F.replace(F.replace(F.substring(f, 2, 2 ** 31 - 1), F.lit("\x01\x01"), F.lit("\x00")),
+                                       F.lit("\x01\x02"), F.lit("\x01"))) for f in (fields[i] for i in range(n))]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import (clamped_remainder, integer_value, is_iso_date, is_junk_count, normalize_text,
-                         scaled_ratio, to_count, to_iso_date)
+                         pack_texts, scaled_ratio, to_count, to_iso_date, unpack_texts)
 from ..operators import NATIONAL, dedupe_keep_best
 
 RAW_KEY = ["date", "country", "province_state"]
@@ -38,15 +38,25 @@ _TIE_COLUMNS = ["deaths", "recovered", "active", "new_cases", "new_deaths", "pop
 
 def dedupe_order(numeric_order: bool = False) -> list[Column]:
     """Preference among rows sharing a raw key, best first."""
+    return _largest_confirmed(numeric_order) + [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS]
+
+
+def _largest_confirmed(numeric_order: bool) -> list[Column]:
     first = [F.col("confirmed").desc_nulls_last()]
-    if numeric_order:
-        first = [integer_value("confirmed").desc_nulls_last()] + first
-    return first + [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS]
+    return [integer_value("confirmed").desc_nulls_last()] + first if numeric_order else first
 
 
 def kept_raw_rows(cases_raw: DataFrame, numeric_order: bool = False) -> DataFrame:
-    """Step 1: the one raw row kept per raw key, all raw columns unchanged."""
-    return dedupe_keep_best(cases_raw.select(*schemas.CASE_RAW_COLUMNS), RAW_KEY, dedupe_order(numeric_order))
+    """Step 1: the one raw row kept per raw key, all raw columns unchanged. The feed may lack ``ingested_at``, the last tie-breaker.
+
+    The texts that only break ties are sorted and shuffled as one.
+    """
+    texts = [c for c in _TIE_COLUMNS if c != "ingested_at"]
+    arrival = [c for c in cases_raw.columns if c == "ingested_at"]
+    packed = cases_raw.select(*RAW_KEY, "confirmed", pack_texts(*texts).alias("others"), *arrival)
+    order = _largest_confirmed(numeric_order) + [F.col(c).asc_nulls_last() for c in ["others", *arrival]]
+    kept = dedupe_keep_best(packed, RAW_KEY, order).withColumns(dict(zip(texts, unpack_texts("others", len(texts)))))
+    return kept.select(*[c for c in schemas.CASE_RAW_COLUMNS if c in kept.columns])
 
 
 def derive_case_metrics(df: DataFrame) -> DataFrame:
@@ -90,7 +100,8 @@ def clean_cases(cases_raw: DataFrame, numeric_order: bool = False, on_error: str
     largest confirmed (non-integers rank below every number). ``on_error='raise'``
     fails on a junk count instead of keeping it as NULL.
     """
-    return regroup_cases(typed_case_rows(kept_raw_rows(cases_raw, numeric_order), on_error))
+    # Rows that only differ in their arrival are the same here.
+    return regroup_cases(typed_case_rows(kept_raw_rows(cases_raw.drop("ingested_at"), numeric_order), on_error))
 
 
 def rejection_reason():

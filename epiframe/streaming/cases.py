@@ -27,7 +27,7 @@ from .. import schemas
 from ..functions import is_iso_date
 from ..operators import running_total
 from ..plans import reports
-from ..plans.cleaning import derive_case_metrics, kept_raw_rows, regroup_cases, rejection_reason, typed_case_rows
+from ..plans.cleaning import clean_cases, derive_case_metrics, rejection_reason
 from ..plans.current import STATE_COLUMNS, country_days
 from . import store as st
 
@@ -97,7 +97,7 @@ def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batc
         st.replace_partitions(df.withColumn(PART, F.substring(F.col("report_date").cast("string"), 1, length)),
                               store, table, PART)
 
-    replace(regroup_cases(typed_case_rows(kept_raw_rows(received.where(F.col(PART).isin(touched))))), "clean")
+    replace(clean_cases(received.where(F.col(PART).isin(touched))), "clean")
     clean = _read(spark, store, "clean").where(F.col(PART).isin(touched)).drop(PART)
     for name in summaries:
         replace(SUMMARIES[name](clean), name)

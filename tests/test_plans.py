@@ -52,6 +52,14 @@ def test_dedupe_collapses_repeated_keys_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
 
 
+def test_dedupe_sorts_and_moves_few_columns(spark, tables):
+    from epiframe.plans.cleaning import clean_cases
+    from epiframe.sources import read_inputs
+    plan = _plan(clean_cases(read_inputs(spark, tables)["case_reports"]))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert limits and all("others" in line and "population" not in line and "ingested_at" not in line for line in limits)
+
+
 def test_grouped_jobs_aggregate_partially(spark, tables):
     for name in ["top_countries", "latest_country_state", "global_timeseries", "weekly_trend"]:
         plan = _plan(getattr(entrypoints, name)(spark, tables))
