@@ -390,7 +390,9 @@ def unmatched_countries(spark: SparkSession, d: str) -> DataFrame:
 
 
 def similar_place_names(spark: SparkSession, d: str) -> DataFrame:
-    return names.similar_place_names(_cases(spark, d), _vax(spark, d), _dim(spark, d))
+    places = _cases(spark, d).select("report_date", "country", "province_state")
+    places = materialize(places, f"{fresh_folder(spark, 'place-names')}/places")  # read several times
+    return names.similar_place_names(places, _vax(spark, d), _dim(spark, d))
 
 
 def case_forecast(spark: SparkSession, d: str) -> DataFrame:

@@ -92,17 +92,18 @@ def similar_place_names(cases: DataFrame, vaccinations: DataFrame, countries: Da
     none = F.lit(None).cast("string")
     reports = cases.select(F.lit("country").alias("level"), none.alias("country"), F.col("country").alias("name"), "report_date").unionByName(
         cases.where(F.col("province_state") != NATIONAL).where("country is not null").select(
-            F.lit("province").alias("level"), "country", F.col("province_state").alias("name"), "report_date")).distinct()
+            F.lit("province").alias("level"), "country", F.col("province_state").alias("name"), "report_date"))
     others = vaccinations.select("country").unionByName(countries.select("country"))
     names = reports.select("level", "country", "name").unionByName(
         others.select(F.lit("country").alias("level"), none.alias("country"), F.col("country").alias("name")))
     pairs = close_names(names.where("name is not null and name <> ''").distinct())
     key = ["level", "country", "name_a", "name_b"]
-    # A pair's dates are those that both of its names have; a name has at most one row per date here.
+    # A pair's dates are those that both of its names have. Only reports of paired names are grouped.
     dates = pairs.select(*key, F.explode(F.array("name_a", "name_b")).alias("name")).join(
         reports.withColumnsRenamed({"level": "at_level", "country": "at_country", "name": "at_name"}),
         (F.col("name") == F.col("at_name")) & (F.col("level") == F.col("at_level")) & F.col("country").eqNullSafe(F.col("at_country")))
-    shared = dates.groupBy(*key, "report_date").count().where("count = 2").groupBy(*key).agg(F.count("*").alias("shared_dates"))
+    both = dates.groupBy(*key, "report_date").agg(F.max(F.col("name") == F.col("name_a")).alias("a"), F.max(F.col("name") == F.col("name_b")).alias("b"))
+    shared = both.where("a and b").groupBy(*key).agg(F.count("*").alias("shared_dates"))
     joined = pairs.alias("p").join(shared.alias("s"), (F.col("p.level") == F.col("s.level")) & F.col("p.country").eqNullSafe(F.col("s.country"))
                                    & (F.col("p.name_a") == F.col("s.name_a")) & (F.col("p.name_b") == F.col("s.name_b")), "left")
     return joined.select("p.*", F.coalesce("s.shared_dates", F.lit(0).cast("long")).alias("shared_dates"))

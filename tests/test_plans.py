@@ -60,6 +60,10 @@ def test_dedupe_sorts_and_moves_few_columns(spark, tables):
     assert limits and all("others" in line and "population" not in line and "ingested_at" not in line for line in limits)
 
 
+def test_similar_names_clean_the_cases_once(spark, tables):
+    assert "WindowGroupLimit" not in _plan(entrypoints.similar_place_names(spark, tables))
+
+
 def test_grouped_jobs_aggregate_partially(spark, tables):
     for name in ["top_countries", "latest_country_state", "global_timeseries", "weekly_trend"]:
         plan = _plan(getattr(entrypoints, name)(spark, tables))
