@@ -13,7 +13,7 @@ _MICROS_PER_DAY = 86_400_000_000
 def to_iso_date(c) -> Column:
     """The date when the text is exactly a real ``yyyy-MM-dd`` date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_SHAPE), c.try_cast("date"))
 
 
 def is_iso_date(c) -> Column:

@@ -4,6 +4,7 @@ Rates are rounded half away from zero on the exact rational value. They are
 computed with scale-0 decimals: the quotient is taken as
 ``(2|n|m + |d|) - ((2|n|m + |d|) mod 2|d|)`` divided by ``2|d|``, which is an
 exact integer, so no intermediate rounding can move a value across a half.
+Operands small enough take the same steps in 64-bit integers, which is much faster.
 """
 
 from __future__ import annotations
@@ -53,6 +54,15 @@ def _scale_literal(digits: int) -> Column:
     return F.lit(Decimal(1).scaleb(-digits)).cast(f"decimal({digits + 1},{digits})")
 
 
+def _small_quotient(num: Column, den: Column, multiplier: int) -> Column:
+    """``num * multiplier / den`` rounded half away from zero, as bigint; NULL if a step could leave 64 bits."""
+    n, d = num.try_cast("long"), den.try_cast("long")
+    most = 10 ** 18 // multiplier
+    quotient = F.call_function("div", F.abs(n) * F.lit(2 * multiplier).cast("long") + F.abs(d), F.abs(d) * 2)
+    return F.when(n.between(-most, most) & d.between(-most, most) & (d != 0),
+                  F.when((n < 0) != (d < 0), -quotient).otherwise(quotient))
+
+
 def round_ratio(num, den, digits: int, scale: int = 1) -> Column:
     """``num * scale / den`` rounded half away from zero to ``digits`` places.
 
@@ -60,16 +70,22 @@ def round_ratio(num, den, digits: int, scale: int = 1) -> Column:
     either is NULL; the caller decides what a zero denominator means.
     Returns ``decimal(28, digits)``.
     """
-    n = _col(num).cast(_WIDE)
-    d = _col(den).cast(_WIDE)
-    m = F.lit(scale * 10 ** digits).cast(_WIDE)
-    two = F.lit(2).cast(_WIDE)
-    top = F.abs(n) * m * two + F.abs(d)
-    bottom = F.abs(d) * two
-    quotient = ((top - top % bottom) / bottom).cast(_WIDE)
-    signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
-    value = signed * _scale_literal(digits) if digits > 0 else signed
-    return F.when(d != 0, value.cast(f"decimal(28,{digits})"))
+    num, den = _col(num), _col(den)
+
+    def wide_quotient(pair: Column) -> Column:
+        n, d = pair["n"], pair["d"]
+        bottom = F.abs(d) * F.lit(2).cast(_WIDE)
+        top = F.abs(n) * F.lit(2 * scale * 10 ** digits).cast(_WIDE) + F.abs(d)
+        quotient = ((top - top % bottom) / bottom).cast(_WIDE)
+        return F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
+
+    # Few numbers are wide. As a function over an array, their steps stay out of the generated code, which
+    # the JVM would otherwise find too long to compile.
+    wide = F.transform(F.array(F.struct(num.cast(_WIDE).alias("n"), den.cast(_WIDE).alias("d"))), wide_quotient)[0]
+    small = _small_quotient(num, den, scale * 10 ** digits).cast(_WIDE)
+    value = F.coalesce(small, wide)
+    value = value * _scale_literal(digits) if digits > 0 else value
+    return F.when((den != 0) & num.isNotNull(), value.cast(f"decimal(28,{digits})"))
 
 
 def scaled_ratio(num, den, scale: int, digits: int, on_zero=None) -> Column:

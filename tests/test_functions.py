@@ -5,8 +5,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from epiframe.functions import (clamped_remainder, is_blank, looks_numeric, normalize_text, parse_integer,
-                                percent_change, round_ratio, scaled_ratio, to_count, to_iso_date, utc_day)
+from epiframe.functions import (clamped_remainder, is_blank, looks_numeric, normalize_text, pack_texts, parse_integer,
+                                percent_change, round_ratio, scaled_ratio, to_count, to_iso_date, unpack_texts, utc_day)
 
 
 def one(spark, col, rows, schema):
@@ -18,6 +18,23 @@ def test_round_ratio_is_exact_half_away_from_zero(spark):
     got = one(spark, round_ratio("n", "d", 2, 100), rows, "n long, d long")
     assert got == [Decimal("1.01"), Decimal("12.50"), Decimal("-12.50"), Decimal("-12.50"), Decimal("0.00"),
                    Decimal("66.67"), None, None, Decimal("50.00")]
+
+
+def test_round_ratio_is_the_same_for_small_and_wide_numbers(spark):
+    values = [0, 1, -1, 3, 8, 49_995, 10 ** 10, 10 ** 10 + 1, -10 ** 12, 2 ** 63 - 1, -2 ** 63]
+    pairs = [(n, d) for n in values for d in values if abs(n * 10 ** 8) < 10 ** 28 * max(abs(d), 1)]
+    for col in (round_ratio("n", "d", 2, 10 ** 6), round_ratio(F.col("n").cast("decimal(38,0)"), "d", 2, 10 ** 6)):
+        for (n, d), got in zip(pairs, one(spark, col, pairs, "n long, d long")):
+            nearest = d and (2 * abs(n) * 10 ** 8 + abs(d)) // (2 * abs(d)) * (1 if (n < 0) == (d < 0) else -1)
+            assert got == (Decimal(nearest).scaleb(-2) if d else None), (n, d)
+
+
+def test_packed_texts_sort_and_come_back_as_they_were(spark):
+    # Made up for the test, with the characters that packing itself uses.
+    values = [None, "", "+", "-", "9", "10", "\x00", "\x00\x01", "\x01", "\x01\x00", "\x01\x01", "\x01\x02", "\x02", "é", "\U0010ffff"]
+    df = spark.createDataFrame([(a, b) for a in values for b in values], "a string, b string").select("a", "b", pack_texts("a", "b").alias("p"))
+    plain = [tuple(r) for r in df.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()).select("a", "b").collect()]
+    assert [tuple(r) for r in df.orderBy("p").select(*unpack_texts("p", 2)).collect()] == plain
     assert one(spark, round_ratio("n", "d", 0, 100), [(1, 8), (-1, 8), (3, 8)], "n long, d long") == \
         [Decimal("13"), Decimal("-13"), Decimal("38")]
 
