@@ -13,10 +13,10 @@ Case cleaning, in order:
    population;
 4. derive fatality and recovery rates, per-million rates and active cases.
 
-Step 1 shuffles on the raw key with a map-side group limit, so repeated copies
-of a key collapse before the exchange; step 3 is a partial aggregate on the
-clean key. The date check touches only a raw-key column, so Catalyst pushes it
-below the dedupe window and rejected dates are never shuffled.
+Rows are shuffled once, by the typed date and place: all rows of a raw key and all
+rows of a clean key share them, so steps 1 and 3 find their rows together. The date
+check touches only a raw-key column, so Catalyst pushes it below the dedupe window
+and rejected dates are never shuffled.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from ..functions import (clamped_remainder, integer_value, is_iso_date, is_junk_
 from ..operators import NATIONAL, dedupe_keep_best
 
 RAW_KEY = ["date", "country", "province_state"]
+PLACE_AND_DATE = ("report_date", "country", "province_state")
 _TIE_COLUMNS = ["deaths", "recovered", "active", "new_cases", "new_deaths", "population", "continent",
                 "ingested_at"]
 
@@ -46,16 +47,24 @@ def _largest_confirmed(numeric_order: bool) -> list[Column]:
     return [integer_value("confirmed").desc_nulls_last()] + first if numeric_order else first
 
 
-def kept_raw_rows(cases_raw: DataFrame, numeric_order: bool = False) -> DataFrame:
+def typed_key() -> dict[str, Column]:
+    """``PLACE_AND_DATE``: the typed columns that depend on the raw key alone."""
+    return {"report_date": to_iso_date("date"), "country": normalize_text("country"),
+            "province_state": normalize_text("province_state", default=NATIONAL)}
+
+
+def kept_raw_rows(cases_raw: DataFrame, numeric_order: bool = False, together: Sequence[str] = PLACE_AND_DATE) -> DataFrame:
     """Step 1: the one raw row kept per raw key, all raw columns unchanged. The feed may lack ``ingested_at``, the last tie-breaker.
 
-    The texts that only break ties are sorted and shuffled as one.
+    The texts that only break ties are sorted and shuffled as one. Rows that share the
+    typed columns ``together`` stay in one partition, for the steps that follow.
     """
     texts = [c for c in _TIE_COLUMNS if c != "ingested_at"]
     arrival = [c for c in cases_raw.columns if c == "ingested_at"]
     packed = cases_raw.select(*RAW_KEY, "confirmed", pack_texts(*texts).alias("others"), *arrival)
     order = _largest_confirmed(numeric_order) + [F.col(c).asc_nulls_last() for c in ["others", *arrival]]
-    kept = dedupe_keep_best(packed, RAW_KEY, order).withColumns(dict(zip(texts, unpack_texts("others", len(texts)))))
+    shared = [typed_key()[c] for c in together]
+    kept = dedupe_keep_best(packed.repartition(*shared), [*RAW_KEY, *shared], order).withColumns(dict(zip(texts, unpack_texts("others", len(texts)))))
     return kept.select(*[c for c in schemas.CASE_RAW_COLUMNS if c in kept.columns])
 
 
@@ -76,11 +85,9 @@ def derive_case_metrics(df: DataFrame) -> DataFrame:
 
 def typed_case_rows(kept: DataFrame, on_error: str = "null", keep: Sequence[str] = ()) -> DataFrame:
     """Step 2 on kept raw rows: typed columns, rows without a valid date dropped. ``keep`` names columns to pass through."""
+    key = typed_key() | {"continent": normalize_text("continent")}
     return kept.filter(is_iso_date("date")).select(
-        to_iso_date("date").alias("report_date"),
-        normalize_text("country").alias("country"),
-        normalize_text("continent").alias("continent"),
-        normalize_text("province_state", default=NATIONAL).alias("province_state"),
+        *[key[c].alias(c) for c in schemas.CLEAN_CASE_KEY],
         *[to_count(c, on_error=on_error).alias(c) for c in schemas.COUNT_COLUMNS], *keep,
     )
 
@@ -93,15 +100,17 @@ def regroup_cases(typed: DataFrame) -> DataFrame:
     return derive_case_metrics(grouped).select(*schemas.CLEAN_CASE_COLUMNS)
 
 
-def clean_cases(cases_raw: DataFrame, numeric_order: bool = False, on_error: str = "null") -> DataFrame:
+def clean_cases(cases_raw: DataFrame, numeric_order: bool = False, on_error: str = "null",
+                together: Sequence[str] = PLACE_AND_DATE) -> DataFrame:
     """The clean case table from the raw case feed.
 
     ``numeric_order=True`` keeps, per raw key, the row with the numerically
     largest confirmed (non-integers rank below every number). ``on_error='raise'``
-    fails on a junk count instead of keeping it as NULL.
+    fails on a junk count instead of keeping it as NULL. Result rows that share the
+    columns ``together`` lie in one partition; ``['report_date']`` suits tables stored by date.
     """
     # Rows that only differ in their arrival are the same here.
-    return regroup_cases(typed_case_rows(kept_raw_rows(cases_raw.drop("ingested_at"), numeric_order), on_error))
+    return regroup_cases(typed_case_rows(kept_raw_rows(cases_raw.drop("ingested_at"), numeric_order, together), on_error))
 
 
 def rejection_reason():

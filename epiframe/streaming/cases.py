@@ -93,11 +93,11 @@ def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batc
     if not touched:
         return []
 
-    def replace(df: DataFrame, table: str) -> None:
+    def replace(df: DataFrame, table: str, gathered: bool = False) -> None:
         st.replace_partitions(df.withColumn(PART, F.substring(F.col("report_date").cast("string"), 1, length)),
-                              store, table, PART)
+                              store, table, PART, gathered=gathered)
 
-    replace(clean_cases(received.where(F.col(PART).isin(touched))), "clean")
+    replace(clean_cases(received.where(F.col(PART).isin(touched)), together=["report_date"]), "clean", gathered=True)
     clean = _read(spark, store, "clean").where(F.col(PART).isin(touched)).drop(PART)
     for name in summaries:
         replace(SUMMARIES[name](clean), name)

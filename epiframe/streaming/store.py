@@ -7,11 +7,15 @@ running the same batch again, so the stores need no log and no second copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ..functions import pack_texts, unpack_texts
+
 
 def table_path(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
@@ -27,12 +31,27 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         raise
 
 
-def replace_partitions(df: DataFrame, store: str, table: str, *partition_by: str) -> None:
-    """Write ``df`` over the partitions it has rows for."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replace_partitions(df: DataFrame, store: str, table: str, *partition_by: str, gathered: bool = False) -> None:
+    """Write ``df`` over the partitions it has rows for.
+
+    Rows are first brought together by partition, or each task would write a small file to
+    many of them. ``gathered`` says that they already are.
+    """
+    rows = df if gathered else _gather(df, partition_by)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(table_path(store, table)))
 
 
+def _gather(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of ``df``, shuffled by partition with their texts as one."""
+    texts = [f.name for f in df.schema if f.dataType == T.StringType() and f.name not in partition_by]
+    if not texts:
+        return df.hint("rebalance", *partition_by)
+    others = [c for c in df.columns if c not in texts]
+    moved = df.select(*others, pack_texts(*texts).alias("_texts")).hint("rebalance", *partition_by)
+    return moved.withColumns(dict(zip(texts, unpack_texts("_texts", len(texts))))).select(*df.columns)
+
+
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
     """Stream of the Parquet files that arrive in ``source``."""
     reader = spark.readStream.schema(schema)

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from epiframe.plans.cleaning import clean_cases, clean_vaccinations, rejected_case_rows, rejected_vaccination_rows
 from epiframe.plans.quality import duplicate_keys
 
@@ -85,3 +87,23 @@ def test_clean_is_independent_of_partitioning(spark, sf001):
     a = sorted(map(tuple, clean_cases(raw.repartition(1)).collect()), key=str)
     b = sorted(map(tuple, clean_cases(raw.repartition(13)).collect()), key=str)
     assert a == b
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_cleaning_shuffles_the_feed_once(spark, make_cases):
+    """All spellings of a place meet in one partition, so regrouping moves no rows again."""
+    raw = make_cases([{"country": "X", "confirmed": "5"}, {"country": " X", "confirmed": "7"}, {"country": "X", "confirmed": "4"},
+                      {"country": "X", "province_state": "", "confirmed": "1"}, {"country": "X", "date": "2021-01-02"}])
+    clean = clean_cases(raw)
+    assert _shuffles(clean) == 1
+    assert max(r.confirmed for r in clean.collect()) == 13
+
+
+def test_clean_rows_of_a_date_lie_together_if_asked(spark, make_cases):
+    raw = make_cases([{"country": f"C{i}", "date": f"2021-01-0{i % 5 + 1}"} for i in range(40)])
+    clean = clean_cases(raw, together=["report_date"])
+    assert _shuffles(clean) == 1
+    assert clean.select("report_date", F.spark_partition_id()).distinct().count() == 5

@@ -11,7 +11,7 @@ from epiframe.plans.analytics import vaccination_coverage
 from epiframe.plans.cleaning import clean_cases, clean_vaccinations
 from epiframe.plans.current import latest_country_state
 from epiframe.streaming import cases as sc
-from epiframe.streaming import daily, run_to_end
+from epiframe.streaming import daily, run_to_end, store
 from epiframe.streaming import vaccinations as sv
 
 
@@ -140,3 +140,12 @@ def test_upserts_take_rows_without_an_arrival_time(spark, make_cases, tmp_path):
     more = raw.unionByName(raw.where("country = 'B'").withColumn("country", F.lit("D")))
     assert daily.upsert_case_batches(spark, more, store) == ["unknown"]
     assert sorted(r.country for r in daily.stored_clean_cases(spark, store).collect()) == ["A", "B", "C", "D"]
+
+
+def test_texts_survive_being_stored_by_partition(spark, tmp_path):
+    """Made-up texts: NULL, empty, spaces and control characters come back as they were."""
+    texts = [None, "", " ", "-", "+", "a\x00b", "\x01", "\x01\x02"]
+    rows = [(str(i % 2), i, a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    df = spark.createDataFrame(rows, "part string, n int, a string, b string")
+    store.replace_partitions(df, str(tmp_path), "texts", "part")
+    assert _sorted(store.read_table(spark, f"{tmp_path}/texts", df.schema).select(*df.columns)) == sorted(rows, key=repr)
