@@ -66,8 +66,9 @@ def upsert_case_batches(spark: SparkSession, cases_raw: DataFrame, store: str) -
     replace_partitions(fresh, store, "received", DAY)
     dates = fresh.filter(is_iso_date("date")).select("date").distinct()  # bounded by the calendar
     touched = _received(spark, store).join(F.broadcast(dates), "date", "left_semi").drop(DAY)
-    clean = clean_cases(touched)
-    replace_partitions(clean.withColumn(REPORT_DAY, F.col("report_date").cast("string")), store, "clean", REPORT_DAY)
+    clean = clean_cases(touched, together=["report_date"])
+    replace_partitions(clean.withColumn(REPORT_DAY, F.col("report_date").cast("string")), store, "clean", REPORT_DAY,
+                       gathered=True)
     _log_days(spark, store, days)
     return list(days)
 
