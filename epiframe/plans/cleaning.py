@@ -33,8 +33,8 @@ from ..operators import NATIONAL, dedupe_keep_best
 
 RAW_KEY = ["date", "country", "province_state"]
 PLACE_AND_DATE = ("report_date", "country", "province_state")
-_TIE_COLUMNS = ["deaths", "recovered", "active", "new_cases", "new_deaths", "population", "continent",
-                "ingested_at"]
+_TIE_TEXTS = ["deaths", "recovered", "active", "new_cases", "new_deaths", "population", "continent"]
+_TIE_COLUMNS = [*_TIE_TEXTS, "ingested_at"]
 
 
 def dedupe_order(numeric_order: bool = False) -> list[Column]:
@@ -59,15 +59,28 @@ def kept_raw_rows(cases_raw: DataFrame, numeric_order: bool = False, together: S
     The texts that only break ties are sorted and shuffled as one. Rows that share the
     typed columns ``together`` stay in one partition, for the steps that follow.
     """
-    texts = [c for c in _TIE_COLUMNS if c != "ingested_at"]
     arrival = [c for c in cases_raw.columns if c == "ingested_at"]
-    packed = cases_raw.select(*RAW_KEY, "confirmed", pack_texts(*texts).alias("others"), *arrival)
-    order = _largest_confirmed(numeric_order) + [F.col(c).asc_nulls_last() for c in ["others", *arrival]]
     shared = [typed_key()[c] for c in together]
-    kept = dedupe_keep_best(packed.repartition(*shared), [*RAW_KEY, *shared], order).withColumns(dict(zip(texts, unpack_texts("others", len(texts)))))
+    kept = unpack_ties(dedupe_keep_best(pack_ties(cases_raw, *arrival).repartition(*shared), [*RAW_KEY, *shared],
+                                        packed_order(*arrival, numeric_order=numeric_order)))
     return kept.select(*[c for c in schemas.CASE_RAW_COLUMNS if c in kept.columns])
 
 
+def pack_ties(cases_raw: DataFrame, *keep: str) -> DataFrame:
+    """Raw rows with the texts that only break ties as one, ``others``, and the columns ``keep``."""
+    return cases_raw.select(*RAW_KEY, "confirmed", pack_texts(*_TIE_TEXTS).alias("others"), *keep)
+
+
+def packed_order(*arrival: str, numeric_order: bool = False) -> list[Column]:
+    """``dedupe_order`` for rows of ``pack_ties``."""
+    return _largest_confirmed(numeric_order) + [F.col(c).asc_nulls_last() for c in ["others", *arrival]]
+
+
+def unpack_ties(packed: DataFrame) -> DataFrame:
+    """The texts of ``pack_ties`` as columns again."""
+    return packed.withColumns(dict(zip(_TIE_TEXTS, unpack_texts("others", len(_TIE_TEXTS)))))
+
+
 def derive_case_metrics(df: DataFrame) -> DataFrame:
     """Append fatality, recovery and per-million rates and the active estimate.
 

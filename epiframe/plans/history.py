@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import is_iso_date, utc_day
 from ..operators import dedupe_keep_best
-from .cleaning import RAW_KEY, dedupe_order, typed_case_rows
+from .cleaning import RAW_KEY, pack_ties, packed_order, typed_case_rows, typed_key, unpack_ties
 
 _COUNTS = [c for c in schemas.COUNT_COLUMNS if c != "population"]
 _ALWAYS = dt.date(1970, 1, 1)  # arrival of rows that lack one
@@ -26,14 +26,19 @@ _ALWAYS = dt.date(1970, 1, 1)  # arrival of rows that lack one
 def kept_periods(cases_raw: DataFrame) -> DataFrame:
     """Typed raw rows that cleaning would have kept on some day, from ``since`` up to the day before ``until`` (NULL: still).
 
-    Of each day's arrivals for a raw key only the best is compared with those of other days.
+    Of each day's arrivals for a raw key only the best is compared with those of other days. Rows are shuffled
+    by typed date and place, so that all spellings of a place stay together for the steps that follow.
     """
-    arrived = cases_raw.select(*schemas.CASE_RAW_COLUMNS, F.coalesce(utc_day("ingested_at"), F.lit(_ALWAYS)).alias("since"))
-    best = dedupe_keep_best(arrived.where(is_iso_date("date")), [*RAW_KEY, "since"], dedupe_order())
-    place = Window.partitionBy(*RAW_KEY)
-    ranked = best.withColumn("rank", F.row_number().over(place.orderBy(*dedupe_order())))
+    shared = list(typed_key().values())
+    order = packed_order("ingested_at")
+    dated = cases_raw.where(is_iso_date("date")).withColumn("since", F.coalesce(utc_day("ingested_at"), F.lit(_ALWAYS)))
+    arrived = pack_ties(dated, "ingested_at", "since").repartition(*shared)
+    best = dedupe_keep_best(arrived, [*RAW_KEY, *shared, "since"], order)
+    place = Window.partitionBy(*RAW_KEY, *shared)
+    ranked = best.withColumn("rank", F.row_number().over(place.orderBy(*order))).drop("ingested_at")
     leading = ranked.withColumn("leader", F.min("rank").over(place.orderBy("since"))).where("rank = leader")
-    return typed_case_rows(leading.withColumn("until", F.lead("since").over(place.orderBy("since"))), keep=["since", "until"])
+    periods = leading.withColumn("until", F.lead("since").over(place.orderBy("since")))
+    return typed_case_rows(unpack_ties(periods), keep=["since", "until"])
 
 
 def case_version_history(cases_raw: DataFrame) -> DataFrame:

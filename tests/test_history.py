@@ -64,3 +64,8 @@ def test_no_reports_and_no_arrival_time(make_cases, reports):
     assert case_version_history(reports.where("false")).count() == 0
     undated = make_cases([{}]).withColumn("ingested_at", F.lit(None).cast("timestamp"))
     assert [r.valid_to for r in case_version_history(undated).collect()] == [None]
+
+
+def test_history_shuffles_the_feed_once(spark, make_cases):
+    plan = case_version_history(make_cases([{"country": "X"}, {"country": " X"}]))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 1
