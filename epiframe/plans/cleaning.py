@@ -13,10 +13,12 @@ Case cleaning, in order:
    population;
 4. derive fatality and recovery rates, per-million rates and active cases.
 
-Rows are shuffled once, by the typed date and place: all rows of a raw key and all
-rows of a clean key share them, so steps 1 and 3 find their rows together. The date
-check touches only a raw-key column, so Catalyst pushes it below the dedupe window
-and rejected dates are never shuffled.
+Step 1 shuffles on the raw key with a map-side group limit, so repeated copies
+of a key collapse before the exchange; step 3 is a partial aggregate on the
+clean key. Tables stored by date are cleaned with one shuffle instead, by typed
+columns that all rows of a raw key and of a clean key share. The date check touches
+only a raw-key column, so Catalyst pushes it below the dedupe window and rejected
+dates are never shuffled.
 """
 
 from __future__ import annotations
@@ -53,15 +55,16 @@ def typed_key() -> dict[str, Column]:
             "province_state": normalize_text("province_state", default=NATIONAL)}
 
 
-def kept_raw_rows(cases_raw: DataFrame, numeric_order: bool = False, together: Sequence[str] = PLACE_AND_DATE) -> DataFrame:
+def kept_raw_rows(cases_raw: DataFrame, numeric_order: bool = False, together: Sequence[str] = ()) -> DataFrame:
     """Step 1: the one raw row kept per raw key, all raw columns unchanged. The feed may lack ``ingested_at``, the last tie-breaker.
 
-    The texts that only break ties are sorted and shuffled as one. Rows that share the
-    typed columns ``together`` stay in one partition, for the steps that follow.
+    The texts that only break ties are sorted and shuffled as one. With ``together``, some of
+    ``PLACE_AND_DATE``, rows that share these typed columns stay in one partition for the steps that follow.
     """
     arrival = [c for c in cases_raw.columns if c == "ingested_at"]
     shared = [typed_key()[c] for c in together]
-    kept = unpack_ties(dedupe_keep_best(pack_ties(cases_raw, *arrival).repartition(*shared), [*RAW_KEY, *shared],
+    packed = pack_ties(cases_raw, *arrival)
+    kept = unpack_ties(dedupe_keep_best(packed.repartition(*shared) if shared else packed, [*RAW_KEY, *shared],
                                         packed_order(*arrival, numeric_order=numeric_order)))
     return kept.select(*[c for c in schemas.CASE_RAW_COLUMNS if c in kept.columns])
 
@@ -114,7 +117,7 @@ def regroup_cases(typed: DataFrame) -> DataFrame:
 
 
 def clean_cases(cases_raw: DataFrame, numeric_order: bool = False, on_error: str = "null",
-                together: Sequence[str] = PLACE_AND_DATE) -> DataFrame:
+                together: Sequence[str] = ()) -> DataFrame:
     """The clean case table from the raw case feed.
 
     ``numeric_order=True`` keeps, per raw key, the row with the numerically

@@ -4,7 +4,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from epiframe.plans.cleaning import clean_cases, clean_vaccinations, rejected_case_rows, rejected_vaccination_rows
+from epiframe.plans.cleaning import (PLACE_AND_DATE, clean_cases, clean_vaccinations, rejected_case_rows,
+                                     rejected_vaccination_rows)
 from epiframe.plans.quality import duplicate_keys
 
 
@@ -97,7 +98,7 @@ def test_cleaning_shuffles_the_feed_once(spark, make_cases):
     """All spellings of a place meet in one partition, so regrouping moves no rows again."""
     raw = make_cases([{"country": "X", "confirmed": "5"}, {"country": " X", "confirmed": "7"}, {"country": "X", "confirmed": "4"},
                       {"country": "X", "province_state": "", "confirmed": "1"}, {"country": "X", "date": "2021-01-02"}])
-    clean = clean_cases(raw)
+    clean = clean_cases(raw, together=PLACE_AND_DATE)
     assert _shuffles(clean) == 1
     assert max(r.confirmed for r in clean.collect()) == 13
 
