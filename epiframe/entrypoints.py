@@ -236,7 +236,8 @@ def vaccination_case_as_of(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fatality_by_vaccination_level(spark: SparkSession, d: str) -> DataFrame:
-    return dashboard.fatality_by_vaccination_level(_cases(spark, d), _vax(spark, d), _dim(spark, d))
+    days = materialize(dashboard.daily_levels(_cases(spark, d)), f"{fresh_folder(spark, 'fatality-levels')}/days")  # read several times
+    return dashboard.fatality_by_vaccination_level(days, _vax(spark, d), _dim(spark, d))
 
 
 # -- current figures ---------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import in_period, scaled_ratio
-from ..operators import as_of_join, correlation
+from ..operators import NATIONAL, as_of_join, correlation
 from .current import one_level
 
 
@@ -104,6 +104,18 @@ def outcome_rank_correlations(scatter: DataFrame) -> DataFrame:
     return every.join(found, key, "left").select(*key, F.coalesce("n", F.lit(0).cast("long")).alias("n"), "rank_correlation")
 
 
+_NEW = ("new_cases", "new_deaths")
+
+
+def daily_levels(cases: DataFrame) -> DataFrame:
+    """New cases and deaths per country and date, national rows apart from the sum of the provinces, whose name is NULL.
+
+    ``fatality_by_vaccination_level`` gives the same for these few rows as for the clean cases.
+    """
+    level = F.when(F.col("province_state").isin(NATIONAL, ""), NATIONAL).alias("province_state")
+    return cases.groupBy("country", level, "report_date").agg(*[F.sum(c).alias(c) for c in _NEW])
+
+
 def fatality_by_vaccination_level(cases: DataFrame, vaccinations: DataFrame, countries: DataFrame) -> DataFrame:
     """New cases, deaths and their ratio per income group and share of people fully vaccinated by then, in steps of 10%.
 
@@ -111,7 +123,7 @@ def fatality_by_vaccination_level(cases: DataFrame, vaccinations: DataFrame, cou
     ``coverage_band`` is NULL before its first count. Rows are first reduced to one per country and date.
     """
     populated = countries.where("population_2020 > 0").select("country", "income_group", "population_2020")
-    sums = [F.sum(c).alias(c) for c in ("new_cases", "new_deaths")]
+    sums = [F.sum(c).alias(c) for c in _NEW]
     days = one_level(cases).groupBy("country", "report_date").agg(*sums)
     counted = vaccinations.where("people_fully_vaccinated is not null").groupBy("country", "vax_date").agg(
         F.max("people_fully_vaccinated").alias("highest"))
@@ -133,7 +145,7 @@ def drill_down_summary(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """
     places = countries.select("country", "continent", "region")
     month = F.trunc("report_date", "month").alias("month")
-    sums = [F.sum(c).alias(c) for c in ("new_cases", "new_deaths")]
+    sums = [F.sum(c).alias(c) for c in _NEW]
     plain = cases.select("country", "province_state", "report_date", "new_cases", "new_deaths")
 
     def monthly(rows: DataFrame, *keys: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from epiframe import schemas
 from epiframe.plans import dashboard, forecast, quality, refresh, reports, surveillance
-from epiframe.plans.cleaning import clean_cases, rejected_case_rows
+from epiframe.plans.cleaning import clean_cases, clean_vaccinations, rejected_case_rows
 from epiframe.sources.sinks import export_csv, materialize
 from epiframe.sources.tables import KeyViolation, check_unique_key, read_staging_csv
 
@@ -35,7 +35,6 @@ def test_integers_beyond_64_bits_are_numbers(make_cases):
 
 def test_coverage_is_zero_without_a_report_and_unknown_with_junk(make_cases, make_vax, make_countries):
     from epiframe.plans.analytics import vaccination_coverage
-    from epiframe.plans.cleaning import clean_vaccinations
     countries = make_countries([(c, "Asia", "High", 100, 50.0) for c in "ABC"])
     vax = clean_vaccinations(make_vax([{"country": "A", "people_fully_vaccinated": "n/a"},
                                        {"country": "B", "people_fully_vaccinated": "40"}]))
@@ -100,7 +99,6 @@ def test_series_breaks(make_cases):
 
 
 def test_unmatched_countries_name_the_likely_one(make_cases, make_vax, make_countries):
-    from epiframe.plans.cleaning import clean_vaccinations
     found = surveillance.unmatched_countries(
         clean_cases(make_cases([{"country": "NEW  land", "new_cases": "4"}, {"country": "New Land"}])),
         clean_vaccinations(make_vax([{"country": "Nowhere"}])), make_countries([("New Land", "Asia", "High", 1, 1.0)]))
@@ -117,3 +115,17 @@ def test_drill_down_levels_add_up(make_cases, make_countries):
     assert got["continent", "Asia", None, None, "year", dt.date(2021, 1, 1)] == 5
     assert got["country", "Unknown", "B", None, "month", dt.date(2021, 2, 1)] == 2
     assert got["province", "Asia", "A", "P", "all", None] == 3 and len(found) == len(got)
+
+
+def test_reduced_rows_give_the_same_levels(make_cases, make_vax, make_countries):
+    cases = clean_cases(make_cases([
+        {"country": c, "province_state": p, "date": d, "new_cases": n, "new_deaths": "1", "continent": k}
+        for c, p, d, n, k in [
+            ("A", None, "2021-01-01", "5", "Asia"), ("A", " ", "2021-01-01", "7", "Asia"), ("A", "P", "2021-01-01", "90", "Asia"),
+            ("A", "P", "2021-02-01", "90", "Asia"), ("A", "All", "2021-02-03", "junk", "Asia"), ("A", "All", "2021-02-03", "8", "Europe"),
+            ("B", "P", "2021-01-01", "3", "Asia"), ("B", "Q", "2021-01-20", "4", "Asia"), ("B", "Q", "2021-01-21", "junk", "Asia"),
+            (None, "P", "2021-01-01", "6", "Asia"), ("C", None, "2021-01-01", "9", None)]]))
+    vax = clean_vaccinations(make_vax([{"country": c, "date": "2021-01-10", "people_fully_vaccinated": "40"} for c in "AB"]))
+    countries = make_countries([("A", "Asia", "High", 100, 1.0), ("B", "Asia", "Low", 100, 1.0)])
+    levels = _rows(dashboard.fatality_by_vaccination_level(cases, vax, countries))
+    assert len(levels) == 4 and _rows(dashboard.fatality_by_vaccination_level(dashboard.daily_levels(cases), vax, countries)) == levels

@@ -64,6 +64,11 @@ def test_similar_names_clean_the_cases_once(spark, tables):
     assert "WindowGroupLimit" not in _plan(entrypoints.similar_place_names(spark, tables))
 
 
+@pytest.mark.parametrize("name", ["fatality_by_vaccination_level"])
+def test_jobs_on_both_levels_clean_the_cases_once(spark, tables, name):
+    assert "WindowGroupLimit" not in _plan(getattr(entrypoints, name)(spark, tables))
+
+
 def test_grouped_jobs_aggregate_partially(spark, tables):
     for name in ["top_countries", "latest_country_state", "global_timeseries", "weekly_trend"]:
         plan = _plan(getattr(entrypoints, name)(spark, tables))
