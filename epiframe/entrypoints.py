@@ -371,7 +371,8 @@ def fatality_spread(spark: SparkSession, d: str, store: str | None = None) -> Da
 
 
 def drill_down_summary(spark: SparkSession, d: str) -> DataFrame:
-    return dashboard.drill_down_summary(_cases(spark, d), _dim(spark, d))
+    months = materialize(dashboard.monthly_places(_cases(spark, d)), f"{fresh_folder(spark, 'drill-down')}/months")  # read several times
+    return dashboard.drill_down_summary(months, _dim(spark, d))
 
 
 def epidemic_waves(spark: SparkSession, d: str) -> DataFrame:

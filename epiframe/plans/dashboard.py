@@ -116,6 +116,15 @@ def daily_levels(cases: DataFrame) -> DataFrame:
     return cases.groupBy("country", level, "report_date").agg(*[F.sum(c).alias(c) for c in _NEW])
 
 
+def monthly_places(cases: DataFrame) -> DataFrame:
+    """New cases and deaths per place and month, dated its first day.
+
+    ``drill_down_summary`` gives the same for these few rows as for the clean cases.
+    """
+    month = F.trunc("report_date", "month").alias("report_date")
+    return cases.groupBy("country", "province_state", month).agg(*[F.sum(c).alias(c) for c in _NEW])
+
+
 def fatality_by_vaccination_level(cases: DataFrame, vaccinations: DataFrame, countries: DataFrame) -> DataFrame:
     """New cases, deaths and their ratio per income group and share of people fully vaccinated by then, in steps of 10%.
 

@@ -129,3 +129,5 @@ def test_reduced_rows_give_the_same_levels(make_cases, make_vax, make_countries)
     countries = make_countries([("A", "Asia", "High", 100, 1.0), ("B", "Asia", "Low", 100, 1.0)])
     levels = _rows(dashboard.fatality_by_vaccination_level(cases, vax, countries))
     assert len(levels) == 4 and _rows(dashboard.fatality_by_vaccination_level(dashboard.daily_levels(cases), vax, countries)) == levels
+    summary = _rows(dashboard.drill_down_summary(cases, countries))
+    assert summary and _rows(dashboard.drill_down_summary(dashboard.monthly_places(cases), countries)) == summary
