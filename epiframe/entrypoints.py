@@ -42,6 +42,15 @@ def _cases(spark, d, *periods):
     return _clean_cases(_reported(_raw(spark, d)["case_reports"], periods))
 
 
+def _stored_cases(spark, d, *columns):
+    """These columns of the clean cases, stored for jobs that read them several times."""
+    return materialize(_cases(spark, d).select(*columns), f"{fresh_folder(spark, 'cases')}/clean_cases")
+
+
+def _series_cases(spark, d):
+    return _stored_cases(spark, d, "country", "province_state", "report_date", "confirmed")
+
+
 def _vax(spark, d, *periods):
     return _clean_vaccinations(_reported(_raw(spark, d)["vaccination_reports"], periods))
 
@@ -212,7 +221,8 @@ def healthcare_outcomes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def weekly_trend(spark: SparkSession, d: str) -> DataFrame:
-    return surveillance.weekly_trend(_cases(spark, d))
+    return surveillance.weekly_trend(_stored_cases(
+        spark, d, "country", "province_state", "report_date", "continent", "new_cases", "new_deaths"))
 
 
 def reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
@@ -398,15 +408,15 @@ def similar_place_names(spark: SparkSession, d: str) -> DataFrame:
 
 
 def case_forecast(spark: SparkSession, d: str) -> DataFrame:
-    return forecast.case_forecast(_cases(spark, d))
+    return forecast.case_forecast(_series_cases(spark, d))
 
 
 def forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
-    return forecast.forecast_backtest(_cases(spark, d))
+    return forecast.forecast_backtest(_series_cases(spark, d))
 
 
 def trained_case_forecast(spark: SparkSession, d: str) -> DataFrame:
-    points = materialize(forecast.training_points(_cases(spark, d)), f"{fresh_folder(spark, 'forecast')}/points")
+    points = materialize(forecast.training_points(_series_cases(spark, d)), f"{fresh_folder(spark, 'forecast')}/points")
     return forecast.trained_case_forecast(points)
 
 

@@ -64,7 +64,8 @@ def test_similar_names_clean_the_cases_once(spark, tables):
     assert "WindowGroupLimit" not in _plan(entrypoints.similar_place_names(spark, tables))
 
 
-@pytest.mark.parametrize("name", ["fatality_by_vaccination_level", "drill_down_summary", "epidemic_waves"])
+@pytest.mark.parametrize("name", ["fatality_by_vaccination_level", "drill_down_summary", "epidemic_waves", "weekly_trend", "case_forecast",
+                                  "forecast_backtest", "trained_case_forecast"])
 def test_jobs_on_both_levels_clean_the_cases_once(spark, tables, name):
     assert "WindowGroupLimit" not in _plan(getattr(entrypoints, name)(spark, tables))
 
