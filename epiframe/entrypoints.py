@@ -64,7 +64,10 @@ def _coverage(spark, d):
 
 
 def _state(spark, d):
-    return current.latest_country_state(_cases(spark, d))
+    raw = _raw(spark, d)["case_reports"]
+    # Stored, so that Spark knows how few they are when it plans the join.
+    dates = materialize(current.latest_report_dates(raw), f"{fresh_folder(spark, 'current')}/latest_dates")
+    return current.latest_country_state(_clean_cases(current.rows_of_dates(raw, dates)))
 
 
 # -- loading, audits and cleaning --------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import round_half_up, round_ratio
 from ..operators import NATIONAL, join_dimension
-from .cleaning import derive_case_metrics
+from .cleaning import derive_case_metrics, typed_key
 
 _SUMS = ["confirmed", "deaths", "recovered", "new_cases", "new_deaths"]
 STATE_COLUMNS = ["country", "report_date", "continent", "confirmed", "deaths", "recovered", "new_cases",
@@ -57,6 +57,25 @@ def one_level(cases: DataFrame) -> DataFrame:
     return named.join(levels, "country").filter(~F.coalesce("_has_national", F.lit(False)) | national).drop("_has_national")
 
 
+def latest_report_dates(cases_raw: DataFrame) -> DataFrame:
+    """The last valid report date of every country in the raw feed."""
+    key = typed_key()
+    return (cases_raw.select(key["country"].alias("country"), key["report_date"].alias("report_date"))
+            .filter("country is not null and report_date is not null")
+            .groupBy("country").agg(F.max("report_date").alias("report_date")))
+
+
+def rows_of_dates(cases_raw: DataFrame, dates: DataFrame) -> DataFrame:
+    """The raw rows of these countries and report dates, in all spellings.
+
+    Cleaning only merges rows of one country and date, so it gives these rows the
+    same result whether or not the others are there.
+    """
+    key = typed_key()
+    wanted = dates.select(F.col("country").alias("_country"), F.col("report_date").alias("_date"))
+    return cases_raw.join(wanted, (key["country"] == F.col("_country")) & (key["report_date"] == F.col("_date")), "left_semi")
+
+
 def latest_country_state(cases: DataFrame) -> DataFrame:
     """One current row per country with recomputed rates."""
     days = country_days(cases)

@@ -31,6 +31,17 @@ def test_top_countries_peak_basis(make_cases):
     assert current.top_countries_latest(current.latest_country_state(clean_cases(raw))).first().total_confirmed == 30
 
 
+def test_rows_of_the_latest_dates_give_the_same_state(make_cases):
+    raw = make_cases([{"country": c, "date": d, "province_state": p, "confirmed": n} for c, d, p, n in [
+        ("A", "2021-01-01", None, "9"), (" A", "2021-01-02", None, "5"), ("A ", "2021-01-02", None, "6"), ("A", "2021-01-02", None, "7"),
+        ("A", "2021-01-02", None, "70"), ("A", "2021-02-30", None, "8"), ("A", "20210301", None, "8"), ("B", "2021-01-01", "P", "1"),
+        ("B", "2021-01-01", "Q", "junk"), ("C", "never", None, "1"), (None, "2021-05-01", None, "1"), ("", "2021-01-03", None, "2")]])
+    few = current.rows_of_dates(raw, current.latest_report_dates(raw))
+    assert few.count() == 7
+    rows = [sorted(map(str, current.latest_country_state(clean_cases(r)).collect())) for r in (raw, few)]
+    assert len(rows[0]) == 3 and rows[0] == rows[1]
+
+
 def test_continent_total_is_largest_row(make_cases):
     raw = make_cases([{"country": "A", "confirmed": "10"}, {"country": "B", "confirmed": "20"}])
     r = analytics.continent_summary(clean_cases(raw)).first()

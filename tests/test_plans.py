@@ -81,3 +81,8 @@ def test_date_ranges_reach_the_scans(spark, tables, name):
     plan = _plan(getattr(entrypoints, name)(spark, tables))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "case_reports" in line]
     assert scans and all("GreaterThanOrEqual(date,20" in line for line in scans)
+
+
+def test_current_figures_clean_only_rows_of_the_latest_dates(spark, tables):
+    plan = _plan(entrypoints.latest_country_state(spark, tables))
+    assert "LeftSemi" in plan.split("WindowGroupLimit")[-1] and "SortMergeJoin" not in plan
