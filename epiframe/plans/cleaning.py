@@ -55,17 +55,20 @@ def typed_key() -> dict[str, Column]:
             "province_state": normalize_text("province_state", default=NATIONAL)}
 
 
-def kept_raw_rows(cases_raw: DataFrame, numeric_order: bool = False, together: Sequence[str] = ()) -> DataFrame:
+def kept_raw_rows(cases_raw: DataFrame, numeric_order: bool = False, together: Sequence[str] = (),
+                  partitions: int | None = None) -> DataFrame:
     """Step 1: the one raw row kept per raw key, all raw columns unchanged. The feed may lack ``ingested_at``, the last tie-breaker.
 
     The texts that only break ties are sorted and shuffled as one. With ``together``, some of
-    ``PLACE_AND_DATE``, rows that share these typed columns stay in one partition for the steps that follow.
+    ``PLACE_AND_DATE``, rows that share these typed columns stay in one partition for the steps that follow;
+    there are ``partitions`` of them, or as many as Spark chooses.
     """
     arrival = [c for c in cases_raw.columns if c == "ingested_at"]
     shared = [typed_key()[c] for c in together]
     packed = pack_ties(cases_raw, *arrival)
-    kept = unpack_ties(dedupe_keep_best(packed.repartition(*shared) if shared else packed, [*RAW_KEY, *shared],
-                                        packed_order(*arrival, numeric_order=numeric_order)))
+    if shared:
+        packed = packed.repartition(*([partitions] if partitions else []), *shared)
+    kept = unpack_ties(dedupe_keep_best(packed, [*RAW_KEY, *shared], packed_order(*arrival, numeric_order=numeric_order)))
     return kept.select(*[c for c in schemas.CASE_RAW_COLUMNS if c in kept.columns])
 
 
@@ -117,16 +120,17 @@ def regroup_cases(typed: DataFrame) -> DataFrame:
 
 
 def clean_cases(cases_raw: DataFrame, numeric_order: bool = False, on_error: str = "null",
-                together: Sequence[str] = ()) -> DataFrame:
+                together: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """The clean case table from the raw case feed.
 
     ``numeric_order=True`` keeps, per raw key, the row with the numerically
     largest confirmed (non-integers rank below every number). ``on_error='raise'``
     fails on a junk count instead of keeping it as NULL. Result rows that share the
-    columns ``together`` lie in one partition; ``['report_date']`` suits tables stored by date.
+    columns ``together`` lie in one of ``partitions``; ``['report_date']`` suits tables stored by date.
     """
     # Rows that only differ in their arrival are the same here.
-    return regroup_cases(typed_case_rows(kept_raw_rows(cases_raw.drop("ingested_at"), numeric_order, together), on_error))
+    kept = kept_raw_rows(cases_raw.drop("ingested_at"), numeric_order, together, partitions)
+    return regroup_cases(typed_case_rows(kept, on_error))
 
 
 def rejection_reason():

@@ -97,7 +97,8 @@ def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batc
         st.replace_partitions(df.withColumn(PART, F.substring(F.col("report_date").cast("string"), 1, length)),
                               store, table, PART, gathered=gathered)
 
-    replace(clean_cases(received.where(F.col(PART).isin(touched)), together=["report_date"]), "clean", gathered=True)
+    raw = received.where(F.col(PART).isin(touched))
+    replace(clean_cases(raw, together=["report_date"], partitions=st.partitions_for(raw)), "clean", gathered=True)
     clean = _read(spark, store, "clean").where(F.col(PART).isin(touched)).drop(PART)
     for name in summaries:
         replace(SUMMARIES[name](clean), name)

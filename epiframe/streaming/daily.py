@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions import is_iso_date, utc_day
 from ..plans.cleaning import clean_cases, clean_vaccinations, rejection_reason
-from .store import read_table, replace_partitions, table_path
+from .store import partitions_for, read_table, replace_partitions, table_path
 
 DAY = "arrival_day"
 UNKNOWN_DAY = "unknown"  # of rows without an arrival time
@@ -66,7 +66,7 @@ def upsert_case_batches(spark: SparkSession, cases_raw: DataFrame, store: str) -
     replace_partitions(fresh, store, "received", DAY)
     dates = fresh.filter(is_iso_date("date")).select("date").distinct()  # bounded by the calendar
     touched = _received(spark, store).join(F.broadcast(dates), "date", "left_semi").drop(DAY)
-    clean = clean_cases(touched, together=["report_date"])
+    clean = clean_cases(touched, together=["report_date"], partitions=partitions_for(touched))
     replace_partitions(clean.withColumn(REPORT_DAY, F.col("report_date").cast("string")), store, "clean", REPORT_DAY,
                        gathered=True)
     _log_days(spark, store, days)

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions import pack_texts, unpack_texts
 
+ROWS_PER_TASK = 250_000  # of which cleaning sorts and groups some 300 MB at once
+
 
 def table_path(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
@@ -31,6 +33,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         raise
 
 
+def partitions_for(rows: DataFrame) -> int | None:
+    """Into how many partitions to shuffle ``rows``, so that a task's memory doesn't grow with them.
+
+    None for few rows, which Spark spreads over the cores by itself.
+    """
+    n = -(-rows.count() // ROWS_PER_TASK)
+    return n if n > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
 def replace_partitions(df: DataFrame, store: str, table: str, *partition_by: str, gathered: bool = False) -> None:
     """Write ``df`` over the partitions it has rows for.
 

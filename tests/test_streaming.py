@@ -149,3 +149,14 @@ def test_texts_survive_being_stored_by_partition(spark, tmp_path):
     df = spark.createDataFrame(rows, "part string, n int, a string, b string")
     store.replace_partitions(df, str(tmp_path), "texts", "part")
     assert _sorted(store.read_table(spark, f"{tmp_path}/texts", df.schema).select(*df.columns)) == sorted(rows, key=repr)
+
+
+def test_large_batches_are_cleaned_in_small_tasks(spark, make_cases, tmp_path, monkeypatch):
+    """Each task writes a file of its own, with whole report dates."""
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 2)
+    raw = make_cases([{"country": c, "date": f"2021-01-{d:02}"} for d in range(1, 31) for c in "AB"])
+    sc.merge_case_batch(spark, raw, str(tmp_path), "0")
+    stored = sc.stored_clean_cases(spark, str(tmp_path))
+    files = stored.select("report_date", F.input_file_name().alias("file")).distinct().collect()
+    assert len(files) == 30 and len({r.file for r in files}) > 8
+    assert _sorted(stored) == _sorted(clean_cases(raw))
