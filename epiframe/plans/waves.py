@@ -14,7 +14,9 @@ PLACE = ["place_level", "continent", "region", "country", "province_state"]
 
 _INDEXES = "sequence(0, size(cases) - 1)"
 # A drop to half lies before the last month as high or higher, and before the next higher one, where there are such months.
+# Most months are ruled out by their neighbours, before the longer search.
 _PEAKS = f"""filter({_INDEXES}, i -> cases[i] > 0
+    and coalesce(get(cases, i - 1) < cases[i], true) and coalesce(get(cases, i + 1) <= cases[i], true)
     and coalesce(2 * array_min(slice(cases, array_max(filter({_INDEXES}, j -> j < i and cases[j] >= cases[i])) + 2,
                  i - 1 - array_max(filter({_INDEXES}, j -> j < i and cases[j] >= cases[i])))) <= cases[i],
                  not exists({_INDEXES}, j -> j < i and cases[j] >= cases[i]))
