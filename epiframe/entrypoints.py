similar_place_names: keep each place's dates in one row

Symptom: Counting the dates that two similar names share held up to 269 MB in a task for 4.5 million case rows, and would spill on larger feeds.
Evidence: Each pair of names was joined with every report of both names: 12.7 million rows, grouped again by pair and date. The clean cases were read seven times.
Fix: Reports are reduced to one row per place with its distinct dates, so a pair meets two rows and counts the dates in both. The distinct names are stored and read from there.
Effect: at 1 GB of input CPU 2847 -> 1399 s, shuffle 6.94 -> 3.51 GB, spill 0.65 -> 0.00 GB, read 1.45 -> 0.85 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 1645 -> 638 MB; at 6 GB of input CPU 22686 -> 6655 s, shuffle 52.73 -> 23.38 GB, spill 24.36 -> 1.15 GB, read 9.77 -> 5.10 GB, longest task 144 -> 132 s, peak JVM execution memory of a task 1746 -> 638 MB; with hot keys, at 1 GB of input CPU 2934 -> 1390 s, shuffle 6.94 -> 3.51 GB, spill 0.64 -> 0.00 GB, read 1.44 -> 0.84 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 1645 -> 638 MB.

@@ -406,8 +406,10 @@ def unmatched_countries(spark: SparkSession, d: str) -> DataFrame:
 
 def similar_place_names(spark: SparkSession, d: str) -> DataFrame:
     places = _cases(spark, d).select("report_date", "country", "province_state")
-    places = materialize(places, f"{fresh_folder(spark, 'place-names')}/places")  # read several times
-    return names.similar_place_names(places, _vax(spark, d), _dim(spark, d))
+    folder = fresh_folder(spark, "place-names")
+    places = materialize(names.reported_dates(places), f"{folder}/places")  # both are read several times
+    found = materialize(names.place_names(places, _vax(spark, d), _dim(spark, d)), f"{folder}/names")
+    return names.similar_place_names(found, places)
 
 
 def case_forecast(spark: SparkSession, d: str) -> DataFrame:

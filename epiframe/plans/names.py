@@ -67,7 +67,8 @@ def close_names(names: DataFrame) -> DataFrame:
 
     The edits are fewer than half the shorter form's length. ``name_a`` is the smaller name in binary order.
     """
-    forms = names.select("level", "country", "name", compared_form("name").alias("form")).where("form <> ''")
+    # A name gets many rows below, which Spark doesn't foresee when it chooses what to broadcast.
+    forms = names.hint("merge").select("level", "country", "name", compared_form("name").alias("form")).where("form <> ''")
     # One entry per form, so many spellings of it meet others once.
     spelt = forms.groupBy("level", "country", "form").agg(F.collect_set("name").alias("names"))
     group = [F.col("level"), F.coalesce("country", F.lit("")).alias("within")]
@@ -84,26 +85,44 @@ def close_names(names: DataFrame) -> DataFrame:
         "level", "country", F.least("x", "y").alias("name_a"), F.greatest("x", "y").alias("name_b"), "edits")
 
 
-def similar_place_names(cases: DataFrame, vaccinations: DataFrame, countries: DataFrame) -> DataFrame:
-    """Pairs of countries, and of provinces within a country, that may be one place, with the dates on which both reported.
+def reported_dates(cases: DataFrame) -> DataFrame:
+    """One row per ``(country, province_state)`` with its report dates, as few as the calendar has."""
+    return cases.groupBy("country", "province_state").agg(F.collect_set("report_date").alias("dates"))
 
-    Spellings of one place seldom report on the same date.
-    """
+
+def _levels(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(level, country, name)`` and the other columns of ``places``, for countries and for provinces."""
+    others = [c for c in places.columns if c not in ("country", "province_state")]
     none = F.lit(None).cast("string")
-    reports = cases.select(F.lit("country").alias("level"), none.alias("country"), F.col("country").alias("name"), "report_date").unionByName(
-        cases.where(F.col("province_state") != NATIONAL).where("country is not null").select(
-            F.lit("province").alias("level"), "country", F.col("province_state").alias("name"), "report_date"))
+    provinces = places.where(F.col("province_state") != NATIONAL).where("country is not null")
+    return (places.select(F.lit("country").alias("level"), none.alias("country"), F.col("country").alias("name"), *others),
+            provinces.select(F.lit("province").alias("level"), "country", F.col("province_state").alias("name"), *others))
+
+
+def place_names(places: DataFrame, vaccinations: DataFrame, countries: DataFrame) -> DataFrame:
+    """The distinct ``(level, country, name)`` of all inputs; provinces have a country."""
+    reported, provinces = _levels(places.select("country", "province_state"))
     others = vaccinations.select("country").unionByName(countries.select("country"))
-    names = reports.select("level", "country", "name").unionByName(
-        others.select(F.lit("country").alias("level"), none.alias("country"), F.col("country").alias("name")))
-    pairs = close_names(names.where("name is not null and name <> ''").distinct())
-    key = ["level", "country", "name_a", "name_b"]
-    # A pair's dates are those that both of its names have. Only reports of paired names are grouped.
-    dates = pairs.select(*key, F.explode(F.array("name_a", "name_b")).alias("name")).join(
-        reports.withColumnsRenamed({"level": "at_level", "country": "at_country", "name": "at_name"}),
-        (F.col("name") == F.col("at_name")) & (F.col("level") == F.col("at_level")) & F.col("country").eqNullSafe(F.col("at_country")))
-    both = dates.groupBy(*key, "report_date").agg(F.max(F.col("name") == F.col("name_a")).alias("a"), F.max(F.col("name") == F.col("name_b")).alias("b"))
-    shared = both.where("a and b").groupBy(*key).agg(F.count("*").alias("shared_dates"))
-    joined = pairs.alias("p").join(shared.alias("s"), (F.col("p.level") == F.col("s.level")) & F.col("p.country").eqNullSafe(F.col("s.country"))
-                                   & (F.col("p.name_a") == F.col("s.name_a")) & (F.col("p.name_b") == F.col("s.name_b")), "left")
-    return joined.select("p.*", F.coalesce("s.shared_dates", F.lit(0).cast("long")).alias("shared_dates"))
+    names = reported.unionByName(provinces).unionByName(
+        others.select(F.lit("country").alias("level"), F.lit(None).cast("string").alias("country"), F.col("country").alias("name")))
+    return names.where("name is not null and name <> ''").distinct()
+
+
+def similar_place_names(names: DataFrame, places: DataFrame) -> DataFrame:
+    """Pairs of countries, and of provinces within a country, that may be one place, with the number of dates on which both reported.
+
+    ``names`` are those of ``place_names`` and ``places`` those of ``reported_dates``.
+    Spellings of one place seldom report on the same date.
+    """
+    countries, provinces = _levels(places)
+    # The dates of a country are those of all its provinces, each once.
+    days = countries.select("level", "country", "name", F.explode("dates").alias("day")).distinct()
+    dates = days.groupBy("level", "country", "name").agg(F.collect_set("day").alias("dates")).unionByName(provinces)
+    pairs = close_names(names)
+    for name, found in (("name_a", "dates_a"), ("name_b", "dates_b")):
+        of_name = dates.select(F.col("level").alias("at_level"), F.col("country").alias("at_country"), F.col("name").alias("at_name"),
+                               F.col("dates").alias(found))
+        pairs = pairs.join(of_name, (F.col(name) == F.col("at_name")) & (F.col("level") == F.col("at_level"))
+                           & F.col("country").eqNullSafe(F.col("at_country")), "left").drop("at_level", "at_country", "at_name")
+    shared = F.array_size(F.array_intersect("dates_a", "dates_b")).cast("long")
+    return pairs.select("level", "country", "name_a", "name_b", "edits", F.coalesce(shared, F.lit(0).cast("long")).alias("shared_dates"))

@@ -64,6 +64,11 @@ def test_similar_names_clean_the_cases_once(spark, tables):
     assert "WindowGroupLimit" not in _plan(entrypoints.similar_place_names(spark, tables))
 
 
+def test_similar_names_meet_with_one_row_of_dates_each(spark, tables):
+    plan = _plan(entrypoints.similar_place_names(spark, tables))
+    assert "array_intersect" in plan and "report_date" not in plan
+
+
 @pytest.mark.parametrize("name", ["fatality_by_vaccination_level", "drill_down_summary", "epidemic_waves", "weekly_trend", "case_forecast",
                                   "forecast_backtest", "trained_case_forecast"])
 def test_jobs_on_both_levels_clean_the_cases_once(spark, tables, name):

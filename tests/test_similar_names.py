@@ -6,7 +6,8 @@ from itertools import combinations
 
 from conftest import data_dir
 from epiframe import entrypoints as jobs
-from epiframe.plans.names import close_names
+from epiframe.plans.cleaning import clean_cases, clean_vaccinations
+from epiframe.plans.names import close_names, place_names, reported_dates, similar_place_names
 
 
 def form(name):
@@ -55,3 +56,18 @@ def test_names_of_the_feeds(spark):
     want = {(*p, len(dates.get((p[0], p[1], p[2]), set()) & dates.get((p[0], p[1], p[3]), set())))
             for p in expected({n for n in names if n[2]})}
     assert {tuple(r) for r in jobs.similar_place_names(spark, tables).collect()} == want and want
+
+
+def test_shared_dates_of_odd_rows(spark, make_cases, make_vax, make_countries):
+    """A date counts once however many provinces and continents report it; names without case reports share none. All names are made up."""
+    day = "2021-01-0{}".format
+    cases = clean_cases(make_cases([
+        *[{"country": "Vendalia", "province_state": p, "date": day(n), "continent": c} for n in (1, 2, 3) for p, c in (("Norland", "Asia"), (" Norland", None), ("Sorrel", "Asia"))],
+        *[{"country": "Vendalia", "province_state": "Norlund", "date": day(n)} for n in (3, 3, 4)],
+        *[{"country": "Vendelia", "date": day(n)} for n in (2, 3, 5)], {"country": "Vendelia", "date": "3/1/2021"},
+        *[{"country": None, "province_state": p} for p in ("Norland", "Norlund")], {"country": "", "province_state": " "}]))
+    places = reported_dates(cases)
+    names = place_names(places, clean_vaccinations(make_vax([{"country": "Vendaria"}, {"country": None}])), make_countries([("Vendelia", "Asia", "High", 1, 50.0)]))
+    got = {tuple(r) for r in similar_place_names(names, places).collect()}
+    assert got == {("country", None, "Vendalia", "Vendelia", 1, 2), ("country", None, "Vendalia", "Vendaria", 1, 0),
+                   ("country", None, "Vendaria", "Vendelia", 2, 0), ("province", "Vendalia", "Norland", "Norlund", 1, 1)}
