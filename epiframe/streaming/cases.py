@@ -98,7 +98,7 @@ def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batc
                               store, table, PART, gathered=gathered)
 
     raw = received.where(F.col(PART).isin(touched))
-    replace(clean_cases(raw, together=["report_date"], partitions=st.partitions_for(raw)), "clean", gathered=True)
+    replace(clean_cases(raw, together=["report_date"], partitions=st.partitions_for(spark, raw.count())), "clean", gathered=True)
     clean = _read(spark, store, "clean").where(F.col(PART).isin(touched)).drop(PART)
     for name in summaries:
         replace(SUMMARIES[name](clean), name)

@@ -30,8 +30,8 @@ def _text(name: str) -> T.StructField:
     return T.StructField(name, T.StringType())
 
 
-def _pending(spark: SparkSession, raw: DataFrame, store: str) -> tuple[dict[str, int], DataFrame]:
-    """Row counts of the days to store, and these days' rows. The driver holds one number per calendar day."""
+def _pending(spark: SparkSession, raw: DataFrame, store: str) -> tuple[dict[str, int], DataFrame, bool]:
+    """Row counts of the days to store, these days' rows, and whether other days stay stored. The driver holds one number per calendar day."""
     rows = raw.withColumn(DAY, F.coalesce(utc_day("ingested_at").cast("string"), F.lit(UNKNOWN_DAY)))
     found = {r[0]: r[1] for r in rows.groupBy(DAY).count().collect()}
     log = read_table(spark, table_path(store, "_days"), T._parse_datatype_string(_LOG))
@@ -42,7 +42,7 @@ def _pending(spark: SparkSession, raw: DataFrame, store: str) -> tuple[dict[str,
         # The range of times lets the scan skip rows that arrived earlier; a day's margin covers any time zone.
         first, last = (dt.datetime.fromisoformat(d) for d in (min(days), max(days)))
         rows = rows.filter((F.col("ingested_at") >= first - dt.timedelta(days=1)) & (F.col("ingested_at") < last + dt.timedelta(days=2)))
-    return days, rows
+    return days, rows, not stored.keys() <= days.keys()
 
 
 def _log_days(spark: SparkSession, store: str, days: dict[str, int]) -> None:
@@ -55,18 +55,27 @@ def _received(spark: SparkSession, store: str) -> DataFrame:
     return read_table(spark, table_path(store, "received"), T.StructType(schemas.CASE_REPORTS.fields + [_text(DAY)]))
 
 
+def _touched(received: DataFrame, days: dict[str, int]) -> tuple[DataFrame, int]:
+    """The received rows, of any day, with a report date that rows of these days have, and their number."""
+    new = F.col(DAY).isin(*days)
+    found = received.filter(new & is_iso_date("date")).groupBy("date").count().collect()  # bounded by the calendar
+    rows = received.filter(F.col("date").isin([r[0] for r in found]))
+    return rows, sum(r[1] for r in found) + rows.filter(~new).count()
+
+
 def upsert_case_batches(spark: SparkSession, cases_raw: DataFrame, store: str) -> list[str]:
     """Bring the stored clean case table up to date with the feed; returns the days stored.
 
     Only report dates that the new rows touch are cleaned again, from all their stored raw rows.
     """
-    days, fresh = _pending(spark, cases_raw.select(*schemas.CASE_RAW_COLUMNS), store)
+    days, fresh, others_stay = _pending(spark, cases_raw.select(*schemas.CASE_RAW_COLUMNS), store)
     if not days:
         return []
     replace_partitions(fresh, store, "received", DAY)
-    dates = fresh.filter(is_iso_date("date")).select("date").distinct()  # bounded by the calendar
-    touched = _received(spark, store).join(F.broadcast(dates), "date", "left_semi").drop(DAY)
-    clean = clean_cases(touched, together=["report_date"], partitions=partitions_for(touched))
+    received = _received(spark, store)
+    # Where all days are new, as in a first run, so are all dates.
+    touched, n = _touched(received, days) if others_stay else (received, sum(days.values()))
+    clean = clean_cases(touched.drop(DAY), together=["report_date"], partitions=partitions_for(spark, n))
     replace_partitions(clean.withColumn(REPORT_DAY, F.col("report_date").cast("string")), store, "clean", REPORT_DAY,
                        gathered=True)
     _log_days(spark, store, days)
@@ -85,7 +94,7 @@ def stored_rejected_cases(spark: SparkSession, store: str) -> DataFrame:
 
 def upsert_vaccination_batches(spark: SparkSession, vax_raw: DataFrame, store: str) -> list[str]:
     """Bring the stored clean vaccination table up to date with the feed; returns the days stored."""
-    days, fresh = _pending(spark, vax_raw.select(*schemas.VAX_RAW_COLUMNS), store)
+    days, fresh, _ = _pending(spark, vax_raw.select(*schemas.VAX_RAW_COLUMNS), store)
     if not days:
         return []
     replace_partitions(fresh.filter(~is_iso_date("date")), store, "rejected", DAY)

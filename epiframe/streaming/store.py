@@ -33,13 +33,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         raise
 
 
-def partitions_for(rows: DataFrame) -> int | None:
-    """Into how many partitions to shuffle ``rows``, so that a task's memory doesn't grow with them.
+def partitions_for(spark: SparkSession, rows: int) -> int | None:
+    """Into how many partitions to shuffle so many rows, so that a task's memory doesn't grow with them.
 
     None for few rows, which Spark spreads over the cores by itself.
     """
-    n = -(-rows.count() // ROWS_PER_TASK)
-    return n if n > rows.sparkSession.sparkContext.defaultParallelism else None
+    n = -(-rows // ROWS_PER_TASK)
+    return n if n > spark.sparkContext.defaultParallelism else None
 
 
 def replace_partitions(df: DataFrame, store: str, table: str, *partition_by: str, gathered: bool = False) -> None:

@@ -160,3 +160,21 @@ def test_large_batches_are_cleaned_in_small_tasks(spark, make_cases, tmp_path, m
     files = stored.select("report_date", F.input_file_name().alias("file")).distinct().collect()
     assert len(files) == 30 and len({r.file for r in files}) > 8
     assert _sorted(stored) == _sorted(clean_cases(raw))
+
+
+def test_upserts_search_the_feed_once(spark, make_cases, tmp_path, monkeypatch):
+    """One look at the feed finds the new days; report dates and rows to clean come from what is stored."""
+    _deliver(_feed(make_cases), tmp_path, 0)
+    raw = spark.read.parquet(str(tmp_path / "delivery-0"))
+    bad = make_cases([{"date": "soon", "ingested_at": dt.datetime(2021, 2, 4)}])
+    searched = []
+    for name in ("collect", "count"):
+        def noted(df, call=getattr(type(raw), name)):
+            searched.extend(f for f in df.inputFiles() if "/delivery-" in f)
+            return call(df)
+        monkeypatch.setattr(type(raw), name, noted)
+    folder, day = str(tmp_path / "store"), F.to_date("ingested_at")
+    for known in (raw.where(day == "2021-02-01"), raw.where(day < "2021-02-03"), raw, raw.unionByName(bad)):
+        searched.clear()
+        assert len(daily.upsert_case_batches(spark, known, folder)) == 1 and len(searched) == 1
+        assert _sorted(daily.stored_clean_cases(spark, folder)) == _sorted(clean_cases(known))
