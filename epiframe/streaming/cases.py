@@ -88,8 +88,8 @@ def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batc
                           store, "received", PART, BATCH)
     received = _read(spark, store, "received")
     # The calendar bounds the number of periods.
-    touched = sorted(r[0] for r in received.where((F.col(BATCH) == batch_id) & (F.col(PART) != UNREADABLE))
-                     .select(PART).distinct().collect())
+    new = {r[0]: r[1] for r in received.where((F.col(BATCH) == batch_id) & (F.col(PART) != UNREADABLE)).groupBy(PART).count().collect()}
+    touched = sorted(new)
     if not touched:
         return []
 
@@ -98,7 +98,8 @@ def merge_case_batch(spark: SparkSession, batch_raw: DataFrame, store: str, batc
                               store, table, PART, gathered=gathered)
 
     raw = received.where(F.col(PART).isin(touched))
-    replace(clean_cases(raw, together=["report_date"], partitions=st.partitions_for(spark, raw.count())), "clean", gathered=True)
+    rows = sum(new.values()) + raw.where(F.col(BATCH) != batch_id).count()
+    replace(clean_cases(raw, together=["report_date"], partitions=st.partitions_for(spark, rows)), "clean", gathered=True)
     clean = _read(spark, store, "clean").where(F.col(PART).isin(touched)).drop(PART)
     for name in summaries:
         replace(SUMMARIES[name](clean), name)

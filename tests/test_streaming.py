@@ -178,3 +178,16 @@ def test_upserts_search_the_feed_once(spark, make_cases, tmp_path, monkeypatch):
         searched.clear()
         assert len(daily.upsert_case_batches(spark, known, folder)) == 1 and len(searched) == 1
         assert _sorted(daily.stored_clean_cases(spark, folder)) == _sorted(clean_cases(known))
+
+
+def test_stream_batches_count_only_earlier_rows_again(spark, make_cases, tmp_path, monkeypatch):
+    """Rows of the batch are counted when its periods are found; a batch that is merged twice counts once."""
+    raw = make_cases([{"date": "2021-01-01"}, {"date": "2021-01-02"}, {"date": "2021-02-01"}, {"date": "soon"}, {"date": None}])
+    late = make_cases([{"date": "2021-01-02", "confirmed": "9"}, {"date": "2021-01-03"}])
+    counted, sized = [], []
+    monkeypatch.setattr(type(raw), "count", lambda df, call=type(raw).count: counted.append(call(df)) or counted[-1])
+    monkeypatch.setattr(store, "partitions_for", lambda spark, rows: sized.append(rows))
+    for batch, rows in (("0", raw), ("1", late), ("1", late)):
+        sc.merge_case_batch(spark, rows, str(tmp_path), batch)
+    assert counted == [0, 2, 2] and sized == [3, 4, 4]
+    assert _sorted(sc.stored_clean_cases(spark, str(tmp_path))) == _sorted(clean_cases(raw.unionByName(late)))
